@@ -19,10 +19,8 @@ def _finite(x: Column) -> Column:
 
 def change_percent(change: Column, previous: Column) -> Column:
     """``change / previous * 100`` as a double; 0 when previous is 0."""
-    prev = previous.cast("double")
-    return F.when(previous == 0, F.lit(0.0)).otherwise(
-        change.cast("double") / prev * F.lit(100.0)
-    )
+    ratio = F.try_divide(change.cast("double"), previous.cast("double"))
+    return F.when(previous == 0, F.lit(0.0)).otherwise(ratio * F.lit(100.0))
 
 
 def apy(change: Column, previous: Column, days: Column | float = 1.0) -> Column:
@@ -33,15 +31,16 @@ def apy(change: Column, previous: Column, days: Column | float = 1.0) -> Column:
     """
     days_col = days if isinstance(days, Column) else F.lit(float(days))
     days_col = days_col.cast("double")
-    factor = F.lit(1.0) + change.cast("double") / previous.cast("double")
-    value = (F.pow(factor, F.lit(365.0) / days_col) - F.lit(1.0)) * F.lit(100.0)
+    factor = F.lit(1.0) + F.try_divide(change.cast("double"), previous.cast("double"))
+    exponent = F.try_divide(F.lit(365.0), days_col)
+    value = (F.pow(factor, exponent) - F.lit(1.0)) * F.lit(100.0)
     usable = (previous != 0) & (days_col > 0) & (factor > 0)
     return F.when(usable & _finite(value), value).otherwise(F.lit(0.0))
 
 
 def daily_avg_change(change: Column, days: Column) -> Column:
     """``change / days`` as a double; 0 when days is not positive."""
-    return F.when(days > 0, change.cast("double") / days.cast("double")).otherwise(
+    return F.when(days > 0, F.try_divide(change.cast("double"), days.cast("double"))).otherwise(
         F.lit(0.0)
     )
 

@@ -27,7 +27,16 @@ def _ends(kept: DataFrame) -> DataFrame:
     )
 
 
-def daily_report(df: DataFrame, days: int = 31, wallet: str | None = None) -> DataFrame:
+def _closes(df: DataFrame | None, grain: str, wallet: str | None,
+            given: DataFrame | None) -> DataFrame:
+    """Closes with a ``bucket`` column: computed from ``df`` unless given."""
+    if given is not None:
+        return given
+    return closes(df, grain, wallet)
+
+
+def daily_report(df: DataFrame | None, days: int = 31, wallet: str | None = None,
+                 day_closes: DataFrame | None = None) -> DataFrame:
     """Each daily close against the series' previous kept close.
 
     Buckets are trimmed first (each wallet's ``days`` newest non-empty days),
@@ -36,7 +45,7 @@ def daily_report(df: DataFrame, days: int = 31, wallet: str | None = None) -> Da
     ignored, as the daily rate is taken per close.
     """
     check_range("days", days, 2, 365)
-    kept = keep_recent_buckets(closes(df, "day", wallet), days)
+    kept = keep_recent_buckets(_closes(df, "day", wallet, day_closes), days)
     series = Window.partitionBy("wallet", "symbol").orderBy("bucket")
     paired = kept.withColumn("_prev", F.lag(F.struct("balance")).over(series)).filter(
         F.col("_prev").isNotNull()
@@ -57,7 +66,8 @@ def daily_report(df: DataFrame, days: int = 31, wallet: str | None = None) -> Da
     )
 
 
-def weekly_report(df: DataFrame, weeks: int = 2, wallet: str | None = None) -> DataFrame:
+def weekly_report(df: DataFrame | None, weeks: int = 2, wallet: str | None = None,
+                  week_closes: DataFrame | None = None) -> DataFrame:
     """Newest against oldest weekly close within each wallet's last ``weeks``.
 
     Weeks in between are ignored.  The daily average and APY use the actual
@@ -65,7 +75,7 @@ def weekly_report(df: DataFrame, weeks: int = 2, wallet: str | None = None) -> D
     row whose previous balance, change and rates are all 0.
     """
     check_range("weeks", weeks, 2, 52)
-    ends = _ends(keep_recent_buckets(closes(df, "week", wallet), weeks))
+    ends = _ends(keep_recent_buckets(_closes(df, "week", wallet, week_closes), weeks))
     single = F.col("closes") == 1
     cur = F.col("last.balance")
     prev = F.when(single, F.lit(0).cast(BALANCE)).otherwise(F.col("first.balance"))
@@ -86,8 +96,9 @@ def weekly_report(df: DataFrame, weeks: int = 2, wallet: str | None = None) -> D
     )
 
 
-def _period_yield(df: DataFrame, grain: str, n: int, wallet: str | None) -> DataFrame:
-    ends = _ends(keep_recent_buckets(closes(df, grain, wallet), n)).filter(
+def _period_yield(df: DataFrame | None, grain: str, n: int, wallet: str | None,
+                  given: DataFrame | None = None) -> DataFrame:
+    ends = _ends(keep_recent_buckets(_closes(df, grain, wallet, given), n)).filter(
         F.col("closes") >= 2
     )
     start = F.col("first.balance")
@@ -109,20 +120,22 @@ def _period_yield(df: DataFrame, grain: str, n: int, wallet: str | None) -> Data
     )
 
 
-def daily_yield(df: DataFrame, days: int = 31, wallet: str | None = None) -> DataFrame:
+def daily_yield(df: DataFrame | None, days: int = 31, wallet: str | None = None,
+                day_closes: DataFrame | None = None) -> DataFrame:
     """Balance change between the oldest and newest kept daily close.
 
     Yield is raw balance change, so transfers in and out count.  Series with
     fewer than two kept closes get no row.
     """
     check_range("days", days, 2, 365)
-    return _period_yield(df, "day", days, wallet)
+    return _period_yield(df, "day", days, wallet, day_closes)
 
 
-def weekly_yield(df: DataFrame, weeks: int = 8, wallet: str | None = None) -> DataFrame:
+def weekly_yield(df: DataFrame | None, weeks: int = 8, wallet: str | None = None,
+                 week_closes: DataFrame | None = None) -> DataFrame:
     """The same over weekly closes; ``to_date`` is the newest week's end."""
     check_range("weeks", weeks, 2, 52)
-    return _period_yield(df, "week", weeks, wallet)
+    return _period_yield(df, "week", weeks, wallet, week_closes)
 
 
 def report_yield(report: DataFrame, date_col: str) -> DataFrame:

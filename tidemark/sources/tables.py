@@ -44,7 +44,9 @@ def read_table(
     frames = []
     for path in paths:
         _check(spark.read.format(fmt).load(path).schema, declared, path)
-        frames.append(spark.read.format(fmt).schema(declared).load(path))
+        frames.append(
+            spark.read.format(fmt).schema(declared).load(path).select(*declared.fieldNames())
+        )
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
