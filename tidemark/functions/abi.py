@@ -16,11 +16,12 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 _WORD = r"^0[xX][0-9a-fA-F]{64}\z"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _hex_to_decimal_text(hex_digits: pd.Series) -> pd.Series:
     return hex_digits.map(lambda h: None if h is None else str(int(h, 16)))
 

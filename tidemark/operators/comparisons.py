@@ -46,17 +46,25 @@ def compare_as_of(df: DataFrame, as_of, lag: timedelta = timedelta(hours=24),
     )
 
 
-def _exact_product(amount, factor: Decimal):
-    """``amount * factor`` for a balance, exact whenever it can be.
-
-    The balance is narrowed so that the product fits 38 digits without Spark
-    dropping scale; only balances beyond that width (over 10^(19 - digits of
-    the factor)) fall back to Spark's rounded product.
+def _exceeds(moved, amount, factor: Decimal):
+    """``moved > amount * factor`` decided exactly in decimal.
+
+    Both sides are brought to one scale wide enough for the product
+    (18 + the factor's decimal places) before comparing; Spark would
+    otherwise widen them to a common type with fewer decimal places.  Only
+    amounts too wide for that (beyond about 10^(19 - digits of the factor))
+    use Spark's rounded product.
     """
-    digits = len(factor.as_tuple().digits)
+    sign, digits, exponent = factor.as_tuple()
+    scale = max(0, -exponent)
+    precision = max(len(digits), scale)
+    exact_scale = DecimalType(38, 18 + scale)
     lit = F.lit(factor)
-    narrow = amount.try_cast(DecimalType(37 - digits, 18))
-    return F.coalesce(narrow * lit, amount * lit)
+    limit = amount.try_cast(DecimalType(37 - precision, 18)) * lit
+    moved_exact = moved.try_cast(exact_scale)
+    return F.when(
+        limit.isNotNull() & moved_exact.isNotNull(), moved_exact > limit.cast(exact_scale)
+    ).otherwise(moved > amount * lit)
 
 
 def significant_moves(df: DataFrame, as_of, threshold=Decimal("0.1")) -> DataFrame:
@@ -83,7 +91,7 @@ def significant_moves(df: DataFrame, as_of, threshold=Decimal("0.1")) -> DataFra
     prev = F.col("prev.balance")
     moved = F.when(cur >= prev, cur - prev).otherwise(prev - cur)
     prev_magnitude = F.when(prev >= 0, prev).otherwise(F.lit(0) - prev)
-    kept = agg.filter(moved > _exact_product(prev_magnitude, t))
+    kept = agg.filter(_exceeds(moved, prev_magnitude, t))
     percent = F.round((cur - prev) / prev * F.lit(100), 2).cast(DecimalType(38, 2))
     return kept.select(
         "wallet",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.calls import decode_call_results, pair_outcomes, record_run
 from tidemark.operators.watchlist import validate_watchlist
-from tidemark.schema import SNAPSHOT_COLUMNS
+from tidemark.schema import SNAPSHOT_COLUMNS, SNAPSHOTS
 from tidemark.sources.writers import append_balances, max_id
 
 
@@ -61,6 +61,8 @@ def ingest_run(calls: DataFrame, wallets: DataFrame, tokens: DataFrame,
 
     An empty batch writes nothing.  Returns the appended snapshot rows.
     """
+    if calls.isEmpty():
+        return calls.sparkSession.createDataFrame([], SNAPSHOTS)
     checked = validate_watchlist(wallets, tokens)
     _append_if_any(checked.filter(~F.col("valid")), targets.rejected_watchlist)
 

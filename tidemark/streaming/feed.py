@@ -16,48 +16,58 @@ EVENT_DDL = ("wallet string, symbol string, status string, last_seen timestamp,
 _STATE_DDL = "last_seen timestamp, degraded boolean"
 
 
-def _tracker(silence: timedelta):
+def _tracker(silence: timedelta, session_zone: str):
     """The per-series state machine run by ``applyInPandasWithState``.
 
-    State is one timestamp and a flag per series.  New rows move
-    ``last_seen`` forward (never back) and, after a ``degraded`` event, emit
-    ``ok``; the event-time timeout, set to ``last_seen + silence``, fires once
-    the watermark passes it and emits ``degraded``.
+    State is one timestamp and a flag per series.  Rows are walked in time
+    order: a gap longer than ``silence`` between consecutive samples emits a
+    ``degraded`` event (at the last sample plus ``silence``) and an ``ok``
+    event at the sample that ends it, so the events do not depend on how
+    rows were cut into micro-batches.  A series that is still silent is
+    caught by the event-time timeout, set to ``last_seen + silence``, which
+    fires once the watermark passes it.  ``last_seen`` never moves back: a
+    late sample older than it changes nothing.
     """
     silence_td = pd.Timedelta(silence)
 
+    def as_utc(t) -> pd.Timestamp:
+        # Pandas receives session-zone wall times; state and timeouts are UTC.
+        t = pd.Timestamp(t)
+        return (t.tz_localize(session_zone) if t.tzinfo is None else t).tz_convert("UTC")
+
+    def event(wallet, symbol, status, last_seen, at):
+        return {"wallet": wallet, "symbol": symbol, "status": status,
+                "last_seen": last_seen, "event_time": at}
+
     def track(key, batches: Iterator[pd.DataFrame], state: GroupState):
         wallet, symbol = key
         if state.hasTimedOut:
-            last_seen, _ = state.get
-            last_seen = pd.Timestamp(last_seen)
+            last_seen = as_utc(state.get[0])
             state.update((last_seen.to_pydatetime(), True))
-            yield pd.DataFrame({
-                "wallet": [wallet], "symbol": [symbol], "status": ["degraded"],
-                "last_seen": [last_seen], "event_time": [last_seen + silence_td],
-            })
+            yield pd.DataFrame([event(wallet, symbol, "degraded", last_seen,
+                                      last_seen + silence_td)])
             return
-        newest = None
-        for pdf in batches:
-            m = pd.to_datetime(pdf["queried_at"]).max()
-            newest = m if newest is None else max(newest, m)
-        if newest is None:
+        times = sorted({as_utc(t) for pdf in batches for t in pdf["queried_at"]})
+        if not times:
             return
-        was_degraded = False
+        cursor, degraded = None, False
         if state.exists:
-            prev, was_degraded = state.get
-            prev = pd.Timestamp(prev)
-            if prev.tzinfo is None and newest.tzinfo is not None:
-                prev = prev.tz_localize(newest.tzinfo)
-            newest = max(newest, prev)
-        state.update((newest.to_pydatetime(), False))
-        deadline = newest + silence_td
-        state.setTimeoutTimestamp(int(deadline.timestamp() * 1000))
-        if was_degraded:
-            yield pd.DataFrame({
-                "wallet": [wallet], "symbol": [symbol], "status": ["ok"],
-                "last_seen": [newest], "event_time": [newest],
-            })
+            cursor, degraded = as_utc(state.get[0]), bool(state.get[1])
+        out = []
+        for t in times:
+            if cursor is not None and t <= cursor:
+                continue
+            if cursor is not None:
+                if degraded:
+                    out.append(event(wallet, symbol, "ok", t, t))
+                elif t - cursor > silence_td:
+                    out.append(event(wallet, symbol, "degraded", cursor, cursor + silence_td))
+                    out.append(event(wallet, symbol, "ok", t, t))
+            cursor, degraded = t, False
+        state.update((cursor.to_pydatetime(), degraded))
+        state.setTimeoutTimestamp(int((cursor + silence_td).timestamp() * 1000))
+        if out:
+            yield pd.DataFrame(out)
 
     return track
 
@@ -66,13 +76,14 @@ def feed_events(stream: DataFrame, interval: timedelta,
                 lateness: timedelta = timedelta(minutes=10)) -> DataFrame:
     """The event stream: one row per change of a series' freshness."""
     delay = f"{int(lateness.total_seconds())} seconds"
+    zone = stream.sparkSession.conf.get("spark.sql.session.timeZone")
     return (
         stream.withColumn("wallet", F.lower("wallet"))
         .select("wallet", "symbol", "queried_at")
         .withWatermark("queried_at", delay)
         .groupBy("wallet", "symbol")
         .applyInPandasWithState(
-            _tracker(2 * interval), EVENT_DDL, _STATE_DDL, "append",
+            _tracker(2 * interval, zone), EVENT_DDL, _STATE_DDL, "append",
             GroupStateTimeout.EventTimeTimeout,
         )
     )

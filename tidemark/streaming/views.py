@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.buckets import utc_day
+from tidemark.operators.closes import newest_per_key
 from tidemark.streaming.changelog import changelog_writer, current_view, read_changelog
 
 LATEST_DDL = ("wallet string, symbol string, token_address string, "
-              "balance decimal(37,18), queried_at timestamp")
+              "balance decimal(37,18), queried_at timestamp, id bigint")
 CLOSE_DDL = ("wallet string, symbol string, bucket date, token_address string, "
-             "decimals smallint, balance decimal(37,18), queried_at timestamp")
+             "decimals smallint, balance decimal(37,18), queried_at timestamp, id bigint")
 VOLUME_DDL = "date date, wallet string, records bigint"
 
 
@@ -51,14 +52,27 @@ def stream_latest(stream: DataFrame, out_path: str, checkpoint: str,
     updates = _lower(stream).groupBy("wallet", "symbol").agg(best).select(
         "wallet", "symbol", F.col("b.token_address").alias("token_address"),
         F.col("b.balance").alias("balance"), F.col("b.queried_at").alias("queried_at"),
+        F.col("b.id").alias("id"),
     )
     return _start(updates, out_path, checkpoint, "latest_balances", interval)
 
 
+def newest_change(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the emitted row with the greatest (queried_at, id).
+
+    Spark may still aggregate a row behind the watermark after it dropped
+    that window's state; such a row is then emitted alone.  Taking the
+    newest sample over all emitted changes (rather than the latest batch)
+    keeps an older late row from replacing a newer close.
+    """
+    carry = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    return newest_per_key(changes, keys, carry)
+
+
 def latest_view(spark: SparkSession, out_path: str) -> DataFrame:
     """Current state of :func:`stream_latest`."""
     changes = read_changelog(spark, out_path, LATEST_DDL)
-    return current_view(changes, ["wallet", "symbol"]).select(
+    return newest_change(changes, ["wallet", "symbol"]).select(
         "wallet", "symbol", "token_address", "balance", "queried_at")
 
 
@@ -83,13 +97,13 @@ def stream_closes(stream: DataFrame, out_path: str, checkpoint: str, grain: str
     best = F.max(F.struct("queried_at", "id", "token_address", "decimals", "balance")).alias("b")
     updates = (
         _lower(stream).withWatermark("queried_at", delay)
-        .groupBy("wallet", "symbol", win.alias("w"))
+        .groupBy("wallet", "symbol", win)
         .agg(best)
         .select(
-            "wallet", "symbol", utc_day(F.col("w.start")).alias("bucket"),
+            "wallet", "symbol", utc_day(F.col("window.start")).alias("bucket"),
             F.col("b.token_address").alias("token_address"),
             F.col("b.decimals").alias("decimals"), F.col("b.balance").alias("balance"),
-            F.col("b.queried_at").alias("queried_at"),
+            F.col("b.queried_at").alias("queried_at"), F.col("b.id").alias("id"),
         )
     )
     return _start(updates, out_path, checkpoint, f"{grain}_closes", interval)
@@ -98,7 +112,7 @@ def stream_closes(stream: DataFrame, out_path: str, checkpoint: str, grain: str
 def closes_view(spark: SparkSession, out_path: str, grain: str = "day") -> DataFrame:
     """Current closes of :func:`stream_closes`, named like the batch views."""
     changes = read_changelog(spark, out_path, CLOSE_DDL)
-    return current_view(changes, ["wallet", "symbol", "bucket"]).select(
+    return newest_change(changes, ["wallet", "symbol", "bucket"]).select(
         F.col("bucket").alias(grain), "wallet", "token_address", "symbol", "decimals",
         "balance", "queried_at")
 
