@@ -75,3 +75,21 @@ def test_buckets_ignore_session_zone(spark):
 def test_rfc3339_edges(spark, micros, text):
     df = spark.range(1).select(F.timestamp_micros(F.lit(micros)).alias("t"))
     assert df.select(rfc3339_utc(F.col("t"))).first()[0] == text
+
+
+def test_read_balances_rejects_other_schemas(spark, scratch):
+    import pytest as _pytest
+
+    from tidemark.sources.tables import SchemaMismatch, read_balances
+    from tests.helpers import TA, W1, snapshots
+
+    good = snapshots(spark, [(1, ts(2026, 1, 1), W1.upper(), TA.upper(), "X", 1)])
+    good.write.parquet(f"{scratch}/good")
+    (row,) = read_balances(spark, f"{scratch}/good").collect()
+    assert row.wallet == W1.upper().lower() and row.token_address == TA
+    good.withColumn("balance", F.col("balance").cast("string")).write.parquet(f"{scratch}/text")
+    with _pytest.raises(SchemaMismatch):
+        read_balances(spark, f"{scratch}/text")
+    good.drop("week_bucket").write.parquet(f"{scratch}/short")
+    with _pytest.raises(SchemaMismatch):
+        read_balances(spark, f"{scratch}/short")

@@ -69,18 +69,20 @@ def ingest_run(calls: DataFrame, wallets: DataFrame, tokens: DataFrame,
     # Reused three times below: cut the lineage once so the calls are decoded
     # and grouped a single time and every later step sees the same pairs.
     outcomes = pair_outcomes(decode_call_results(calls), tokens).checkpoint(eager=True)
+    counts = {r["ok"]: r["count"] for r in outcomes.groupBy("ok").count().collect()}
 
     batch = outcomes.filter("ok").select(*[c for c in SNAPSHOT_COLUMNS if c not in (
         "id", "day_bucket", "week_bucket")])
-    added = append_balances(batch, targets.snapshots, max_id(existing))
+    if counts.get(True):
+        added = append_balances(batch, targets.snapshots, max_id(existing), stable=True)
+    else:
+        added = calls.sparkSession.createDataFrame([], SNAPSHOTS)
 
-    _append_if_any(
+    if counts.get(False):
         outcomes.filter(~F.col("ok")).select(
             "run_id", "queried_at", "wallet", "token_address", "raw_balance",
             F.col("call_decimals").cast("string").alias("decimals_value"), "symbol",
             "fallback_decimals", "reason",
-        ),
-        targets.rejected_pairs,
-    )
-    _append_if_any(record_run(outcomes), targets.runs)
+        ).write.mode("append").parquet(targets.rejected_pairs)
+    record_run(outcomes).write.mode("append").parquet(targets.runs)
     return added

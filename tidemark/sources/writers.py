@@ -26,16 +26,18 @@ def max_id(*tables: DataFrame) -> int:
     return best
 
 
-def assign_ids(df: DataFrame, start: int, column: str = "id") -> DataFrame:
+def assign_ids(df: DataFrame, start: int, column: str = "id", stable: bool = False) -> DataFrame:
     """Give every row a new id ``start + 1, start + 2, ...`` without a global sort.
 
     The input is checkpointed first so that its partitions are fixed; each
     partition's row count (one small row per partition, never per data row)
     gives that partition's offset, and the position inside the partition
     comes from ``monotonically_increasing_id``.  Reruns of a task therefore
-    reproduce the same ids.
+    reproduce the same ids.  ``stable=True`` skips the checkpoint for input
+    that already has fixed partitions (a checkpoint or a file scan, filtered
+    or projected).
     """
-    stable = df.checkpoint(eager=True)
+    stable = df if stable else df.checkpoint(eager=True)
     pid = F.spark_partition_id()
     counts = sorted(
         (r[0], r[1]) for r in stable.groupBy(pid.alias("p")).count().collect()
@@ -65,7 +67,8 @@ def canonical_snapshots(batch: DataFrame) -> DataFrame:
     return with_buckets(out)
 
 
-def append_balances(batch: DataFrame, path: str, id_floor: int) -> DataFrame:
+def append_balances(batch: DataFrame, path: str, id_floor: int,
+                    stable: bool = False) -> DataFrame:
     """Append assembled snapshots to the snapshot table at ``path``.
 
     Wallets and token addresses are brought to canonical lower case, both
@@ -78,7 +81,7 @@ def append_balances(batch: DataFrame, path: str, id_floor: int) -> DataFrame:
     rows = canonical_snapshots(batch).select(
         *[c for c in SNAPSHOT_COLUMNS if c != "id"]
     )
-    rows = assign_ids(rows, id_floor).select(
+    rows = assign_ids(rows, id_floor, stable=stable).select(
         *[F.col(f.name).cast(f.dataType) for f in SNAPSHOTS.fields]
     )
     if rows.isEmpty():

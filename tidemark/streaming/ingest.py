@@ -45,7 +45,7 @@ def ingest_batch_writer(tokens: DataFrame, base: DataFrame, targets: IngestTarge
         good = canonical_snapshots(outcomes.filter("ok").select(
             "queried_at", "wallet", "token_address", "symbol", "decimals",
             "raw_balance", "balance"))
-        rows = assign_ids(good, floor).select(
+        rows = assign_ids(good, floor, stable=True).select(
             *[F.col(f.name).cast(f.dataType) for f in SNAPSHOTS.fields]
         ).withColumn("ingest_batch", F.lit(batch_id))
         _overwrite_batch(rows, targets.snapshots, "day_bucket")
