@@ -167,3 +167,29 @@ def missed_polls(df: DataFrame, as_of, interval: timedelta = timedelta(hours=1),
         F.timestamp_micros(F.col("l") * F.lit(step)).alias("last_missed"),
         (F.col("l") - F.col("f") + 1).cast("long").alias("missed_count"),
     )
+
+
+def ingest_run_summary(runs: DataFrame) -> DataFrame:
+    """Per UTC day of the run log: runs, failed runs and pair counts.
+
+    Exact repeats of a run row count once.  Pair counts sum the recorded
+    ``rows_ok`` / ``rows_failed``; backfilled status rows without counts add
+    nothing to them but still count as runs.  ``last_run_ok`` is the outcome
+    of the day's newest run (a failure wins a tie).
+    """
+    from tidemark.functions.buckets import utc_day
+
+    distinct_runs = runs.dropDuplicates()
+    return (
+        distinct_runs.groupBy(utc_day(F.col("last_run_at")).alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.count(F.when(~F.col("succeeded"), 1)).alias("failed_runs"),
+            F.coalesce(F.sum("rows_ok"), F.lit(0)).cast("long").alias("rows_ok"),
+            F.coalesce(F.sum("rows_failed"), F.lit(0)).cast("long").alias("rows_failed"),
+            F.max(F.struct("last_run_at", "run_id", (~F.col("succeeded")).alias("failed"))).alias("_n"),
+        )
+        .select("date", "runs", "failed_runs", "rows_ok", "rows_failed",
+                F.col("_n.last_run_at").alias("last_run_at"),
+                (~F.col("_n.failed")).alias("last_run_ok"))
+    )

@@ -96,6 +96,40 @@ def weekly_report(df: DataFrame | None, weeks: int = 2, wallet: str | None = Non
     )
 
 
+def weekly_report_history(df: DataFrame | None, weeks: int = 8, wallet: str | None = None,
+                          week_closes: DataFrame | None = None) -> DataFrame:
+    """Each weekly close against the series' previous kept weekly close.
+
+    The week-over-week twin of :func:`daily_report`: buckets are trimmed to
+    each wallet's ``weeks`` newest non-empty weeks first, then closes are
+    paired.  The APY exponent uses the actual days between the two bucket
+    starts, so a skipped week counts as 14 days.
+    """
+    check_range("weeks", weeks, 2, 52)
+    kept = keep_recent_buckets(_closes(df, "week", wallet, week_closes), weeks)
+    series = Window.partitionBy("wallet", "symbol").orderBy("bucket")
+    paired = kept.withColumn(
+        "_prev", F.lag(F.struct("bucket", "balance")).over(series)
+    ).filter(F.col("_prev").isNotNull())
+    cur = F.col("balance")
+    prev = F.col("_prev.balance")
+    change = (cur - prev).cast(CHANGE)
+    span = F.datediff(F.col("bucket"), F.col("_prev.bucket"))
+    return paired.select(
+        "wallet",
+        "symbol",
+        "token_address",
+        F.col("bucket").alias("week"),
+        F.col("_prev.bucket").alias("previous_week"),
+        cur.cast(BALANCE).alias("current_balance"),
+        prev.cast(BALANCE).alias("previous_balance"),
+        change.alias("change"),
+        change_percent(change, prev).alias("change_percent"),
+        daily_avg_change(change, span).alias("daily_avg_change"),
+        apy(change, prev, span).alias("apy"),
+    )
+
+
 def _period_yield(df: DataFrame | None, grain: str, n: int, wallet: str | None,
                   given: DataFrame | None = None) -> DataFrame:
     ends = _ends(keep_recent_buckets(_closes(df, grain, wallet, given), n)).filter(

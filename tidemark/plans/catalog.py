@@ -99,6 +99,14 @@ def run_weekly_report(spark, root):
     return reports.weekly_report(balances(spark, root), 2)
 
 
+def run_weekly_report_history(spark, root):
+    return reports.weekly_report_history(balances(spark, root), 8)
+
+
+def run_ingest_run_summary(spark, root):
+    return monitoring.ingest_run_summary(_runs(spark, root))
+
+
 def run_daily_yield(spark, root):
     return reports.daily_yield(balances(spark, root), 31)
 

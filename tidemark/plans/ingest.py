@@ -48,13 +48,15 @@ def _append_if_any(df: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def ingest_run(calls: DataFrame, wallets: DataFrame, tokens: DataFrame,
-               existing: DataFrame, targets: IngestTargets) -> DataFrame:
+               existing: DataFrame | int, targets: IngestTargets) -> DataFrame:
     """Validate, decode, assemble, append and record one batch of call results.
 
     * rejected watch-list entries are appended to ``rejected_watchlist``;
     * each pair (run, wallet, token) is assembled once, repeats counting once;
     * good pairs are appended to the snapshot table with new ids above every
-      id of ``existing`` (the stored table, including earlier appends);
+      id of ``existing`` (the stored table, including earlier appends, or
+      its greatest id when the caller keeps that high-water mark: on a very
+      large table this avoids scanning its id column);
     * failed pairs are appended to ``rejected_pairs`` with their raw values
       and a reason;
     * one run record per ``run_id`` is appended to ``runs``.
@@ -74,7 +76,8 @@ def ingest_run(calls: DataFrame, wallets: DataFrame, tokens: DataFrame,
     batch = outcomes.filter("ok").select(*[c for c in SNAPSHOT_COLUMNS if c not in (
         "id", "day_bucket", "week_bucket")])
     if counts.get(True):
-        added = append_balances(batch, targets.snapshots, max_id(existing), stable=True)
+        floor = existing if isinstance(existing, int) else max_id(existing)
+        added = append_balances(batch, targets.snapshots, floor, stable=True)
     else:
         added = calls.sparkSession.createDataFrame([], SNAPSHOTS)
 

@@ -2,6 +2,7 @@
 
 from tidemark.sources.tables import (
     read_balances,
+    read_balances_jdbc,
     read_call_results,
     read_legacy_balances,
     read_runs,
@@ -23,6 +24,7 @@ __all__ = [
     "export_json",
     "max_id",
     "read_balances",
+    "read_balances_jdbc",
     "read_call_results",
     "read_legacy_balances",
     "read_runs",

@@ -82,3 +82,36 @@ def read_watch_wallets(spark: SparkSession, *paths: str) -> DataFrame:
 
 def read_watch_tokens(spark: SparkSession, *paths: str) -> DataFrame:
     return read_table(spark, S.WATCH_TOKENS, *paths)
+
+
+def read_balances_jdbc(spark: SparkSession, url: str, table: str = "token_balances",
+                       num_partitions: int = 64, properties: dict | None = None) -> DataFrame:
+    """The snapshot table from a relational database, read in parallel.
+
+    The read is split into ``num_partitions`` ranges of ``id``, whose bounds
+    come from one ``min``/``max`` query.  ``balance`` is fetched as text so
+    that no driver-side numeric conversion can round it, then converted
+    exactly; buckets are recomputed in UTC.  Addresses are lower-cased as in
+    :func:`read_balances`.
+    """
+    from tidemark.functions.amounts import exact_decimal
+    from tidemark.functions.buckets import with_buckets
+
+    props = dict(properties or {})
+    bounds = spark.read.jdbc(
+        url, f"(SELECT min(id) AS lo, max(id) AS hi FROM {table}) b", properties=props
+    ).first()
+    query = (
+        f"(SELECT id, queried_at, wallet, token_address, symbol, decimals, raw_balance, "
+        f"CAST(balance AS TEXT) AS balance_text FROM {table}) t"
+    )
+    lo, hi = (bounds["lo"], bounds["hi"]) if bounds and bounds["lo"] is not None else (0, 0)
+    raw = spark.read.jdbc(url, query, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,
+                          numPartitions=num_partitions, properties=props)
+    out = raw.select(
+        F.col("id").cast("long"), F.col("queried_at").cast("timestamp"),
+        F.lower("wallet").alias("wallet"), F.lower("token_address").alias("token_address"),
+        "symbol", F.col("decimals").cast("smallint"), "raw_balance",
+        exact_decimal(F.col("balance_text")).alias("balance"),
+    )
+    return with_buckets(out).select(*S.SNAPSHOTS.fieldNames())

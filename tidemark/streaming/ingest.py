@@ -24,15 +24,27 @@ def _overwrite_batch(df: DataFrame, path: str, *partitions: str) -> None:
      .partitionBy("ingest_batch", *partitions).parquet(path))
 
 
-def _earlier_ids(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def id_marks_path(targets: IngestTargets) -> str:
+    """One row per committed batch: the greatest id it assigned."""
+    return targets.snapshots.rstrip("/") + "_id_marks"
+
+
+def _floor(spark: SparkSession, targets: IngestTargets, base_floor: int, batch_id: int) -> int:
+    """Greatest id before this batch: the base table's, or an earlier batch's.
+
+    Reads only the small per-batch marks, never the snapshot rows, so the
+    cost does not grow with the table.  Marks of this or later batches (left
+    by a replay) are ignored, which keeps replayed ids identical.
+    """
     try:
-        added = spark.read.parquet(path)
+        marks = spark.read.parquet(id_marks_path(targets))
     except AnalysisException:
-        return None
-    return added.filter(F.col("ingest_batch") < batch_id).select("id")
+        return base_floor
+    best = marks.filter(F.col("ingest_batch") < batch_id).agg(F.max("max_id")).first()[0]
+    return max(base_floor, int(best)) if best is not None else base_floor
 
 
-def ingest_batch_writer(tokens: DataFrame, base: DataFrame, targets: IngestTargets):
+def ingest_batch_writer(tokens: DataFrame, base_floor: int, targets: IngestTargets):
     """The ``foreachBatch`` function of :func:`stream_ingest`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -40,8 +52,7 @@ def ingest_batch_writer(tokens: DataFrame, base: DataFrame, targets: IngestTarge
         outcomes = pair_outcomes(decode_call_results(batch), tokens).checkpoint(eager=True)
         if outcomes.isEmpty():
             return
-        earlier = _earlier_ids(spark, targets.snapshots, batch_id)
-        floor = max_id(base.select("id"), *([earlier] if earlier is not None else []))
+        floor = _floor(spark, targets, base_floor, batch_id)
         good = canonical_snapshots(outcomes.filter("ok").select(
             "queried_at", "wallet", "token_address", "symbol", "decimals",
             "raw_balance", "balance"))
@@ -49,6 +60,11 @@ def ingest_batch_writer(tokens: DataFrame, base: DataFrame, targets: IngestTarge
             *[F.col(f.name).cast(f.dataType) for f in SNAPSHOTS.fields]
         ).withColumn("ingest_batch", F.lit(batch_id))
         _overwrite_batch(rows, targets.snapshots, "day_bucket")
+        top = rows.agg(F.max("id")).first()[0]
+        _overwrite_batch(
+            spark.createDataFrame([(batch_id, top if top is not None else floor)],
+                                  "ingest_batch int, max_id long"),
+            id_marks_path(targets))
         _overwrite_batch(record_run(outcomes).withColumn("ingest_batch", F.lit(batch_id)),
                          targets.runs)
         _overwrite_batch(
@@ -61,18 +77,20 @@ def ingest_batch_writer(tokens: DataFrame, base: DataFrame, targets: IngestTarge
     return write
 
 
-def stream_ingest(calls: DataFrame, tokens: DataFrame, base: DataFrame,
+def stream_ingest(calls: DataFrame, tokens: DataFrame, base: DataFrame | int,
                   targets: IngestTargets, checkpoint: str,
                   interval: str | None = None) -> StreamingQuery:
     """Continuously ingest a stream of call results.
 
     ``calls`` is a streaming DataFrame whose files each hold whole runs;
-    ``base`` is the stored snapshot table, whose ids new rows never reuse.
-    No interval means process what is there and stop.
+    ``base`` is the stored snapshot table (or its greatest id), whose ids new
+    rows never reuse; it is read once, when the stream starts.  No interval
+    means process what is there and stop.
     """
+    base_floor = base if isinstance(base, int) else max_id(base.select("id"))
     writer = (
         calls.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(ingest_batch_writer(tokens, base, targets))
+        .foreachBatch(ingest_batch_writer(tokens, base_floor, targets))
         .queryName("ingest")
     )
     writer = (writer.trigger(availableNow=True) if interval is None
