@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-_WORD = r"^0[xX][0-9a-fA-F]{64}\z"
+_WORD = r"^0x[0-9a-fA-F]{64}\z"
 
 
 @pandas_udf(StringType())
@@ -47,7 +47,7 @@ def abi_string(result_hex: Column) -> Column:
     them.  The text is kept exactly (case, spaces, Unicode).
     """
     h = F.substring(result_hex, 3, 1 << 30)
-    shaped = F.coalesce(result_hex.rlike(r"^0[xX]([0-9a-fA-F]{2})+\z"), F.lit(False))
+    shaped = F.coalesce(result_hex.rlike(r"^0x([0-9a-fA-F]{2})+\z"), F.lit(False))
     fits_long = r"^0{48}[0-9a-fA-F]{16}\z"
     off_word = F.substring(h, 1, 64)
     offset = F.when(off_word.rlike(fits_long), F.conv(off_word, 16, 10).cast("long"))

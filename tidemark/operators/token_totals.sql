@@ -1,8 +1,8 @@
--- Per token over the last hour: sum and count of every row, newest update and symbol.
+-- Per token over the last hour: sum and count of every row (repeated polls included),
+-- newest update, and the symbol of the newest row.
 WITH b AS (SELECT id, queried_at, lower(wallet) AS wallet, lower(token_address) AS token_address, symbol, decimals, raw_balance, balance, day_bucket, week_bucket FROM token_balances),
-h AS (SELECT * FROM b WHERE queried_at >= TIMESTAMPTZ '2026-03-01 12:00:00+00' - INTERVAL 1 HOUR AND queried_at <= TIMESTAMPTZ '2026-03-01 12:00:00+00')
-SELECT DISTINCT ON (token_address) token_address, symbol,
-  CAST(SUM(balance) OVER (PARTITION BY token_address) AS DECIMAL(38,18)) AS total_balance,
-  COUNT(*) OVER (PARTITION BY token_address) AS wallet_count,
-  MAX(queried_at) OVER (PARTITION BY token_address) AS last_update
-FROM h ORDER BY token_address, queried_at DESC, id DESC
+h AS (SELECT * FROM b WHERE queried_at BETWEEN TIMESTAMPTZ '2026-03-01 12:00:00+00' - INTERVAL 1 HOUR AND TIMESTAMPTZ '2026-03-01 12:00:00+00')
+SELECT token_address, arg_max(symbol, (queried_at, id)) AS symbol,
+  CAST(sum(balance) AS DECIMAL(38,18)) AS total_balance, count(*) AS wallet_count,
+  max(queried_at) AS last_update
+FROM h GROUP BY token_address
