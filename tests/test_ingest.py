@@ -48,6 +48,11 @@ def test_decode_vectors(spark):
         ("symbol", abi_string(b"XDAI")[:100], None, None),  # truncated
         ("symbol", abi_string(b"XDAI", pad="11"), None, None),  # dirty padding
         ("symbol", None, "timeout", None),
+        ("symbol", "0x" + "f" * 64 + abi_string(b"X")[66:], None, None),  # offset beyond 2^63
+        ("symbol", "0x" + format(2**59, "064x") + abi_string(b"X")[66:], None, None),
+        ("symbol", abi_string(b"X")[:66] + "f" * 64 + abi_string(b"X")[130:], None, None),
+        ("symbol", abi_string(b""), None, ""),
+        ("balanceOf", "0X" + "0" * 63 + "1", None, None),  # upper-case prefix
     ]
     df = spark.createDataFrame(
         [(1, t, W1, TA, m, h, e) for m, h, e, _ in rows], S.CALL_RESULTS)

@@ -44,30 +44,31 @@ def abi_string(result_hex: Column) -> Column:
 
     Requires an offset word (a multiple of 32, at least 32), a length word at
     that offset, that many bytes of valid UTF-8 and only zero bytes after
-    them.  The text is kept exactly (case, spaces, Unicode).
+    them.  The text is kept exactly (case, spaces, Unicode).  Offsets and
+    lengths are checked against the payload size before they are used, so a
+    hostile word can never overflow a cast.
     """
     h = F.substring(result_hex, 3, 1 << 30)
-    shaped = F.coalesce(result_hex.rlike(r"^0x([0-9a-fA-F]{2})+\z"), F.lit(False))
-    fits_long = r"^0{48}[0-9a-fA-F]{16}\z"
-    off_word = F.substring(h, 1, 64)
-    offset = F.when(off_word.rlike(fits_long), F.conv(off_word, 16, 10).cast("long"))
-    len_start = offset * 2 + 1
-    len_word = F.substring(h, len_start.cast("int"), 64)
-    length = F.when(len_word.rlike(fits_long), F.conv(len_word, 16, 10).cast("long"))
-    data_start = len_start + 64
-    data_end = data_start + length * 2
     total = F.length(h)
-    layout_ok = (
-        shaped
-        & offset.isNotNull()
-        & (offset >= 32)
-        & (offset % 32 == 0)
-        & length.isNotNull()
-        & (data_end - 1 <= total)
+    shaped = F.coalesce(result_hex.rlike(r"^0x[0-9a-fA-F]+\z") & (total % 2 == 0), F.lit(False))
+    small_word = r"^0{49}[0-9a-fA-F]{15}\z"  # below 2^60: safe as a long
+
+    def word_value(word: Column) -> Column:
+        return F.when(word.rlike(small_word), F.conv(word, 16, 10).cast("long"))
+
+    offset = word_value(F.substring(h, 1, 64))
+    offset_ok = (
+        shaped & offset.isNotNull() & (offset >= 32) & (offset % 32 == 0)
+        & (offset * 2 + 64 <= total)
     )
-    data = F.substring(h, data_start.cast("int"), (length * 2).cast("int"))
-    tail = F.substring(h, data_end.cast("int"), 1 << 30)
-    padded_ok = (tail == "") | tail.rlike(r"^0+\z")
+    len_start = F.when(offset_ok, offset * 2 + 1).cast("int")
+    length = word_value(F.substring(h, len_start, 64))
+    data_start = len_start + 64
+    length_ok = length.isNotNull() & (data_start + length * 2 - 1 <= total)
+    n_hex = F.when(length_ok, length * 2).cast("int")
+    data = F.when(length_ok, F.substring(h, data_start, n_hex))
+    tail = F.when(length_ok, F.substring(h, data_start + n_hex, 1 << 30))
+    padded_ok = F.rtrim(tail, F.lit("0")) == ""
     text = F.unhex(data).cast("string")
-    valid = layout_ok & padded_ok & F.coalesce(F.is_valid_utf8(text), F.lit(False))
+    valid = length_ok & padded_ok & F.coalesce(F.is_valid_utf8(text), F.lit(False))
     return F.when(valid, F.when(length == 0, F.lit("")).otherwise(text))
