@@ -63,11 +63,16 @@ def keep_recent_buckets(closes_df: DataFrame, n: int, bucket: str = "bucket") ->
 
     The count is per wallet, not per symbol and not a calendar range: a
     symbol that stopped reporting can drop out entirely, and the current,
-    unfinished bucket counts.  The window is keyed on the wallet; its input
-    is closes, which are bounded by the time span, not by the raw row count.
+    unfinished bucket counts.  Only the distinct (wallet, bucket) pairs are
+    ranked, so the per-wallet window holds at most one row per bucket of the
+    time span however many symbols a wallet has; the closes are then kept by
+    a semi join on (wallet, bucket), which adaptive execution turns into a
+    broadcast when the kept list is small.
     """
+    buckets = closes_df.select("wallet", bucket).distinct()
     rank = F.dense_rank().over(Window.partitionBy("wallet").orderBy(F.desc(bucket)))
-    return closes_df.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_rank")
+    kept = buckets.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_rank")
+    return closes_df.join(kept, ["wallet", bucket], "left_semi")
 
 
 def recent_buckets(df: DataFrame, n: int = 7, wallet: str | None = None) -> DataFrame:
