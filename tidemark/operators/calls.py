@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.abi import abi_string, uint256_word
+from tidemark.functions.abi import uint256_word, with_abi_string
 from tidemark.functions.addresses import canonical_address
 from tidemark.functions.amounts import scale_raw
 from tidemark.operators.watchlist import MAX_BROADCAST_TOKENS, valid_tokens
@@ -32,22 +32,28 @@ def decode_call_results(calls: DataFrame) -> DataFrame:
     error, else ``malformed``.  One row per input row, repeats kept.
     """
     method = F.col("method")
-    number = uint256_word(F.col("result_hex"))
-    value = (
-        F.when(method == "balanceOf", number)
-        .when(method == "decimals",
-              F.when(number.try_cast("decimal(38,0)") <= 255, number))
-        .when(method == "symbol", abi_string(F.col("result_hex")))
-    )
-    errored = F.col("error").isNotNull()
-    decoded = calls.select(
+    staged = calls.select(
         "run_id",
         "queried_at",
         _lower_address("wallet").alias("wallet"),
         _lower_address("token_address").alias("token_address"),
         "method",
-        F.when(~errored, value).alias("value"),
-        errored.alias("_errored"),
+        F.col("error").isNotNull().alias("_errored"),
+        F.when(F.col("error").isNull() & method.isin("balanceOf", "decimals"),
+               uint256_word(F.col("result_hex"))).alias("_number"),
+        F.when(F.col("error").isNull() & (method == "symbol"),
+               F.col("result_hex")).alias("_symbol_hex"),
+    )
+    staged = with_abi_string(staged, "_symbol_hex", "_symbol")
+    number = F.col("_number")
+    value = (
+        F.when(method == "balanceOf", number)
+        .when(method == "decimals", F.when(number.try_cast("decimal(38,0)") <= 255, number))
+        .when(method == "symbol", F.col("_symbol"))
+    )
+    decoded = staged.select(
+        "run_id", "queried_at", "wallet", "token_address", "method",
+        value.alias("value"), "_errored",
     )
     ok = F.col("value").isNotNull()
     return decoded.select(

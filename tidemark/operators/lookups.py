@@ -113,7 +113,7 @@ def daily_volume(df: DataFrame, as_of, days: int = 30) -> DataFrame:
     )
 
 
-def approx_daily_volume(df: DataFrame, as_of, days: int = 30, rsd: float = 0.01) -> DataFrame:
+def approx_daily_volume(df: DataFrame, as_of, days: int = 30, rsd: float = 0.02) -> DataFrame:
     """Like :func:`daily_volume`, with a HyperLogLog++ distinct-wallet estimate.
 
     The sketch is merged across partitions, so no day's wallets ever meet in

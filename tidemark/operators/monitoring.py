@@ -84,7 +84,7 @@ def dashboard_summary(df: DataFrame, runs: DataFrame | None, as_of,
     )
 
 
-def approx_dashboard_counts(df: DataFrame, as_of, rsd: float = 0.01) -> DataFrame:
+def approx_dashboard_counts(df: DataFrame, as_of, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimates of distinct wallets and symbols (one row)."""
     return time_range(df, None, as_of).agg(
         F.approx_count_distinct("wallet", rsd).alias("wallet_count_approx"),

@@ -1,6 +1,8 @@
 """The whole wallet page for every wallet in one run.
 
-Daily closes are computed once and persisted; weekly closes and latest
+Daily closes are computed once and checkpointed into the shared checkpoint
+folder (so a lost executor does not lose them and no cache is left behind in
+a long-running session); weekly closes and latest
 balances are derived from them (the newest row of a week or of all time is
 the close of its newest day), so the raw table is scanned and shuffled once.
 Every later step works on per-series data bounded by the time span.
@@ -8,7 +10,6 @@ Every later step works on per-series data bounded by the time span.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ def wallet_overview(df: DataFrame, days: int = 31, report_weeks: int = 2,
     report rows (newest first), the weekly report, daily and weekly period
     yields and both report roll-ups.  Missing parts are null.
     """
-    day = closes(df, "day", wallet).persist(StorageLevel.MEMORY_AND_DISK)
+    day = closes(df, "day", wallet).checkpoint(eager=True)
     week = newest_per_key(
         day.withColumn("bucket", utc_week(F.col("bucket"))),
         ["wallet", "symbol", "bucket"], _CARRY,
