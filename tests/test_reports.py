@@ -147,3 +147,14 @@ def test_balance_series_brute_force(spark, data_dir):
     for r in day.collect():
         expected.setdefault((r.wallet, r.symbol), []).append((r.day, float(r.balance)))
     assert series == {k: sorted(v) for k, v in expected.items()}
+
+
+def test_row_order_and_partitioning_do_not_matter(spark, data_dir):
+    from tidemark.plans.catalog import balances
+
+    df = balances(spark, f"{data_dir}/odd")
+    shuffled = df.repartition(7, F.rand(seed=3)).orderBy(F.rand(seed=5))
+    for job in (lambda d: reports.daily_report(d, 31), lambda d: reports.weekly_report(d, 2),
+                lambda d: reports.weekly_yield(d, 8), lookups.latest_balances):
+        a, b = job(df), job(shuffled)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

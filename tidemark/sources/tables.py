@@ -2,7 +2,8 @@
 
 Each reader checks the file schema against the declared one before scanning,
 so a file with other columns or types fails loudly instead of being read as
-nulls.  Only the Parquet footer is read for the check.
+nulls.  The check costs no extra listing: the checked DataFrame is the one
+that is scanned.
 """
 
 from __future__ import annotations
@@ -43,10 +44,11 @@ def read_table(
         raise ValueError("no table location given")
     frames = []
     for path in paths:
-        _check(spark.read.format(fmt).load(path).schema, declared, path)
-        frames.append(
-            spark.read.format(fmt).schema(declared).load(path).select(*declared.fieldNames())
-        )
+        # One listing and one footer read: the schema found is checked, then
+        # the same DataFrame is used, columns in declared order.
+        found = spark.read.format(fmt).load(path)
+        _check(found.schema, declared, path)
+        frames.append(found.select(*declared.fieldNames()))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
