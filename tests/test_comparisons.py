@@ -68,3 +68,35 @@ def test_history_filters_and_limit(spark):
     for bad in (0, -5, "25", True):
         with pytest.raises(ValueError):
             lookups.balance_history(df, limit=bad)
+
+
+def _exact_percent(current: str, base: str) -> Decimal:
+    from decimal import ROUND_HALF_UP, localcontext
+
+    with localcontext() as ctx:
+        ctx.prec = 100
+        value = (Decimal(current) - Decimal(base)) * 100 / Decimal(base)
+        return value.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+def test_percent_rounds_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.comparisons import _rounded_percent
+
+    # (current, base): exact percents just below, at and above half cents,
+    # tiny amounts and amounts near the 19-digit limit.
+    cases = [
+        ("1.1234499999", "1"), ("1.12345", "1"), ("0.87655", "1"), ("0.8765500001", "1"),
+        ("4", "3"), ("5", "3"), ("0.000000000000000009", "0.000000000000000008"),
+        ("11234499999", "10000000000"), ("5.7", "0.7"),
+        ("1123450000000000000", "1000000000000000000"),
+        ("9999999999999999999.999999999999999999", "8901500000000000000.000000000000000001"),
+        ("1234499999999999999.999999999999999999", "9999999999999999999.999999999999999999"),
+        ("8765500000000000000.000000000000000001", "9999999999999999999.999999999999999999"),
+    ]
+    df = spark.createDataFrame([(Decimal(c), Decimal(b)) for c, b in cases],
+                               "c decimal(37,18), b decimal(37,18)")
+    got = [r[0] for r in df.select(_rounded_percent(F.col("c"), F.col("b"))).collect()]
+    assert got == [_exact_percent(c, b) for c, b in cases]
+    assert got[1] == Decimal("12.35") and got[0] == Decimal("12.34")

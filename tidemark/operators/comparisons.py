@@ -67,6 +67,50 @@ def _exceeds(moved, amount, factor: Decimal):
     ).otherwise(moved > amount * lit)
 
 
+def _scaled_parts(amount, factor, factor_type: str):
+    """``amount * factor`` (amount >= 0, factor a whole number) as exact parts.
+
+    Returns (integer part, fraction in [0, 1)) without ever forming the full
+    product, whose digits could exceed Spark's 38.
+    """
+    whole = F.floor(amount).cast("decimal(38,0)")
+    frac = (amount % F.lit(1)).cast("decimal(18,18)")
+    f = factor.cast(factor_type)
+    frac_scaled = frac * f
+    carry = F.floor(frac_scaled).cast("decimal(38,0)")
+    return whole * f + carry, (frac_scaled % F.lit(1)).cast("decimal(18,18)")
+
+
+def _rounded_percent(current, base):
+    """``(current - base) / base * 100`` rounded half away from zero to 2 places, exactly.
+
+    Spark's decimal quotient keeps six places (rounded half up), so the
+    percent is first known to four.  That can only mislead the final
+    rounding when it lands exactly on a half cent; then the true value is
+    compared with the half cent exactly: ``10^5 * |change|`` against
+    ``1000 * half_cent * |base|``, each held as an integer part and a
+    fraction.
+    """
+    change = current - base
+    four = (change / base * F.lit(100)).cast(DecimalType(30, 6))
+    magnitude = F.when(four >= 0, four).otherwise(F.lit(0) - four)
+    cents = magnitude * F.lit(100)
+    on_half = (cents - F.floor(cents)) == F.lit(Decimal("0.5"))
+    # Magnitudes by subtracting in the right order: negating a 38-digit
+    # decimal would widen it past 38 digits and cost a decimal place.
+    abs_change = F.when(current >= base, current - base).otherwise(base - current)
+    abs_base = F.when(base >= 0, base).otherwise(F.lit(0) - base)
+    x_int, x_frac = _scaled_parts(abs_change, F.lit(100000), "decimal(6,0)")
+    y_int, y_frac = _scaled_parts(abs_base, (magnitude * F.lit(1000)).try_cast("decimal(19,0)"),
+                                  "decimal(19,0)")
+    round_up = F.coalesce((x_int > y_int) | ((x_int == y_int) & (x_frac >= y_frac)), F.lit(True))
+    down = F.floor(cents) / F.lit(100)
+    settled = F.when(on_half, F.when(round_up, down + F.lit(Decimal("0.01"))).otherwise(down)) \
+        .otherwise(F.round(magnitude, 2))
+    signed = F.when(four < 0, F.lit(0) - settled).otherwise(settled)
+    return signed.cast(DecimalType(38, 2))
+
+
 def significant_moves(df: DataFrame, as_of, threshold=Decimal("0.1")) -> DataFrame:
     """Pairs whose balance moved more than ``threshold`` in about a day.
 
@@ -74,7 +118,7 @@ def significant_moves(df: DataFrame, as_of, threshold=Decimal("0.1")) -> DataFra
     in ``[as_of - 26h, as_of - 23h]``.  Pairs need both and a non-zero
     previous balance; the test ``|current - previous| > threshold * previous``
     is done in decimal, so 0.70 -> 0.77 does not pass at 10 %.  The percent is
-    rounded half away from zero to two places.  Newest first by percent.
+    rounded half away from zero to two places, exactly.  Largest first.
     """
     t = Decimal(str(threshold))
     end = utc(as_of)
@@ -92,7 +136,7 @@ def significant_moves(df: DataFrame, as_of, threshold=Decimal("0.1")) -> DataFra
     moved = F.when(cur >= prev, cur - prev).otherwise(prev - cur)
     prev_magnitude = F.when(prev >= 0, prev).otherwise(F.lit(0) - prev)
     kept = agg.filter(_exceeds(moved, prev_magnitude, t))
-    percent = F.round((cur - prev) / prev * F.lit(100), 2).cast(DecimalType(38, 2))
+    percent = _rounded_percent(cur, prev)
     return kept.select(
         "wallet",
         "token_address",
