@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import time
 import urllib.request
+import zlib
 from datetime import datetime, timezone
 from typing import Callable, Iterator
 
@@ -107,7 +108,8 @@ def poll_balances(plan: DataFrame, transport: Transport, endpoints: list[str], r
                 wallet, token = row["wallet"], row["token_address"]
                 at = polled_at or datetime.now(timezone.utc)
                 deadline = time.monotonic() + budget_seconds
-                start = hash((wallet, token)) % len(endpoints)
+                # Stable across processes, so a retried task rotates the same way.
+                start = zlib.crc32(f"{wallet}/{token}".encode()) % len(endpoints)
                 context = {c: row[c] for c in extra}
                 for method in METHODS:
                     request = {"to": token, "data": call_data(method, wallet),
