@@ -56,6 +56,20 @@ def assign_ids(df: DataFrame, start: int, column: str = "id", stable: bool = Fal
     )
 
 
+_CLUSTER = ("wallet", "symbol", "queried_at")
+
+
+def clustered(df: DataFrame, partition_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Sort rows inside each task by partition columns, then wallet, symbol, time.
+
+    A local sort, no shuffle.  Each written file then holds contiguous
+    wallets, so Parquet min/max statistics let single-wallet lookups skip
+    row groups; the partition columns lead, as the writer needs.
+    """
+    keys = [*partition_by, *[c for c in _CLUSTER if c in df.columns]]
+    return df.sortWithinPartitions(*keys) if keys else df
+
+
 def canonical_snapshots(batch: DataFrame) -> DataFrame:
     """Lower-case ``0x`` addresses and fresh UTC buckets for a snapshot batch."""
     out = batch.withColumn(
@@ -86,14 +100,14 @@ def append_balances(batch: DataFrame, path: str, id_floor: int,
     )
     if rows.isEmpty():
         return rows
-    rows.write.mode("append").partitionBy("day_bucket").parquet(path)
+    clustered(rows, ["day_bucket"]).write.mode("append").partitionBy("day_bucket").parquet(path)
     return rows
 
 
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None,
               fmt: str = "parquet") -> None:
     """Write a result to a location that must not exist yet (never in place)."""
-    writer = df.write.mode("errorifexists").format(fmt)
+    writer = clustered(df, partition_by or []).write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -15,12 +15,12 @@ from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators.calls import decode_call_results, pair_outcomes, record_run
 from tidemark.schema import SNAPSHOTS
-from tidemark.sources.writers import assign_ids, canonical_snapshots, max_id
+from tidemark.sources.writers import assign_ids, canonical_snapshots, clustered, max_id
 from tidemark.plans.ingest import IngestTargets
 
 
 def _overwrite_batch(df: DataFrame, path: str, *partitions: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, ["ingest_batch", *partitions]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_batch", *partitions).parquet(path))
 
 
