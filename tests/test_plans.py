@@ -56,3 +56,21 @@ def test_retention_reads_only_recent_partitions(spark, data_dir, scratch):
         f"queried_at >= timestamp'2026-01-30 12:00:00Z'")
     assert kept.select(*S.SNAPSHOT_COLUMNS).exceptAll(expected).count() == 0
     assert expected.exceptAll(kept.select(*S.SNAPSHOT_COLUMNS)).count() == 0
+
+
+def test_partitioned_copy_gives_same_results(spark, data_dir, scratch):
+    """Jobs read a day-partitioned, many-file table exactly like one file."""
+    from tidemark.operators import closes, monitoring
+
+    root = f"{data_dir}/sf0.01"
+    single = catalog.balances(spark, root)
+    copy = f"{scratch}/by_day"
+    single.repartition(5).write.partitionBy("day_bucket").parquet(copy)
+    split = tables.read_balances(spark, copy)
+    as_of = catalog.DEFAULT_AS_OF
+    for job in (lambda d: reports.daily_report(d, 31), lambda d: reports.weekly_report(d, 2),
+                closes.daily_balances, lambda d: comparisons.compare_as_of(d, as_of),
+                lambda d: comparisons.significant_moves(d, as_of),
+                lambda d: monitoring.missed_polls(d, as_of), lambda d: lookups.daily_volume(d, as_of)):
+        a, b = job(single), job(split)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
