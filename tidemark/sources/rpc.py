@@ -86,13 +86,15 @@ def _call(transport: Transport, endpoints: list[str], start: int, request: dict,
 def poll_balances(plan: DataFrame, transport: Transport, endpoints: list[str], run_id: int,
                   polled_at: datetime | None = None, concurrency: int | None = None,
                   attempts: int = 3, backoff: tuple[float, ...] = (0.5, 1.0),
-                  budget_seconds: float = 10.0) -> DataFrame:
+                  budget_seconds: float = 10.0, threads: int = 8) -> DataFrame:
     """Make the three calls for every planned pair; one call-result row per call.
 
     ``plan`` has ``wallet`` and ``token_address`` (see ``poll_plan``); other
     columns are handed to the transport as ``context``.  ``concurrency``
-    caps the number of tasks polling at once.  ``polled_at`` fixes the
-    recorded time; by default each pair records the clock before its calls.
+    caps the number of tasks polling at once and ``threads`` the pairs in
+    flight inside each task (calls are network-bound).  ``polled_at`` fixes
+    the recorded time; by default each pair records the clock before its
+    calls.  Rows come out in plan order within each task.
     """
     if not endpoints:
         raise ValueError("at least one endpoint is needed")
@@ -101,22 +103,28 @@ def poll_balances(plan: DataFrame, transport: Transport, endpoints: list[str], r
         plan = plan.repartition(concurrency)
     endpoints = list(endpoints)
 
+    def poll_pair(row: dict) -> list[tuple]:
+        wallet, token = row["wallet"], row["token_address"]
+        at = polled_at or datetime.now(timezone.utc)
+        deadline = time.monotonic() + budget_seconds
+        # Stable across processes, so a retried task rotates the same way.
+        start = zlib.crc32(f"{wallet}/{token}".encode()) % len(endpoints)
+        context = {c: row[c] for c in extra}
+        out = []
+        for method in METHODS:
+            request = {"to": token, "data": call_data(method, wallet),
+                       "method": method, "context": context}
+            result, error = _call(transport, endpoints, start, request,
+                                  attempts, backoff, deadline)
+            out.append((run_id, at, wallet, token, method, result, error))
+        return out
+
     def poll(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in frames:
-            out = []
-            for row in pdf.to_dict("records"):
-                wallet, token = row["wallet"], row["token_address"]
-                at = polled_at or datetime.now(timezone.utc)
-                deadline = time.monotonic() + budget_seconds
-                # Stable across processes, so a retried task rotates the same way.
-                start = zlib.crc32(f"{wallet}/{token}".encode()) % len(endpoints)
-                context = {c: row[c] for c in extra}
-                for method in METHODS:
-                    request = {"to": token, "data": call_data(method, wallet),
-                               "method": method, "context": context}
-                    result, error = _call(transport, endpoints, start, request,
-                                          attempts, backoff, deadline)
-                    out.append((run_id, at, wallet, token, method, result, error))
-            yield pd.DataFrame(out, columns=CALL_RESULTS.fieldNames())
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            for pdf in frames:
+                rows = [r for pair in pool.map(poll_pair, pdf.to_dict("records")) for r in pair]
+                yield pd.DataFrame(rows, columns=CALL_RESULTS.fieldNames())
 
     return plan.mapInPandas(poll, CALL_RESULTS)
