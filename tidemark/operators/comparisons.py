@@ -144,7 +144,7 @@ def significant_moves(df: DataFrame, as_of, threshold=Decimal("0.1")) -> DataFra
         cur.cast(BALANCE).alias("current_balance"),
         prev.cast(BALANCE).alias("previous_balance"),
         percent.alias("change_percent"),
-    ).orderBy(F.desc("change_percent"))
+    ).orderBy(F.desc("change_percent"), "wallet", "token_address")
 
 
 def token_totals(df: DataFrame, as_of, lookback: timedelta = timedelta(hours=1),

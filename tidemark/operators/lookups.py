@@ -55,7 +55,8 @@ def token_history(df: DataFrame, as_of, days: int = 7, wallet: str | None = None
 def wallet_slice(df: DataFrame, start, end, wallet: str | None = None) -> DataFrame:
     """Every row in ``[start, end)``, by symbol; not reduced to one per token."""
     out = time_range(filter_wallet(df, wallet), start, end, high_inclusive=False)
-    return out.select("id", "wallet", "symbol", "balance", "queried_at").orderBy("symbol")
+    return out.select("id", "wallet", "symbol", "balance", "queried_at").orderBy(
+        "symbol", "queried_at", "id")
 
 
 def recent_records(df: DataFrame, as_of, lookback: timedelta = timedelta(hours=1)) -> DataFrame:

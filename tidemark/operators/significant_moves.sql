@@ -12,4 +12,4 @@ SELECT n.wallet, n.token_address, n.symbol, n.cur AS current_balance, d.prev AS
   CAST(round((n.cur - d.prev) * 100 / d.prev, 2) AS DECIMAL(38,2)) AS change_percent
 FROM now_band n JOIN day_band d ON n.wallet = d.wallet AND n.token_address = d.token_address
 WHERE d.prev <> 0 AND abs(n.cur - d.prev) * 10 > abs(d.prev)
-ORDER BY change_percent DESC
+ORDER BY change_percent DESC, n.wallet, n.token_address
