@@ -19,14 +19,14 @@ WALLETS = ["0x" + format(i, "040x") for i in (1, 2, 3)]
 TOKENS = [("0x" + "a" * 40, "A"), ("0x" + "b" * 40, "M"), ("0x" + "c" * 40, "M")]
 
 
-def _history(seed: int):
+def _history(seed: int, n: int = 260, start=None, days: int = 40):
     rng = random.Random(seed)
-    start = ts(2026, 1, 1)
+    start = start or ts(2026, 1, 1)
     rows = []
-    for i in range(260):
+    for i in range(n):
         wallet = rng.choice(WALLETS)
         token, symbol = rng.choice(TOKENS)
-        at = start + timedelta(minutes=rng.randrange(0, 60 * 24 * 40, 30))  # ties happen
+        at = start + timedelta(minutes=rng.randrange(0, 60 * 24 * days, 30))  # ties happen
         balance = rng.choice([Decimal(0), Decimal(rng.randrange(1, 10**6)) / 1000,
                               Decimal(rng.randrange(1, 10**9))])
         rows.append((rng.randrange(10**9), at, wallet, token, symbol, balance))
@@ -160,3 +160,48 @@ def test_compare_as_of_and_missed_polls(spark, seed):
     got_runs = {((r.wallet, r.symbol), int(r.first_missed.timestamp()) // step, r.missed_count)
                 for r in monitoring.missed_polls(df, as_of, timedelta(hours=6)).collect()}
     assert got_runs == want_runs
+
+
+@pytest.mark.parametrize("seed", [8, 9, 10])
+def test_significant_moves_and_totals(spark, seed):
+    from decimal import ROUND_HALF_UP, localcontext
+
+    as_of = ts(2026, 1, 20, 12)
+    rows = _history(seed, n=300, start=as_of - timedelta(hours=27), days=2)
+    df = snapshots(spark, rows)
+
+    def newest(lo, hi):
+        best = {}
+        for rid, at, wallet, token, symbol, bal in rows:
+            if lo <= at <= hi:
+                key = (wallet, token)
+                if key not in best or (at, rid) > best[key][0]:
+                    best[key] = ((at, rid), bal, symbol)
+        return best
+
+    cur = newest(as_of - timedelta(hours=2), as_of)
+    prev = newest(as_of - timedelta(hours=26), as_of - timedelta(hours=23))
+    want = {}
+    with localcontext() as ctx:
+        ctx.prec = 100
+        for key in cur.keys() & prev.keys():
+            c, p = cur[key][1], prev[key][1]
+            if p != 0 and abs(c - p) > Decimal("0.1") * p:
+                pct = ((c - p) * 100 / p).quantize(Decimal("0.01"), ROUND_HALF_UP)
+                want[key] = (cur[key][2], c, p, pct)
+    got = {(r.wallet, r.token_address): (r.symbol, r.current_balance, r.previous_balance,
+                                         r.change_percent)
+           for r in comparisons.significant_moves(df, as_of).collect()}
+    assert got == want and len(want) >= 2
+
+    hour = [r for r in rows if as_of - timedelta(hours=1) <= r[1] <= as_of]
+    totals = defaultdict(lambda: [Decimal(0), 0, None, None])
+    for rid, at, wallet, token, symbol, bal in hour:
+        t = totals[token]
+        t[0] += bal
+        t[1] += 1
+        if t[2] is None or (at, rid) > t[2]:
+            t[2], t[3] = (at, rid), symbol
+    got = {r.token_address: (r.total_balance, r.wallet_count, r.symbol)
+           for r in comparisons.token_totals(df, as_of).collect()}
+    assert got == {k: (v[0], v[1], v[3]) for k, v in totals.items()} and len(got) >= 2
