@@ -122,3 +122,11 @@ def test_overview_agrees_with_single_reports(spark, data_dir):
     assert n_rows == reports.daily_report(df, 31).count()
     wk = ov.select(F.sum(F.size("weekly_points"))).first()[0]
     assert wk == closes.weekly_balances(df).count()
+
+
+def test_command_line_runner(spark, data_dir, scratch):
+    from tidemark.__main__ import main
+
+    assert main(["weekly_report", f"{data_dir}/sf0.001", f"{scratch}/out"]) == 0
+    written = spark.read.parquet(f"{scratch}/out")
+    assert written.count() == catalog.run_weekly_report(spark, f"{data_dir}/sf0.001").count() > 0
