@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,10 +56,19 @@ def upgrade_legacy(legacy: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def upgrade_legacy_table(legacy: DataFrame, out_path: str, rejects_path: str) -> None:
-    """Write upgraded legacy rows (by ``day_bucket``) and rejects to new locations."""
-    good, rejected = upgrade_legacy(legacy)
-    write_new(good, out_path, partition_by=["day_bucket"])
-    write_new(rejected, rejects_path)
+    """Write upgraded legacy rows (by ``day_bucket``) and rejects to new locations.
+
+    The input is held (memory, then disk) for the two writes and released
+    afterwards, so the legacy table is read once; a lost executor's share is
+    recomputed from the source.
+    """
+    held = legacy.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, rejected = upgrade_legacy(held)
+        write_new(good, out_path, partition_by=["day_bucket"])
+        write_new(rejected, rejects_path)
+    finally:
+        held.unpersist()
 
 
 def retention_purge(df: DataFrame, as_of, days: int = 30) -> DataFrame:
