@@ -14,7 +14,7 @@ from tidemark.plans import catalog, maintenance, status
 from tidemark.plans.overview import wallet_overview
 from tidemark.sources.writers import export_json
 
-from tests.helpers import TA, W1, W2, snapshots, ts
+from tests.helpers import TA, W1, snapshots, ts
 
 
 def test_export_json_round_trip(spark, data_dir, scratch):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import closes, lookups, reports
 
-from tests.helpers import TA, TB, W1, W2, snapshots, ts
+from tests.helpers import TA, TB, W1, snapshots, ts
 
 # Closes oldest first on consecutive Mondays ending 2026-02-23, weeks=4:
 # (closes, week_start, change, change_percent, daily_avg_change, apy)
