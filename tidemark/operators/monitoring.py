@@ -65,16 +65,29 @@ def dashboard_summary(df: DataFrame, runs: DataFrame | None, as_of,
                       interval: timedelta = timedelta(hours=1)) -> DataFrame:
     """Exact distinct wallets and symbols, last run, and overall status.
 
-    Status is ``degraded`` when a last run exists and it failed or is older
-    than two poll intervals; never having run is ``ok``.  One row.
+    The last run is as in :func:`last_run`.  Status is ``degraded`` when a
+    last run exists and it failed or is older than two poll intervals; never
+    having run is ``ok``.  One row.  The counts and the fallback time (the
+    newest snapshot) come from one pass over the snapshots; the newest
+    recorded run is attached as one scalar subquery.
     """
     counts = time_range(df, None, as_of).agg(
         F.countDistinct("wallet").alias("wallet_count"),
         F.countDistinct("symbol").alias("token_count"),
+        F.max("queried_at").alias("_newest"),
+    )
+    if runs is not None:
+        recorded = runs.filter(F.col("last_run_at") <= F.lit(utc(as_of))).agg(
+            F.max(F.struct("last_run_at", "run_id", (~F.col("succeeded")).alias("failed")))
+        ).scalar()
+    else:
+        recorded = F.lit(None).cast("struct<last_run_at:timestamp,run_id:bigint,failed:boolean>")
+    last_at = F.coalesce(recorded["last_run_at"], F.col("_newest"))
+    last_ok = (
+        F.when(recorded.isNotNull(), ~recorded["failed"])
+        .when(F.col("_newest").isNotNull(), F.lit(True))
+        .otherwise(F.lit(False))
     )
-    run = last_run(runs, df, as_of)
-    last_at = run.select("last_run_at").scalar()
-    last_ok = run.select("last_run_ok").scalar()
     return counts.select(
         _status(last_at, last_ok, as_of, interval).alias("status"),
         last_at.alias("last_run_at"),
