@@ -130,3 +130,17 @@ def test_command_line_runner(spark, data_dir, scratch):
     assert main(["weekly_report", f"{data_dir}/sf0.001", f"{scratch}/out"]) == 0
     written = spark.read.parquet(f"{scratch}/out")
     assert written.count() == catalog.run_weekly_report(spark, f"{data_dir}/sf0.001").count() > 0
+
+
+def test_feed_status_rules(spark):
+    as_of = ts(2026, 3, 1, 12)
+    df = snapshots(spark, [(1, ts(2026, 3, 1, 11), W1, TA, "X", 1),
+                           (2, ts(2026, 3, 1, 9, 59), W1, TA, "Y", 1)])
+    ok_run = spark.createDataFrame([(1, ts(2026, 3, 1, 11, 30), True, 2, 0)], S.RUNS)
+    bad_run = ok_run.unionByName(spark.createDataFrame([(2, ts(2026, 3, 1, 11, 45), False, 1, 1)], S.RUNS))
+    later_bad = spark.createDataFrame([(3, ts(2026, 3, 1, 13), False, 0, 2)], S.RUNS)
+    for runs, want in ((None, {"X": "ok", "Y": "degraded"}), (ok_run, {"X": "ok", "Y": "degraded"}),
+                       (bad_run, {"X": "degraded", "Y": "degraded"}),
+                       (later_bad, {"X": "ok", "Y": "degraded"})):
+        got = {r.symbol: r.status for r in monitoring.feed_status(df, runs, as_of).collect()}
+        assert got == want

@@ -110,18 +110,27 @@ def feed_status(df: DataFrame, runs: DataFrame | None, as_of,
     """Freshness of every (wallet, symbol) series at ``as_of``.
 
     ``degraded`` when the last run failed or the series has been silent for
-    more than two poll intervals, else ``ok``.
+    more than two poll intervals, else ``ok``.  The last run is as in
+    :func:`last_run`; since every reported series has a snapshot, a missing
+    run record stands in as a success, so only the run log is consulted
+    (one scalar subquery) besides the one grouped pass over the snapshots.
     """
     series = time_range(df, None, as_of).groupBy("wallet", "symbol").agg(
         F.max("queried_at").alias("last_seen")
     )
-    run_ok = last_run(runs, df, as_of).select("last_run_ok").scalar()
+    if runs is not None:
+        failed = runs.filter(F.col("last_run_at") <= F.lit(utc(as_of))).agg(
+            F.max(F.struct("last_run_at", "run_id", (~F.col("succeeded")).alias("failed")))
+        ).scalar()["failed"]
+        run_failed = F.coalesce(failed, F.lit(False))
+    else:
+        run_failed = F.lit(False)
     silent = (F.unix_micros(F.lit(utc(as_of))) - F.unix_micros(F.col("last_seen"))) > F.lit(
         int(2 * interval.total_seconds() * _MICROS)
     )
     return series.select(
         "wallet", "symbol", "last_seen",
-        F.when(~run_ok | silent, "degraded").otherwise("ok").alias("status"),
+        F.when(run_failed | silent, "degraded").otherwise("ok").alias("status"),
     )
 
 
