@@ -100,3 +100,12 @@ def test_percent_rounds_exactly(spark):
     got = [r[0] for r in df.select(_rounded_percent(F.col("c"), F.col("b"))).collect()]
     assert got == [_exact_percent(c, b) for c, b in cases]
     assert got[1] == Decimal("12.35") and got[0] == Decimal("12.34")
+
+
+def test_latest_as_of_an_instant(spark):
+    rows = [(1, AS_OF - timedelta(days=2), W1, TA, "X", 1), (2, AS_OF - timedelta(hours=1), W1, TA, "X", 2),
+            (3, AS_OF + timedelta(hours=1), W1, TA, "X", 3)]
+    df = snapshots(spark, rows)
+    assert [r.balance for r in lookups.latest_balances(df).collect()] == [3]
+    assert [r.balance for r in lookups.latest_balances(df, as_of=AS_OF).collect()] == [2]
+    assert [r.balance for r in lookups.latest_by_token(df, as_of=AS_OF - timedelta(days=1)).collect()] == [1]

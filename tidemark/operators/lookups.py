@@ -68,18 +68,22 @@ def recent_records(df: DataFrame, as_of, lookback: timedelta = timedelta(hours=1
     )
 
 
-def latest_balances(df: DataFrame, wallet: str | None = None) -> DataFrame:
-    """Newest row of every (wallet, symbol) series over the whole table."""
-    return newest_per_key(
-        filter_wallet(df, wallet), ["wallet", "symbol"], ["token_address", "balance"]
-    ).select("wallet", "symbol", "token_address", "balance", "queried_at")
-
-
-def latest_by_token(df: DataFrame, wallet: str | None = None) -> DataFrame:
-    """Newest row of every (wallet, token contract)."""
-    return newest_per_key(
-        filter_wallet(df, wallet), ["wallet", "token_address"], ["symbol", "balance"]
-    ).select("wallet", "token_address", "symbol", "balance", "queried_at")
+def latest_balances(df: DataFrame, wallet: str | None = None, as_of=None) -> DataFrame:
+    """Newest row of every (wallet, symbol) series.
+
+    Over the whole table by default; with ``as_of``, the newest row at or
+    before that instant (the balances as they stood then).
+    """
+    rows = time_range(filter_wallet(df, wallet), None, as_of)
+    return newest_per_key(rows, ["wallet", "symbol"], ["token_address", "balance"]).select(
+        "wallet", "symbol", "token_address", "balance", "queried_at")
+
+
+def latest_by_token(df: DataFrame, wallet: str | None = None, as_of=None) -> DataFrame:
+    """Newest row of every (wallet, token contract), optionally as of an instant."""
+    rows = time_range(filter_wallet(df, wallet), None, as_of)
+    return newest_per_key(rows, ["wallet", "token_address"], ["symbol", "balance"]).select(
+        "wallet", "token_address", "symbol", "balance", "queried_at")
 
 
 def list_wallets(df: DataFrame) -> DataFrame:
