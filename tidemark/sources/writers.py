@@ -32,27 +32,34 @@ def assign_ids(df: DataFrame, start: int, column: str = "id", stable: bool = Fal
     The input is checkpointed first so that its partitions are fixed; each
     partition's row count (one small row per partition, never per data row)
     gives that partition's offset, and the position inside the partition
-    comes from ``monotonically_increasing_id``.  Reruns of a task therefore
+    comes from ``monotonically_increasing_id``.  The offsets are joined back
+    as a broadcast table of one row per partition, so reruns of a task
     reproduce the same ids.  ``stable=True`` skips the checkpoint for input
     that already has fixed partitions (a checkpoint or a file scan, filtered
     or projected).
     """
-    stable = df if stable else df.checkpoint(eager=True)
-    pid = F.spark_partition_id()
+    stable_df = df if stable else df.checkpoint(eager=True)
+    spark = stable_df.sparkSession
+    located = stable_df.select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
     counts = sorted(
-        (r[0], r[1]) for r in stable.groupBy(pid.alias("p")).count().collect()
+        (r[0], r[1]) for r in located.groupBy("_part").count().collect()
     )
-    offsets: dict[int, int] = {}
-    running = start
-    for p, n in counts:
-        offsets[p] = running
+    offsets, running = [], start
+    for part, n in counts:
+        offsets.append((part, running))
         running += n
     if not offsets:
-        return stable.withColumn(column, F.lit(None).cast("long"))
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    in_partition = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    return stable.withColumn(
-        column, (offset_map[pid] + in_partition + F.lit(1)).cast("long")
+        return stable_df.withColumn(column, F.lit(None).cast("long"))
+    table = spark.createDataFrame(offsets, "_part int, _offset long")
+    in_partition = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return (
+        located.join(F.broadcast(table), "_part")
+        .withColumn(column, (F.col("_offset") + in_partition + F.lit(1)).cast("long"))
+        .drop("_part", "_pos", "_offset")
     )
 
 
