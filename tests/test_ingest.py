@@ -159,3 +159,18 @@ def test_empty_batch_writes_nothing(spark, data_dir, scratch):
     assert added.count() == 0
     assert not any(os.path.exists(p) for p in (targets.snapshots, targets.runs,
                                                targets.rejected_pairs, targets.rejected_watchlist))
+
+
+def test_ingest_then_report_equals_report_over_union(spark, data_dir):
+    from tidemark.functions.buckets import with_buckets
+    from tidemark.operators import reports
+
+    root = f"{data_dir}/odd"
+    got = catalog.run_ingest_then_daily_report(spark, root)
+    base = catalog.balances(spark, root)
+    added = with_buckets(catalog.run_assemble_snapshots(spark, root).drop("run_id", "used_fallback"))
+    added = added.withColumn("id", F.lit(None).cast("long"))
+    union = base.unionByName(added.select(*base.columns))
+    want = reports.daily_report(union.withColumn("id", F.coalesce("id", F.lit(2**62))), 7)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.agg(F.max("day")).first()[0] > base.agg(F.max("day_bucket")).first()[0]
