@@ -15,10 +15,10 @@ TABLES = ["token_balances", "legacy_balances", "call_results", "ingest_runs",
           "watch_wallets", "watch_tokens"]
 
 # Wallet and token addresses below are made up for the tests.
-W1 = "0x1234567890123456789012345678901234567890"
-W2 = "0x00000000000000000000000000000000000000aa"
-TA = "0xaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa1"
-TB = "0xbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbb2"
+WALLET_1 = "0x1234567890123456789012345678901234567890"
+WALLET_2 = "0x00000000000000000000000000000000000000aa"
+TOKEN_A = "0xaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa1"
+TOKEN_B = "0xbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbb2"
 
 
 def ts(*args) -> datetime:

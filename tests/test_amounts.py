@@ -81,12 +81,12 @@ def test_read_balances_rejects_other_schemas(spark, scratch):
     import pytest as _pytest
 
     from tidemark.sources.tables import SchemaMismatch, read_balances
-    from tests.helpers import TA, W1, snapshots
+    from tests.helpers import TOKEN_A, WALLET_1, snapshots
 
-    good = snapshots(spark, [(1, ts(2026, 1, 1), W1.upper(), TA.upper(), "X", 1)])
+    good = snapshots(spark, [(1, ts(2026, 1, 1), WALLET_1.upper(), TOKEN_A.upper(), "X", 1)])
     good.write.parquet(f"{scratch}/good")
     (row,) = read_balances(spark, f"{scratch}/good").collect()
-    assert row.wallet == W1.upper().lower() and row.token_address == TA
+    assert row.wallet == WALLET_1.upper().lower() and row.token_address == TOKEN_A
     good.withColumn("balance", F.col("balance").cast("string")).write.parquet(f"{scratch}/text")
     with _pytest.raises(SchemaMismatch):
         read_balances(spark, f"{scratch}/text")

@@ -9,31 +9,31 @@ import pytest
 
 from tidemark.operators import comparisons, lookups
 
-from tests.helpers import TA, TB, W1, W2, snapshots, ts
+from tests.helpers import TOKEN_A, TOKEN_B, WALLET_1, WALLET_2, snapshots, ts
 
 AS_OF = ts(2026, 3, 1, 12)
 
 
 def test_threshold_is_exact_in_decimal(spark):
-    rows = [(1, AS_OF - timedelta(hours=24), W1, TA, "X", Decimal("0.70")),
-            (2, AS_OF - timedelta(hours=1), W1, TA, "X", Decimal("0.77")),
-            (3, AS_OF - timedelta(hours=24), W2, TA, "X", Decimal("0.70")),
-            (4, AS_OF - timedelta(hours=1), W2, TA, "X", Decimal("0.770000000000000001"))]
+    rows = [(1, AS_OF - timedelta(hours=24), WALLET_1, TOKEN_A, "X", Decimal("0.70")),
+            (2, AS_OF - timedelta(hours=1), WALLET_1, TOKEN_A, "X", Decimal("0.77")),
+            (3, AS_OF - timedelta(hours=24), WALLET_2, TOKEN_A, "X", Decimal("0.70")),
+            (4, AS_OF - timedelta(hours=1), WALLET_2, TOKEN_A, "X", Decimal("0.770000000000000001"))]
     got = comparisons.significant_moves(snapshots(spark, rows), AS_OF).collect()
-    assert [(r.wallet, r.change_percent) for r in got] == [(W2, Decimal("10.00"))]
+    assert [(r.wallet, r.change_percent) for r in got] == [(WALLET_2, Decimal("10.00"))]
 
 
 def test_zero_baseline_dropped_and_rounding(spark):
-    rows = [(1, AS_OF - timedelta(hours=25), W1, TA, "X", 0),
-            (2, AS_OF - timedelta(minutes=5), W1, TA, "X", 5),
-            (3, AS_OF - timedelta(hours=25), W2, TA, "X", 3),
-            (4, AS_OF - timedelta(minutes=5), W2, TA, "X", 2)]
+    rows = [(1, AS_OF - timedelta(hours=25), WALLET_1, TOKEN_A, "X", 0),
+            (2, AS_OF - timedelta(minutes=5), WALLET_1, TOKEN_A, "X", 5),
+            (3, AS_OF - timedelta(hours=25), WALLET_2, TOKEN_A, "X", 3),
+            (4, AS_OF - timedelta(minutes=5), WALLET_2, TOKEN_A, "X", 2)]
     got = comparisons.significant_moves(snapshots(spark, rows), AS_OF).collect()
-    assert [(r.wallet, r.change_percent) for r in got] == [(W2, Decimal("-33.33"))]
+    assert [(r.wallet, r.change_percent) for r in got] == [(WALLET_2, Decimal("-33.33"))]
 
 
 def test_overcount_and_latest_only(spark):
-    rows = [(i, AS_OF - timedelta(minutes=5 * i), W1, TA, "X", 10) for i in range(12)]
+    rows = [(i, AS_OF - timedelta(minutes=5 * i), WALLET_1, TOKEN_A, "X", 10) for i in range(12)]
     df = snapshots(spark, rows)
     (r,) = comparisons.token_totals(df, AS_OF).collect()
     assert (r.total_balance, r.wallet_count) == (Decimal(120), 12)
@@ -42,28 +42,28 @@ def test_overcount_and_latest_only(spark):
 
 
 def test_stale_series_compares_with_itself(spark):
-    rows = [(1, AS_OF - timedelta(days=3), W1, TA, "X", 7)]
+    rows = [(1, AS_OF - timedelta(days=3), WALLET_1, TOKEN_A, "X", 7)]
     (r,) = comparisons.compare_as_of(snapshots(spark, rows), AS_OF).collect()
     assert r.difference == 0 and r.balance_now == 7
 
 
 def test_compare_needs_both_sides(spark):
-    rows = [(1, AS_OF - timedelta(hours=2), W1, TA, "X", 7),
-            (2, AS_OF - timedelta(hours=30), W2, TA, "X", 1),
-            (3, AS_OF - timedelta(hours=1), W2, TA, "X", 4)]
+    rows = [(1, AS_OF - timedelta(hours=2), WALLET_1, TOKEN_A, "X", 7),
+            (2, AS_OF - timedelta(hours=30), WALLET_2, TOKEN_A, "X", 1),
+            (3, AS_OF - timedelta(hours=1), WALLET_2, TOKEN_A, "X", 4)]
     got = comparisons.compare_as_of(snapshots(spark, rows), AS_OF).collect()
-    assert [(r.wallet, r.difference) for r in got] == [(W2, Decimal(3))]
+    assert [(r.wallet, r.difference) for r in got] == [(WALLET_2, Decimal(3))]
 
 
 def test_history_filters_and_limit(spark):
     t = ts(2026, 2, 23, 10)
-    rows = [(1, t, W1, TA, "A", Decimal("1.5")), (2, t - timedelta(seconds=1), W1, TB, "B", 2, 6)]
+    rows = [(1, t, WALLET_1, TOKEN_A, "A", Decimal("1.5")), (2, t - timedelta(seconds=1), WALLET_1, TOKEN_B, "B", 2, 6)]
     df = snapshots(spark, rows)
     assert [r.id for r in lookups.balance_history(df).collect()] == [1, 2]
-    assert [r.id for r in lookups.balance_history(df, wallet=W1.upper()[2:]).collect()] == [1, 2]
+    assert [r.id for r in lookups.balance_history(df, wallet=WALLET_1.upper()[2:]).collect()] == [1, 2]
     assert [r.id for r in lookups.balance_history(df, symbol="B").collect()] == [2]
     assert [r.id for r in lookups.balance_history(df, wallet="", symbol="").collect()] == [1, 2]
-    assert lookups.balance_history(df, wallet=W2).count() == 0
+    assert lookups.balance_history(df, wallet=WALLET_2).count() == 0
     assert lookups.balance_history(df, limit=1).count() == 1
     for bad in (0, -5, "25", True):
         with pytest.raises(ValueError):
@@ -103,8 +103,8 @@ def test_percent_rounds_exactly(spark):
 
 
 def test_latest_as_of_an_instant(spark):
-    rows = [(1, AS_OF - timedelta(days=2), W1, TA, "X", 1), (2, AS_OF - timedelta(hours=1), W1, TA, "X", 2),
-            (3, AS_OF + timedelta(hours=1), W1, TA, "X", 3)]
+    rows = [(1, AS_OF - timedelta(days=2), WALLET_1, TOKEN_A, "X", 1), (2, AS_OF - timedelta(hours=1), WALLET_1, TOKEN_A, "X", 2),
+            (3, AS_OF + timedelta(hours=1), WALLET_1, TOKEN_A, "X", 3)]
     df = snapshots(spark, rows)
     assert [r.balance for r in lookups.latest_balances(df).collect()] == [3]
     assert [r.balance for r in lookups.latest_balances(df, as_of=AS_OF).collect()] == [2]

@@ -14,7 +14,7 @@ from tidemark.operators import calls, monitoring, watchlist
 from tidemark.plans import catalog
 from tidemark.plans.ingest import IngestTargets, ingest_run
 
-from tests.helpers import TA, TB, W1, ts
+from tests.helpers import TOKEN_A, TOKEN_B, WALLET_1, ts
 
 
 def word(n: int) -> str:
@@ -55,7 +55,7 @@ def test_decode_vectors(spark):
         ("balanceOf", "0X" + "0" * 63 + "1", None, None),  # upper-case prefix
     ]
     df = spark.createDataFrame(
-        [(1, t, W1, TA, m, h, e) for m, h, e, _ in rows], S.CALL_RESULTS)
+        [(1, t, WALLET_1, TOKEN_A, m, h, e) for m, h, e, _ in rows], S.CALL_RESULTS)
     got = calls.decode_call_results(df).collect()
     assert [r.value for r in got] == [v for *_, v in rows]
     reasons = [r.reason for r in got]
@@ -76,13 +76,13 @@ def _pair_calls(run, wallet, token, bal, dec, sym, t):
 def test_assemble_with_fallback_and_drops(spark):
     t = ts(2026, 3, 2, 1)
     tokens = spark.createDataFrame(
-        [("A", TA.upper().replace("0X", "0x"), 6), ("B", TB, 18)], S.WATCH_TOKENS)
+        [("A", TOKEN_A.upper().replace("0X", "0x"), 6), ("B", TOKEN_B, 18)], S.WATCH_TOKENS)
     rows = (
-        _pair_calls(1, W1, TA, word(1500000), None, abi_string(b"AAA"), t)          # fallback 6
-        + _pair_calls(1, W1, TB, word(10**18), word(18), None, t)                   # no symbol
-        + _pair_calls(2, W1, "0x" + "c" * 40, word(7), None, abi_string(b"C"), t)  # no fallback
-        + _pair_calls(2, W1, TB, word(10**18), word(18), abi_string(b"BBB"), t)
-        + _pair_calls(2, W1, TB, word(10**18), word(18), abi_string(b"BBB"), t)     # repeat
+        _pair_calls(1, WALLET_1, TOKEN_A, word(1500000), None, abi_string(b"AAA"), t)          # fallback 6
+        + _pair_calls(1, WALLET_1, TOKEN_B, word(10**18), word(18), None, t)                   # no symbol
+        + _pair_calls(2, WALLET_1, "0x" + "c" * 40, word(7), None, abi_string(b"C"), t)  # no fallback
+        + _pair_calls(2, WALLET_1, TOKEN_B, word(10**18), word(18), abi_string(b"BBB"), t)
+        + _pair_calls(2, WALLET_1, TOKEN_B, word(10**18), word(18), abi_string(b"BBB"), t)     # repeat
     )
     decoded = calls.decode_call_results(spark.createDataFrame(rows, S.CALL_RESULTS))
     got = calls.assemble_snapshots(decoded, tokens).orderBy("run_id").collect()
@@ -98,7 +98,7 @@ def test_validate_addresses(spark):
     bad = ["0x" + "a" * 39, "0x" + "a" * 41, "0x" + "g" * 40, "", "0x", "0x" + "a" * 40 + "\n1"]
     wallets = spark.createDataFrame([(w,) for w in good + bad], S.WATCH_WALLETS)
     tokens = spark.createDataFrame(
-        [("ok", TA, 0), (None, TA, 6), ("x" * 101, TA, 6), ("", "nothex", 300)], S.WATCH_TOKENS)
+        [("ok", TOKEN_A, 0), (None, TOKEN_A, 6), ("x" * 101, TOKEN_A, 6), ("", "nothex", 300)], S.WATCH_TOKENS)
     got = watchlist.validate_watchlist(wallets, tokens).collect()
     assert [r.valid for r in got[: len(good) + len(bad)]] == [True] * 4 + [False] * 6
     assert got[3].address == "0x" + "f" * 40

@@ -14,7 +14,7 @@ from tidemark.plans import catalog, maintenance, status
 from tidemark.plans.overview import wallet_overview
 from tidemark.sources.writers import export_json
 
-from tests.helpers import TA, W1, snapshots, ts
+from tests.helpers import TOKEN_A, WALLET_1, snapshots, ts
 
 
 def test_export_json_round_trip(spark, data_dir, scratch):
@@ -63,7 +63,7 @@ def test_approx_counts_within_bounds(spark, data_dir):
 def test_last_run_fallbacks(spark):
     as_of = ts(2026, 3, 1, 12)
     empty_runs = spark.createDataFrame([], S.RUNS)
-    df = snapshots(spark, [(1, ts(2026, 3, 1, 11), W1, TA, "X", 1)])
+    df = snapshots(spark, [(1, ts(2026, 3, 1, 11), WALLET_1, TOKEN_A, "X", 1)])
     (r,) = monitoring.last_run(empty_runs, df, as_of).collect()
     assert (str(r.last_run_at), r.last_run_ok) == ("2026-03-01 11:00:00", True)
     (r,) = monitoring.last_run(empty_runs, snapshots(spark, []), as_of).collect()
@@ -80,8 +80,8 @@ def test_last_run_fallbacks(spark):
 
 
 def test_missed_polls_small_case(spark):
-    rows = [(1, ts(2026, 3, 1, 1, 5), W1, TA, "X", 1), (2, ts(2026, 3, 1, 1, 50), W1, TA, "X", 1),
-            (3, ts(2026, 3, 1, 5, 1), W1, TA, "X", 1), (4, ts(2026, 3, 1, 8, 0), W1, TA, "X", 1)]
+    rows = [(1, ts(2026, 3, 1, 1, 5), WALLET_1, TOKEN_A, "X", 1), (2, ts(2026, 3, 1, 1, 50), WALLET_1, TOKEN_A, "X", 1),
+            (3, ts(2026, 3, 1, 5, 1), WALLET_1, TOKEN_A, "X", 1), (4, ts(2026, 3, 1, 8, 0), WALLET_1, TOKEN_A, "X", 1)]
     got = monitoring.missed_polls(snapshots(spark, rows), ts(2026, 3, 1, 11, 1),
                                   timedelta(hours=1)).orderBy("first_missed").collect()
     assert [(str(r.first_missed), str(r.last_missed), r.missed_count) for r in got] == [
@@ -96,7 +96,7 @@ def test_missed_polls_small_case(spark):
 
 
 def test_run_status_merge_is_idempotent(spark, scratch):
-    snaps = snapshots(spark, [(1, ts(2026, 3, 1, 10), W1, TA, "X", 1)])
+    snaps = snapshots(spark, [(1, ts(2026, 3, 1, 10), WALLET_1, TOKEN_A, "X", 1)])
     runs = spark.createDataFrame([(5, ts(2026, 3, 1, 9), True, 3, 0)], S.RUNS)
     path = f"{scratch}/status"
     (r,) = status.merge_run_status(spark, path, runs, snaps).collect()
@@ -134,8 +134,8 @@ def test_command_line_runner(spark, data_dir, scratch):
 
 def test_feed_status_rules(spark):
     as_of = ts(2026, 3, 1, 12)
-    df = snapshots(spark, [(1, ts(2026, 3, 1, 11), W1, TA, "X", 1),
-                           (2, ts(2026, 3, 1, 9, 59), W1, TA, "Y", 1)])
+    df = snapshots(spark, [(1, ts(2026, 3, 1, 11), WALLET_1, TOKEN_A, "X", 1),
+                           (2, ts(2026, 3, 1, 9, 59), WALLET_1, TOKEN_A, "Y", 1)])
     ok_run = spark.createDataFrame([(1, ts(2026, 3, 1, 11, 30), True, 2, 0)], S.RUNS)
     bad_run = ok_run.unionByName(spark.createDataFrame([(2, ts(2026, 3, 1, 11, 45), False, 1, 1)], S.RUNS))
     later_bad = spark.createDataFrame([(3, ts(2026, 3, 1, 13), False, 0, 2)], S.RUNS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import closes, lookups, reports
 
-from tests.helpers import TA, TB, W1, snapshots, ts
+from tests.helpers import TOKEN_A, TOKEN_B, WALLET_1, snapshots, ts
 
 # Closes oldest first on consecutive Mondays ending 2026-02-23, weeks=4:
 # (closes, week_start, change, change_percent, daily_avg_change, apy)
@@ -32,7 +32,7 @@ def _weekly_rows(values):
     rows = []
     for i, v in enumerate(values):
         d = start + timedelta(weeks=i)
-        rows.append((i + 1, ts(d.year, d.month, d.day, 10), W1, TA, "XDAI", v))
+        rows.append((i + 1, ts(d.year, d.month, d.day, 10), WALLET_1, TOKEN_A, "XDAI", v))
     return rows
 
 
@@ -52,7 +52,7 @@ def test_weekly_report_vectors(spark, values, start, change, pct, avg, apy):
 def test_weekly_report_empty_and_two_symbols(spark):
     empty = snapshots(spark, [])
     assert reports.weekly_report(empty).count() == 0
-    rows = _weekly_rows([1, 2]) + [(9, ts(2026, 2, 23, 11), W1, TB, "AAA", 5)]
+    rows = _weekly_rows([1, 2]) + [(9, ts(2026, 2, 23, 11), WALLET_1, TOKEN_B, "AAA", 5)]
     got = reports.weekly_report(snapshots(spark, rows)).orderBy("symbol").collect()
     assert [r.symbol for r in got] == ["AAA", "XDAI"]
 
@@ -71,46 +71,46 @@ def test_weekly_report_rejects_bad_weeks(spark):
 
 def test_shared_bucket_list(spark):
     """Buckets are counted per wallet across symbols: X on days 1-2, Y on 3-4, days=2."""
-    rows = [(1, ts(2026, 1, 1, 9), W1, TA, "X", 1), (2, ts(2026, 1, 2, 9), W1, TA, "X", 2),
-            (3, ts(2026, 1, 3, 9), W1, TB, "Y", 3), (4, ts(2026, 1, 4, 9), W1, TB, "Y", 4)]
+    rows = [(1, ts(2026, 1, 1, 9), WALLET_1, TOKEN_A, "X", 1), (2, ts(2026, 1, 2, 9), WALLET_1, TOKEN_A, "X", 2),
+            (3, ts(2026, 1, 3, 9), WALLET_1, TOKEN_B, "Y", 3), (4, ts(2026, 1, 4, 9), WALLET_1, TOKEN_B, "Y", 4)]
     got = reports.daily_report(snapshots(spark, rows), days=2).collect()
     assert [(r.symbol, str(r.day)) for r in got] == [("Y", "2026-01-04")]
 
 
 def test_gap_keeps_daily_exponent(spark):
-    rows = [(1, ts(2026, 1, 1, 9), W1, TA, "X", 100), (2, ts(2026, 1, 5, 9), W1, TA, "X", 101)]
+    rows = [(1, ts(2026, 1, 1, 9), WALLET_1, TOKEN_A, "X", 100), (2, ts(2026, 1, 5, 9), WALLET_1, TOKEN_A, "X", 101)]
     (r,) = reports.daily_report(snapshots(spark, rows)).collect()
     assert r.change_percent == pytest.approx(1.0)
     assert r.apy == pytest.approx(3678.3434, abs=1e-3)
 
 
 def test_overflow_and_zero_guards(spark):
-    rows = [(1, ts(2026, 1, 1, 9), W1, TA, "X", 1), (2, ts(2026, 1, 2, 9), W1, TA, "X", 1000),
-            (3, ts(2026, 1, 3, 9), W1, TA, "X", 0), (4, ts(2026, 1, 4, 9), W1, TA, "X", 5)]
+    rows = [(1, ts(2026, 1, 1, 9), WALLET_1, TOKEN_A, "X", 1), (2, ts(2026, 1, 2, 9), WALLET_1, TOKEN_A, "X", 1000),
+            (3, ts(2026, 1, 3, 9), WALLET_1, TOKEN_A, "X", 0), (4, ts(2026, 1, 4, 9), WALLET_1, TOKEN_A, "X", 5)]
     got = reports.daily_report(snapshots(spark, rows)).orderBy("day").collect()
     assert [r.change_percent for r in got] == [pytest.approx(99900), pytest.approx(-100), 0.0]
     assert [r.apy for r in got] == [0.0, 0.0, 0.0]
 
 
 def test_smallest_change_is_exact(spark):
-    rows = [(1, ts(2026, 1, 1, 9), W1, TA, "X", Decimal("1.000000000000000001")),
-            (2, ts(2026, 1, 2, 9), W1, TA, "X", Decimal("1.000000000000000002"))]
+    rows = [(1, ts(2026, 1, 1, 9), WALLET_1, TOKEN_A, "X", Decimal("1.000000000000000001")),
+            (2, ts(2026, 1, 2, 9), WALLET_1, TOKEN_A, "X", Decimal("1.000000000000000002"))]
     (r,) = reports.daily_report(snapshots(spark, rows)).collect()
     assert r.change == Decimal("0.000000000000000001")
 
 
 def test_week_edge_and_tie(spark):
-    rows = [(1, ts(2026, 3, 1, 23, 59, 59), W1, TA, "X", 1), (2, ts(2026, 3, 2), W1, TA, "X", 2),
-            (3, ts(2026, 3, 2), W1, TA, "X", 3)]
+    rows = [(1, ts(2026, 3, 1, 23, 59, 59), WALLET_1, TOKEN_A, "X", 1), (2, ts(2026, 3, 2), WALLET_1, TOKEN_A, "X", 2),
+            (3, ts(2026, 3, 2), WALLET_1, TOKEN_A, "X", 3)]
     weeks = closes.weekly_balances(snapshots(spark, rows)).orderBy("week").collect()
     assert [(str(r.week), r.balance) for r in weeks] == [("2026-02-23", 1), ("2026-03-02", 3)]
 
 
 def test_shared_symbol_merges_series(spark):
-    rows = [(1, ts(2026, 1, 1, 9), W1, TA, "MOSS", 1), (2, ts(2026, 1, 1, 10), W1, TB, "MOSS", 2)]
+    rows = [(1, ts(2026, 1, 1, 9), WALLET_1, TOKEN_A, "MOSS", 1), (2, ts(2026, 1, 1, 10), WALLET_1, TOKEN_B, "MOSS", 2)]
     df = snapshots(spark, rows)
     (latest,) = lookups.latest_balances(df).collect()
-    assert latest.token_address == TB and latest.balance == 2
+    assert latest.token_address == TOKEN_B and latest.balance == 2
     assert lookups.latest_by_token(df).count() == 2
 
 

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from tidemark.sources.rpc import call_data, poll_balances
 
-from tests.helpers import TA, TB, W1
+from tests.helpers import TOKEN_A, TOKEN_B, WALLET_1
 
 
 class FlakyTransport:
@@ -15,18 +15,18 @@ class FlakyTransport:
     def __call__(self, endpoint, request):
         if endpoint == "bad":
             raise ConnectionError("node down")
-        if request["to"] == TB and request["method"] == "decimals":
+        if request["to"] == TOKEN_B and request["method"] == "decimals":
             raise RuntimeError("execution reverted")
         return "0x" + format(len(request["data"]), "064x")
 
 
 def test_call_data():
-    assert call_data("balanceOf", W1) == "0x70a08231" + W1[2:].rjust(64, "0")
-    assert call_data("symbol", W1) == "0x95d89b41"
+    assert call_data("balanceOf", WALLET_1) == "0x70a08231" + WALLET_1[2:].rjust(64, "0")
+    assert call_data("symbol", WALLET_1) == "0x95d89b41"
 
 
 def test_poll_retries_and_records_errors(spark):
-    plan = spark.createDataFrame([(W1, TA), (W1, TB)], "wallet string, token_address string")
+    plan = spark.createDataFrame([(WALLET_1, TOKEN_A), (WALLET_1, TOKEN_B)], "wallet string, token_address string")
     at = datetime(2026, 3, 2, tzinfo=timezone.utc)
     out = poll_balances(plan, FlakyTransport(), ["bad", "good"], run_id=7, polled_at=at,
                         concurrency=2, backoff=(0.0, 0.0)).collect()
@@ -34,12 +34,12 @@ def test_poll_retries_and_records_errors(spark):
     ok = [r for r in out if r.error is None]
     failed = [r for r in out if r.error is not None]
     assert len(ok) == 5 and all(r.result_hex.startswith("0x") for r in ok)
-    assert [(r.token_address, r.method) for r in failed] == [(TB, "decimals")]
+    assert [(r.token_address, r.method) for r in failed] == [(TOKEN_B, "decimals")]
     assert "execution reverted" in failed[0].error and failed[0].result_hex is None
 
 
 def test_all_endpoints_down(spark):
-    plan = spark.createDataFrame([(W1, TA)], "wallet string, token_address string")
+    plan = spark.createDataFrame([(WALLET_1, TOKEN_A)], "wallet string, token_address string")
     out = poll_balances(plan, FlakyTransport(), ["bad"], run_id=1,
                         backoff=(0.0, 0.0)).collect()
     assert all(r.error.startswith("all endpoints failed") for r in out)

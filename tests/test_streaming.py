@@ -23,7 +23,7 @@ from tidemark.streaming.views import (
     stream_latest,
 )
 
-from tests.helpers import TA, W1, W2, snapshots, ts
+from tests.helpers import TOKEN_A, WALLET_1, WALLET_2, snapshots, ts
 
 
 def _files_stream(spark, folder, declared):
@@ -74,8 +74,8 @@ def test_closes_and_volume_match_batch(spark, data_dir, scratch):
 
 def test_late_older_row_never_replaces_a_close(spark, scratch):
     """A row far behind the watermark may be ignored, but never wins if older."""
-    rows = [(1, ts(2026, 1, 1, 10), W1, TA, "X", 1), (2, ts(2026, 3, 1, 9), W1, TA, "X", 2),
-            (3, ts(2026, 1, 1, 9), W1, TA, "X", 3)]
+    rows = [(1, ts(2026, 1, 1, 10), WALLET_1, TOKEN_A, "X", 1), (2, ts(2026, 3, 1, 9), WALLET_1, TOKEN_A, "X", 2),
+            (3, ts(2026, 1, 1, 9), WALLET_1, TOKEN_A, "X", 3)]
     src = f"{scratch}/src"
     for i, r in enumerate(rows):
         _write_part(snapshots(spark, [r]), src, f"p{i}")
@@ -124,15 +124,15 @@ def test_stream_ingest_restart_and_replay(spark, data_dir, scratch):
 
 
 def test_feed_status_events(spark, scratch):
-    hourly = [(i, ts(2026, 1, 1, h), W1, TA, "X", 1) for i, h in enumerate(range(6, 11))]
-    other = [(100, ts(2026, 1, 1, 15), W2, TA, "X", 1)]
-    resumed = [(200, ts(2026, 1, 1, 16), W1, TA, "X", 1), (201, ts(2026, 1, 1, 17), W2, TA, "X", 1)]
+    hourly = [(i, ts(2026, 1, 1, h), WALLET_1, TOKEN_A, "X", 1) for i, h in enumerate(range(6, 11))]
+    other = [(100, ts(2026, 1, 1, 15), WALLET_2, TOKEN_A, "X", 1)]
+    resumed = [(200, ts(2026, 1, 1, 16), WALLET_1, TOKEN_A, "X", 1), (201, ts(2026, 1, 1, 17), WALLET_2, TOKEN_A, "X", 1)]
     src = f"{scratch}/src"
     for i, part in enumerate((hourly, other, resumed)):
         _write_part(snapshots(spark, part), src, f"p{i}")
     out = f"{scratch}/out"
     stream_feed_status(_files_stream(spark, src, S.SNAPSHOTS), out, f"{scratch}/cp",
                        timedelta(hours=1), timedelta(minutes=0)).awaitTermination()
-    events = read_changelog(spark, out, EVENT_DDL).filter(F.col("wallet") == W1)
+    events = read_changelog(spark, out, EVENT_DDL).filter(F.col("wallet") == WALLET_1)
     got = [(r.status, str(r.last_seen)) for r in events.orderBy("event_time").collect()]
     assert got == [("degraded", "2026-01-01 10:00:00"), ("ok", "2026-01-01 16:00:00")]
