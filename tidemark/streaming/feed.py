@@ -47,25 +47,35 @@ def _tracker(silence: timedelta, session_zone: str):
             yield pd.DataFrame([event(wallet, symbol, "degraded", last_seen,
                                       last_seen + silence_td)])
             return
-        times = sorted({as_utc(t) for pdf in batches for t in pdf["queried_at"]})
-        if not times:
+        frames = [pdf["queried_at"] for pdf in batches]
+        if not frames:
+            return
+        times = pd.to_datetime(pd.concat(frames, ignore_index=True))
+        times = times.dt.tz_localize(session_zone) if times.dt.tz is None else times
+        times = times.dt.tz_convert("UTC").drop_duplicates().sort_values().reset_index(drop=True)
+        if times.empty:
             return
         cursor, degraded = None, False
         if state.exists:
             cursor, degraded = as_utc(state.get[0]), bool(state.get[1])
+            times = times[times > cursor].reset_index(drop=True)  # never move last_seen back
+            if times.empty:
+                return
+            times = pd.concat([pd.Series([cursor]), times], ignore_index=True)
+        # Vectorised: only the gaps longer than the silence become events.
+        gaps = times.diff()
         out = []
-        for t in times:
-            if cursor is not None and t <= cursor:
-                continue
-            if cursor is not None:
-                if degraded:
-                    out.append(event(wallet, symbol, "ok", t, t))
-                elif t - cursor > silence_td:
-                    out.append(event(wallet, symbol, "degraded", cursor, cursor + silence_td))
-                    out.append(event(wallet, symbol, "ok", t, t))
-            cursor, degraded = t, False
-        state.update((cursor.to_pydatetime(), degraded))
-        state.setTimeoutTimestamp(int((cursor + silence_td).timestamp() * 1000))
+        if degraded and cursor is not None:
+            first_new = times.iloc[1]
+            out.append(event(wallet, symbol, "ok", first_new, first_new))
+            gaps.iloc[1] = pd.Timedelta(0)
+        for i in gaps.index[gaps > silence_td]:
+            before, after = times.iloc[i - 1], times.iloc[i]
+            out.append(event(wallet, symbol, "degraded", before, before + silence_td))
+            out.append(event(wallet, symbol, "ok", after, after))
+        newest = times.iloc[-1]
+        state.update((newest.to_pydatetime(), False))
+        state.setTimeoutTimestamp(int((newest + silence_td).timestamp() * 1000))
         if out:
             yield pd.DataFrame(out)
 
