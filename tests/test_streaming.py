@@ -136,3 +136,25 @@ def test_feed_status_events(spark, scratch):
     events = read_changelog(spark, out, EVENT_DDL).filter(F.col("wallet") == WALLET_1)
     got = [(r.status, str(r.last_seen)) for r in events.orderBy("event_time").collect()]
     assert got == [("degraded", "2026-01-01 10:00:00"), ("ok", "2026-01-01 16:00:00")]
+
+
+def test_feed_events_reconcile_with_gaps(spark, data_dir, scratch):
+    """Every silence longer than two intervals is one degraded/ok pair; series
+    still silent when the watermark passes get one more degraded event."""
+    table = catalog.balances(spark, f"{data_dir}/odd")
+    src = f"{scratch}/src"
+    _write_part(table, src, "all")
+    stream_feed_status(_files_stream(spark, src, S.SNAPSHOTS), f"{scratch}/out", f"{scratch}/cp",
+                       timedelta(hours=1), timedelta(minutes=10)).awaitTermination()
+    events = read_changelog(spark, f"{scratch}/out", EVENT_DDL)
+    series: dict = {}
+    for r in table.select("wallet", "symbol", "queried_at").distinct().collect():
+        series.setdefault((r.wallet, r.symbol), []).append(r.queried_at)
+    gaps = sum(1 for times in series.values()
+               for a, b in zip(sorted(times), sorted(times)[1:]) if b - a > timedelta(hours=2))
+    newest = max(max(t) for t in series.values())
+    still_silent = sum(1 for t in series.values()
+                       if max(t) + timedelta(hours=2) < newest - timedelta(minutes=10))
+    counts = {r.status: r["count"] for r in events.groupBy("status").count().collect()}
+    assert counts.get("ok", 0) == gaps
+    assert counts.get("degraded", 0) == gaps + still_silent
