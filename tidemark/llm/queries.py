@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.near_duplicates import near_duplicate_groups
+from tidemark.llm.source_mix import mix_sources
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,3 +16,13 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share 85 % of their four-word shingles."""
     return near_duplicate_groups(_table(spark, root, "documents"), percent=85, length=4)
+
+
+def duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Which document stays of each group of equal texts."""
+    return exact_duplicates(_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes of each document."""
+    return mix_sources(_table(spark, root, "documents")).drop("source")
