@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.llm.decontamination import contamination
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.source_mix import mix_sources
@@ -26,3 +28,11 @@ def duplicates(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes of each document."""
     return mix_sources(_table(spark, root, "documents")).drop("source")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and how many words of them."""
+    found = contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "n_near")
