@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import contamination
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.near_duplicates import near_duplicate_groups
+from tidemark.llm.secret_scan import PATTERNS, secret_spans
 from tidemark.llm.source_mix import mix_sources
+from tidemark.llm.token_counts import token_counts
+from tidemark.llm.url_filter import Rule, judge_urls
+
+#: What a crawl of these sites takes: English pages only from the listed mirrors.
+URL_RULES = (
+    Rule("com", "/", "allow"),
+    Rule("example.com", "/en/", "block"),
+    Rule("www.example.com", "/en/", "allow"),
+    Rule("net", "/es/", "block"),
+    Rule("net", "/fr/", "block"),
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,3 +50,28 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "n_near")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages the url rules allow."""
+    return judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of each document in the vocabulary of 49,408 word pieces."""
+    return token_counts(_table(spark, root, "documents"),
+                        os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of each document that look like passwords, keys or tokens."""
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))
+    return secret_spans(_table(spark, root, "documents")).select(
+        "doc_id", *map(count, PATTERNS), F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
