@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.chat_format import conversation_digests, format_turns
 from tidemark.llm.decontamination import contamination
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.secret_scan import PATTERNS, secret_spans
 from tidemark.llm.source_mix import mix_sources
 from tidemark.llm.token_counts import token_counts
+from tidemark.llm.toxicity import fit_toxicity, toxicity_scores
 from tidemark.llm.url_filter import Rule, judge_urls
 
 #: What a crawl of these sites takes: English pages only from the listed mirrors.
@@ -75,3 +77,23 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
     return secret_spans(_table(spark, root, "documents")).select(
         "doc_id", *map(count, PATTERNS), F.sha2(listed(known), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fifth of the documents, whose labels no model sees."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, by a model fitted on the labels of four fifths."""
+    documents = _table(spark, root, "documents")
+    model = fit_toxicity(documents, _table(spark, root, "labels").where(~held_out(F.col("doc_id"))))
+    return toxicity_scores(documents, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training and describe what the result says."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return conversation_digests(format_turns(conversations, ranks), ranks)

@@ -43,12 +43,12 @@ def _text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
 
 
-def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE
+def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, most: int | None = None
                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of texts as (first text, hash of each word, number of words before each text).
 
     The last array has one more entry than the run has texts. A-Z count as
-    a-z. A null text has no words.
+    a-z. A null text has no words. Of each word, the first ``most`` bytes count.
     """
     offsets, data = _text_buffers(texts)
     first = 0
@@ -59,11 +59,11 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE
         chars = np.zeros(end - begin + 8, np.uint8)
         np.take(_LOWER, data[begin:end], out=chars[:end - begin])
         bounds = offsets[first:last + 1] - begin
-        yield (first, *_hash_run(chars, bounds, separators))
+        yield (first, *_hash_run(chars, bounds, separators, most))
         first = last
 
 
-def _hash_run(chars: np.ndarray, bounds: np.ndarray, separators: np.ndarray
+def _hash_run(chars: np.ndarray, bounds: np.ndarray, separators: np.ndarray, most: int | None
               ) -> tuple[np.ndarray, np.ndarray]:
     size = len(chars) - 8
     inside = np.zeros(size + 2, bool)
@@ -72,6 +72,8 @@ def _hash_run(chars: np.ndarray, bounds: np.ndarray, separators: np.ndarray
     edge[bounds] = True
     starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
     ends = np.flatnonzero(inside[:-1] & (edge | ~inside[1:]))
+    if most is not None:
+        ends = np.minimum(ends, starts + most)
     lengths = ends - starts
     eights = np.ndarray((size + 1,), "<u8", chars, strides=(1,))
     out = lengths.astype(np.uint64) * _ODD[7]
