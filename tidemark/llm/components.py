@@ -19,23 +19,24 @@ def _with_least(edges: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(node, component) for every id in the columns ``a`` and ``b`` of ``links``.
+    """(node, component) for every id in the two columns of ``links``.
 
     ``component`` is the smallest id that the node reaches. Alternates two
     steps until nothing changes: each node passes its smallest neighbour to
     its larger neighbours, then to its smaller ones. The table never grows
     beyond the number of links, and the number of steps grows with the
-    logarithm of the longest path. Links of a node with itself are allowed.
+    logarithm of the longest path. Links of a node with itself add nothing.
     """
     edges = stored(
-        links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct(),
+        links.toDF("a", "b").where("a != b")
+        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct(),
         "links")
     before = None
     while True:
         both = edges.union(edges.select("near", "node"))
         larger = (_with_least(both).where("near > node")
                   .select(F.col("near").alias("node"), F.col("least").alias("near"))
-                  .union(edges.where("node = near")).distinct())
+                  .distinct())
         smaller = _with_least(larger)
         edges = stored(
             smaller.select("node", F.col("least").alias("near"))

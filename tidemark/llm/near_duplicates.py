@@ -6,7 +6,8 @@ The join is exact and needs no pair of documents outside a common neighbourhood:
    linked sets share at least ``e`` of the first ``p + e - 1`` shingles of each
    (``p`` is the length in which they must share one), so only those are posted
    to the inverted lists.
-2. Lists are short or long. A text with fewer than ``e`` long lists meets its
+2. A text on fewer than ``e`` lists that hold other texts too has no partner.
+   Lists are short or long. A text with fewer than ``e`` long lists meets its
    partners on a short one as well and leaves the long ones. A passage that very
    many texts quote hence brings none of them together. Only texts made mostly
    of common shingles stay on long lists.
@@ -26,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -89,19 +90,23 @@ def _shingle_sets(length: int):
 def _neighbours(profiles: DataFrame, percent: int) -> DataFrame:
     """(hub, doc_id): the documents of each neighbourhood, its hub included."""
     posted = profiles.select("doc_id", "n_shingles", F.explode("posted").alias("shingle"))
-    shared = (posted.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub"))
-              .where("n > 1"))
+    shared = posted.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     on_lists = stored(posted.join(shared, "shingle"), "lists")
     # The smallest partner has ``percent`` of the size and counts by its own prefix.
     partner = F.ceil(F.col("n_shingles") * percent / 100)
-    spare = partner - F.ceil(partner * percent / 100) + 1
-    common = (on_lists.where(F.col("n") > LONG_LIST).groupBy("doc_id", "n_shingles")
-              .agg(F.count("*").alias("n_long")).where(F.col("n_long") >= spare).select("doc_id"))
-    long = on_lists.where(F.col("n") > LONG_LIST).join(common, "doc_id", "left_semi")
-    hubs = long.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return (on_lists.where(F.col("n") <= LONG_LIST).select("hub", "doc_id")
-            .union(long.select("shingle", "doc_id").join(hubs, "shingle").select("hub", "doc_id"))
-            .distinct())
+    needed = partner - F.ceil(partner * percent / 100) + 1
+    is_long = F.col("n") > LONG_LIST
+    able = (on_lists.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n_lists"), F.count_if(is_long).alias("n_long"))
+            .where(F.col("n_lists") >= needed)
+            .select("doc_id", (F.col("n_long") >= needed).alias("common"),
+                    F.greatest(F.lit(0), F.floor((needed - 1 - F.col("n_long")) / 2)).alias("spare")))
+    used = stored(on_lists.join(able, "doc_id").where(~is_long | F.col("common")).select("shingle", "doc_id", "spare"),
+                  "used-lists")
+    hubs = used.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    # Partners meet on more lists than either may miss, so each text leaves the hubs of its fewest lists.
+    fewest = Window.partitionBy("doc_id").orderBy("n", "hub")
+    return (used.join(hubs.drop("n"), "shingle").groupBy("hub", "doc_id", "spare").agg(F.count("*").alias("n"))
+            .withColumn("missed", F.sum("n").over(fewest)).where("missed > spare").select("hub", "doc_id"))
 
 
 def _chunks(members: DataFrame) -> DataFrame:
@@ -160,26 +165,26 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, length: int =
     sets = stored(texts.join(wanted, "doc_id", "left_semi")
                   .mapInArrow(_shingle_sets(length), "doc_id long, shingles binary"), "shingle-sets")
 
-    copies = profiles.join(equal, "set_key").select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
-    known = copies.toDF("doc_id", "component")
-    near = stored(_links(_in_chunks(dealt, F.col("anchor")).join(known, "doc_id"), sets, percent), "near-links")
+    equal_to = profiles.join(equal, "set_key").select("doc_id", "component")
+    links = stored(_links(_in_chunks(dealt, F.col("anchor")).join(equal_to, "doc_id"), sets, percent), "near-links")
+    links = links.union(equal_to.where("doc_id != component"))
     cut = dealt.where("n_chunks > 1")
     if not cut.isEmpty():
-        near = near.union(_links_between_chunks(cut, copies.union(near), sets, percent))
-    groups = components(near.union(copies.join(near.select("a").union(near.select("b")).distinct(), "a", "left_semi")))
-    return (profiles.select("doc_id", "n_shingles", "set_key").join(equal, "set_key", "left")
-            .join(groups.toDF("component", "reached"), "component", "left")
-            .select("doc_id", "n_shingles",
-                    F.coalesce("reached", "component", "doc_id").alias("component_id")))
+        links = stored(components(links), "known-groups")
+        links = links.union(_links_between_chunks(cut, links, sets, percent))
+    return (profiles.select("doc_id", "n_shingles")
+            .join(components(links).toDF("doc_id", "component_id"), "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _links_between_chunks(cut: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_between_chunks(cut: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of documents that lie in different chunks and aren't connected yet.
 
     Of two such documents, one at least is outside the neighbourhood's largest
-    component; those go to all chunks.
+    component; those go to all chunks. ``groups`` are the components so far.
     """
-    placed = cut.join(components(links).toDF("doc_id", "component"), "doc_id")
+    placed = (cut.join(groups.toDF("doc_id", "component"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
     counts = placed.groupBy("hub", "component").agg(F.count("*").alias("rows"))
     largest = counts.groupBy("hub").agg(F.max_by("component", F.struct("rows", "component")).alias("largest"))
     placed = stored(placed.join(largest, "hub"), "placed")
