@@ -20,17 +20,17 @@ from tidemark.llm.store import stored
 #: Words of a window; an item of fewer is one window.
 WINDOW = 10
 #: So many of the rarest terms of a window must agree on an offset.
-RARE_TERMS = 3
+RARE_TERMS = 2
 #: Offsets that differ by this at most are near each other.
 SLOP = 5
 #: Tables of terms or ids are broadcast up to this many rows, and joined by a shuffle beyond.
 BROADCAST_ROWS = 500_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _words(text: Column) -> Column:
-    return F.coalesce(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _BETWEEN_WORDS), "")
 
 
 def _lowered(words: Column) -> Column:
