@@ -30,7 +30,7 @@ def exact_decimal(text: Column) -> Column:
     whole = F.regexp_extract(text, _NUMBER, 2)
     frac = F.regexp_extract(text, _NUMBER, 3)
     exp_text = F.regexp_extract(text, _NUMBER, 4)
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int"))
+    exponent = F.when(exp_text == "", F.lit(0).cast("bigint")).otherwise(exp_text.try_cast("int").cast("bigint"))
     digits = F.concat(whole, frac)
     significant = F.regexp_replace(digits, "^0+", "")
     leading_zeros = F.length(digits) - F.length(significant)

@@ -47,24 +47,17 @@ def compare_as_of(df: DataFrame, as_of, lag: timedelta = timedelta(hours=24),
 
 
 def _exceeds(moved, amount, factor: Decimal):
-    """``moved > amount * factor`` decided exactly in decimal.
+    """``moved > amount * factor`` (both >= 0) decided exactly in decimal.
 
-    Both sides are brought to one scale wide enough for the product
-    (18 + the factor's decimal places) before comparing; Spark would
-    otherwise widen them to a common type with fewer decimal places.  Only
-    amounts too wide for that (beyond about 10^(19 - digits of the factor))
-    use Spark's rounded product.
+    Both sides are multiplied up to whole factors and compared by integer part,
+    then by fraction, so no size of amount is rounded.
     """
-    sign, digits, exponent = factor.as_tuple()
-    scale = max(0, -exponent)
-    precision = max(len(digits), scale)
-    exact_scale = DecimalType(38, 18 + scale)
-    lit = F.lit(factor)
-    limit = amount.try_cast(DecimalType(37 - precision, 18)) * lit
-    moved_exact = moved.try_cast(exact_scale)
-    return F.when(
-        limit.isNotNull() & moved_exact.isNotNull(), moved_exact > limit.cast(exact_scale)
-    ).otherwise(moved > amount * lit)
+    _, digits, exponent = factor.as_tuple()
+    times = int("".join(map(str, digits))) * 10 ** max(0, exponent)
+    of = 10 ** max(0, -exponent)
+    x_int, x_frac = _scaled_parts(moved, F.lit(Decimal(of)), f"decimal({len(str(of))},0)")
+    y_int, y_frac = _scaled_parts(amount, F.lit(Decimal(times)), f"decimal({len(str(times))},0)")
+    return (x_int > y_int) | ((x_int == y_int) & (x_frac > y_frac))
 
 
 def _scaled_parts(amount, factor, factor_type: str):
@@ -81,34 +74,46 @@ def _scaled_parts(amount, factor, factor_type: str):
     return whole * f + carry, (frac_scaled % F.lit(1)).cast("decimal(18,18)")
 
 
+def _whole_ratio(amount, base):
+    """``amount / base`` (amount >= 0, base > 0) as a whole number and the remainder.
+
+    A quotient by dust can have 37 digits, more than one decimal division keeps;
+    below 1 the base is hence taken a million million times first.
+    """
+    trillion = F.lit(Decimal(10 ** 12))
+    small = base < 1
+    step = F.when(small, (base.try_cast("decimal(18,18)") * trillion).cast(BALANCE)).otherwise(base)
+    rest = (amount % step).cast(BALANCE)
+    steps = ((amount - rest) / step).cast("decimal(26,0)")
+    left = (rest % base).cast(BALANCE)
+    whole = steps * F.when(small, trillion).otherwise(F.lit(Decimal(1))) + ((rest - left) / base).cast("decimal(13,0)")
+    return whole, left
+
+
 def _rounded_percent(current, base):
     """``(current - base) / base * 100`` rounded half away from zero to 2 places, exactly.
 
-    Spark's decimal quotient keeps six places (rounded half up), so the
-    percent is first known to four.  That can only mislead the final
-    rounding when it lands exactly on a half cent; then the true value is
-    compared with the half cent exactly: ``10^5 * |change|`` against
-    ``1000 * half_cent * |base|``, each held as an integer part and a
-    fraction.
+    The whole ratio is split off first. Spark's quotient of the remainder keeps
+    six places, so its percent is known to four. That can only mislead the
+    final rounding when it lands exactly on a half cent; then the true value is
+    compared with the half cent exactly: ``10^5 * remainder`` against
+    ``1000 * half_cent * |base|``, each held as an integer part and a fraction.
+    Null when the percent needs more than 36 integer digits.
     """
-    change = current - base
-    four = (change / base * F.lit(100)).cast(DecimalType(30, 6))
-    magnitude = F.when(four >= 0, four).otherwise(F.lit(0) - four)
-    cents = magnitude * F.lit(100)
-    on_half = (cents - F.floor(cents)) == F.lit(Decimal("0.5"))
     # Magnitudes by subtracting in the right order: negating a 38-digit
     # decimal would widen it past 38 digits and cost a decimal place.
-    abs_change = F.when(current >= base, current - base).otherwise(base - current)
-    abs_base = F.when(base >= 0, base).otherwise(F.lit(0) - base)
-    x_int, x_frac = _scaled_parts(abs_change, F.lit(100000), "decimal(6,0)")
-    y_int, y_frac = _scaled_parts(abs_base, (magnitude * F.lit(1000)).try_cast("decimal(19,0)"),
-                                  "decimal(19,0)")
-    round_up = F.coalesce((x_int > y_int) | ((x_int == y_int) & (x_frac >= y_frac)), F.lit(True))
-    down = F.floor(cents) / F.lit(100)
-    settled = F.when(on_half, F.when(round_up, down + F.lit(Decimal("0.01"))).otherwise(down)) \
-        .otherwise(F.round(magnitude, 2))
-    signed = F.when(four < 0, F.lit(0) - settled).otherwise(settled)
-    return signed.cast(DecimalType(38, 2))
+    change = F.when(current >= base, current - base).otherwise(base - current).try_cast(BALANCE)
+    size = F.when(base >= 0, base).otherwise(F.lit(0) - base).cast(BALANCE)
+    whole, left = _whole_ratio(change, size)
+    cents = (left / size * F.lit(10000)).cast(DecimalType(30, 6))
+    on_half = (cents - F.floor(cents)) == F.lit(Decimal("0.5"))
+    x_int, x_frac = _scaled_parts(left, F.lit(100000), "decimal(6,0)")
+    y_int, y_frac = _scaled_parts(size, cents * F.lit(10), "decimal(19,0)")
+    round_up = (x_int > y_int) | ((x_int == y_int) & (x_frac >= y_frac))
+    settled = F.when(on_half, F.floor(cents) + F.when(round_up, 1).otherwise(0)).otherwise(F.round(cents, 0))
+    percent = (whole.try_cast("decimal(34,0)") * F.lit(100)
+               + (settled.cast("decimal(6,0)") / F.lit(100)).cast("decimal(8,2)")).cast(DecimalType(38, 2))
+    return F.when((current < base) != (base < 0), F.lit(0) - percent).otherwise(percent).cast(DecimalType(38, 2))
 
 
 def significant_moves(df: DataFrame, as_of, threshold=Decimal("0.1")) -> DataFrame:
@@ -154,6 +159,7 @@ def token_totals(df: DataFrame, as_of, lookback: timedelta = timedelta(hours=1),
     By default every row counts, so a wallet polled 12 times in the hour is
     counted 12 times and ``wallet_count`` counts rows.  ``latest_only`` keeps
     each wallet's newest row first, giving true totals and distinct wallets.
+    A total too large for ``decimal(38,18)`` is null.
     Few tokens means few groups; partial aggregation keeps the shuffle to one
     row per token and input partition.
     """
@@ -162,7 +168,7 @@ def token_totals(df: DataFrame, as_of, lookback: timedelta = timedelta(hours=1),
     if latest_only:
         rows = newest_per_key(rows, ["wallet", "token_address"], ["symbol", "balance"])
     return rows.groupBy("token_address").agg(
-        F.sum("balance").cast(CHANGE).alias("total_balance"),
+        F.try_sum("balance").cast(CHANGE).alias("total_balance"),
         F.max(F.struct("queried_at", "id", "symbol")).alias("_n"),
         F.count(F.lit(1)).alias("wallet_count"),
         F.max("queried_at").alias("last_update"),

@@ -43,29 +43,29 @@ def latest_balance(df: DataFrame, wallet: str, token_address: str) -> DataFrame:
 
 
 def token_history(df: DataFrame, as_of, days: int = 7, wallet: str | None = None,
-                  token_address: str | None = None) -> DataFrame:
-    """Every row in ``[as_of - days, as_of]``, newest first."""
+                  token_address: str | None = None, ordered: bool = True) -> DataFrame:
+    """Every row in ``[as_of - days, as_of]``; newest first if ``ordered`` (a global sort)."""
     end = utc(as_of)
     out = time_range(filter_token(filter_wallet(df, wallet), token_address),
                      end - timedelta(days=days), end)
-    return out.select("id", "queried_at", "wallet", "token_address", "symbol",
-                      "balance").orderBy(F.desc("queried_at"), F.desc("id"))
+    out = out.select("id", "queried_at", "wallet", "token_address", "symbol", "balance")
+    return out.orderBy(F.desc("queried_at"), F.desc("id")) if ordered else out
 
 
-def wallet_slice(df: DataFrame, start, end, wallet: str | None = None) -> DataFrame:
-    """Every row in ``[start, end)``, by symbol; not reduced to one per token."""
+def wallet_slice(df: DataFrame, start, end, wallet: str | None = None, ordered: bool = True) -> DataFrame:
+    """Every row in ``[start, end)``, not reduced to one per token; by symbol if ``ordered``."""
     out = time_range(filter_wallet(df, wallet), start, end, high_inclusive=False)
-    return out.select("id", "wallet", "symbol", "balance", "queried_at").orderBy(
-        "symbol", "queried_at", "id")
+    out = out.select("id", "wallet", "symbol", "balance", "queried_at")
+    return out.orderBy("symbol", "queried_at", "id") if ordered else out
 
 
-def recent_records(df: DataFrame, as_of, lookback: timedelta = timedelta(hours=1)) -> DataFrame:
-    """All wallets' rows in ``[as_of - lookback, as_of]``, newest first."""
+def recent_records(df: DataFrame, as_of, lookback: timedelta = timedelta(hours=1),
+                   ordered: bool = True) -> DataFrame:
+    """All wallets' rows in ``[as_of - lookback, as_of]``; newest first if ``ordered``."""
     end = utc(as_of)
     out = time_range(df, end - lookback, end)
-    return out.select("id", "queried_at", "wallet", "symbol", "balance").orderBy(
-        F.desc("queried_at"), F.desc("id")
-    )
+    out = out.select("id", "queried_at", "wallet", "symbol", "balance")
+    return out.orderBy(F.desc("queried_at"), F.desc("id")) if ordered else out
 
 
 def latest_balances(df: DataFrame, wallet: str | None = None, as_of=None) -> DataFrame:

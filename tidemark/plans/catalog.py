@@ -32,6 +32,8 @@ DEFAULT_AS_OF = datetime(2026, 3, 1, 12, 0, 0, tzinfo=timezone.utc)
 #: Range of the example wallet-slice job: one hour on 2026-01-28 (UTC).
 SLICE_START = datetime(2026, 1, 28, 14, 0, 0, tzinfo=timezone.utc)
 SLICE_END = datetime(2026, 1, 28, 15, 0, 0, tzinfo=timezone.utc)
+#: Instant of the example report dated in the past.
+PAST_INSTANT = datetime(2026, 1, 1, tzinfo=timezone.utc)
 POLL_INTERVAL = timedelta(hours=1)
 
 
@@ -40,7 +42,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def balances(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_balances(spark, table_path(root, "token_balances"))
+    return tables.read_balances(spark, table_path(root, "token_balances"), lower_wallets=True)
 
 
 def _calls(spark, root):
@@ -151,21 +153,25 @@ def run_latest_balance(spark, root):
 
 
 def run_token_history(spark, root):
-    return lookups.token_history(balances(spark, root), DEFAULT_AS_OF, 7)
+    return lookups.token_history(balances(spark, root), DEFAULT_AS_OF, 7, ordered=False)
 
 
 def run_wallet_slice(spark, root):
-    return lookups.wallet_slice(balances(spark, root), SLICE_START, SLICE_END)
+    return lookups.wallet_slice(balances(spark, root), SLICE_START, SLICE_END, ordered=False)
 
 
 def run_recent_records(spark, root):
-    return lookups.recent_records(balances(spark, root), DEFAULT_AS_OF)
+    return lookups.recent_records(balances(spark, root), DEFAULT_AS_OF, ordered=False)
 
 
 def run_latest_balances(spark, root):
     return lookups.latest_balances(balances(spark, root))
 
 
+def run_balances_as_of(spark, root):
+    return lookups.latest_balances(balances(spark, root), as_of=PAST_INSTANT)
+
+
 def run_latest_by_token(spark, root):
     return lookups.latest_by_token(balances(spark, root))
 
@@ -329,12 +335,20 @@ def run_export_report_json(spark, root):
 # Streams ------------------------------------------------------------------
 
 def table_stream(spark: SparkSession, root: str, name: str, declared) -> DataFrame:
-    """A file stream over one table of ``root`` (new files become new batches)."""
-    return (
-        spark.readStream.schema(declared)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(root)
-    )
+    """A file stream over one table of ``root`` (new files become new batches).
+
+    The table is a folder of files, plain or partitioned, or a single file.
+    Streams take only folders and patterns, so a single file is named by a
+    pattern that fits nothing else. A missing table raises an error.
+    """
+    path = table_path(root, name)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        raise FileNotFoundError(path)
+    if files.getFileStatus(location).isFile():
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(declared).parquet(path)
 
 
 def _run_to_end(query) -> None:

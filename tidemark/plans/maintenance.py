@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +42,7 @@ def upgrade_legacy(legacy: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = with_buckets(
         parsed.filter(F.col("_balance").isNotNull()).select(
             "id", "queried_at",
-            F.lower(F.trim(F.col("wallet"))).alias("wallet"),
+            F.lower(F.btrim(F.col("wallet"), F.lit(" \t\r\n"))).alias("wallet"),
             F.lower(F.col("token_address")).alias("token_address"),
             "symbol", "decimals", "raw_balance",
             F.col("_balance").cast(BALANCE).alias("balance"),
@@ -58,17 +57,11 @@ def upgrade_legacy(legacy: DataFrame) -> tuple[DataFrame, DataFrame]:
 def upgrade_legacy_table(legacy: DataFrame, out_path: str, rejects_path: str) -> None:
     """Write upgraded legacy rows (by ``day_bucket``) and rejects to new locations.
 
-    The input is held (memory, then disk) for the two writes and released
-    afterwards, so the legacy table is read once; a lost executor's share is
-    recomputed from the source.
+    Each of the two writes reads the legacy table once.
     """
-    held = legacy.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good, rejected = upgrade_legacy(held)
-        write_new(good, out_path, partition_by=["day_bucket"])
-        write_new(rejected, rejects_path)
-    finally:
-        held.unpersist()
+    good, rejected = upgrade_legacy(legacy)
+    write_new(good, out_path, partition_by=["day_bucket"])
+    write_new(rejected, rejects_path)
 
 
 def retention_purge(df: DataFrame, as_of, days: int = 30) -> DataFrame:

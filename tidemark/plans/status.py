@@ -46,20 +46,21 @@ def merge_run_status(spark: SparkSession, path: str, runs: DataFrame,
                      snapshots: DataFrame) -> DataFrame:
     """Merge recorded runs into the status row and return it.
 
-    The starting point is the backfilled status: the newest snapshot time,
-    counted as a success (none if there are no snapshots).  After the merge
+    The first merge starts from a backfilled status: the newest snapshot time,
+    counted as a success (none if there are no snapshots). Later merges don't
+    read the snapshots.  After the merge
     the row holds the run with the greatest ``last_run_at`` (ties: greatest
     ``run_id``, then a failure), or the backfilled status if that is newer.
     """
     versions = read_status_versions(spark, path)
     candidates = runs.select(
         _key(1, F.col("last_run_at"), F.col("run_id"), F.col("succeeded")).alias("k")
-    ).unionByName(
-        snapshots.agg(F.max("queried_at").alias("t")).filter(F.col("t").isNotNull()).select(
-            _key(0, F.col("t"), F.lit(None), F.lit(True)).alias("k")
-        )
     )
     version = 0
+    if versions is None:
+        candidates = candidates.unionByName(
+            snapshots.agg(F.max("queried_at").alias("t")).filter(F.col("t").isNotNull()).select(
+                _key(0, F.col("t"), F.lit(None), F.lit(True)).alias("k")))
     if versions is not None:
         version = versions.agg(F.max("version")).first()[0]
         stored = versions.filter(F.col("version") == F.lit(version))

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from tidemark import schema as S
 
@@ -46,24 +47,34 @@ def read_table(
     for path in paths:
         # One listing and one footer read: the schema found is checked, then
         # the same DataFrame is used, columns in declared order.
-        found = spark.read.format(fmt).load(path)
+        try:
+            found = spark.read.format(fmt).load(path)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            found = spark.createDataFrame([], declared)  # a folder that no row was written to
         _check(found.schema, declared, path)
         frames.append(found.select(*declared.fieldNames()))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def read_balances(spark: SparkSession, *paths: str, fmt: str = "parquet") -> DataFrame:
+def read_balances(spark: SparkSession, *paths: str, fmt: str = "parquet",
+                  lower_wallets: bool = False) -> DataFrame:
     """The snapshot table, with wallet and token address in lower case.
 
     Nothing is dropped, merged or deduplicated.  Every balance query starts
     from this form, so address case never matters downstream.  Several
     locations (for example a base table and appended partitions) are read as
     one table.
+
+    ``lower_wallets`` says that the table stores wallets in lower case, as the
+    writers of this package do. Filters on one wallet then compare the stored
+    column and reach the scan, where file statistics skip other wallets.
     """
     df = read_table(spark, S.SNAPSHOTS, *paths, fmt=fmt)
-    return df.withColumn("wallet", F.lower("wallet")).withColumn(
-        "token_address", F.lower("token_address")
-    )
+    if not lower_wallets:
+        df = df.withColumn("wallet", F.lower("wallet"))
+    return df.withColumn("token_address", F.lower("token_address"))
 
 
 def read_legacy_balances(spark: SparkSession, *paths: str) -> DataFrame:

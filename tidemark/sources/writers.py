@@ -69,11 +69,14 @@ _CLUSTER = ("wallet", "symbol", "queried_at")
 def clustered(df: DataFrame, partition_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Sort rows inside each task by partition columns, then wallet, symbol, time.
 
-    A local sort, no shuffle.  Each written file then holds contiguous
+    Rows of one partition are first brought together (large ones stay split, small
+    ones share a task), so that the number of files follows the size of the data.  Each written file then holds contiguous
     wallets, so Parquet min/max statistics let single-wallet lookups skip
     row groups; the partition columns lead, as the writer needs.
     """
     keys = [*partition_by, *[c for c in _CLUSTER if c in df.columns]]
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     return df.sortWithinPartitions(*keys) if keys else df
 
 
