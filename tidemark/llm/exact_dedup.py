@@ -54,5 +54,5 @@ def exact_duplicates(documents: DataFrame, digest: Callable[[Column], Column] =
 
 def without_duplicates(documents: DataFrame) -> DataFrame:
     """The documents that :func:`exact_duplicates` keeps, with all their columns."""
-    kept = exact_duplicates(documents).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return documents.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    kept = exact_duplicates(documents).where("kept").select("doc_id")
+    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)

@@ -143,10 +143,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> FactorizationMachin
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
 
     def fit(batches):
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
-            table = table.sort_by("draw").combine_chunks()
-            model = fit_texts(pa.chunked_array(table["text"]).combine_chunks(), table["toxic"].to_numpy())
+        batches = [b for b in batches if b.num_rows]
+        if batches:
+            table = pa.Table.from_batches(batches).sort_by("draw")
+            model = fit_texts(pa.concat_arrays(table["text"].chunks), table["toxic"].to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
 
     sample = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(drawn), "doc_id")

@@ -50,6 +50,8 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, most: int
     The last array has one more entry than the run has texts. A-Z count as
     a-z. A null text has no words. Of each word, the first ``most`` bytes count.
     """
+    if not len(texts):
+        return
     offsets, data = _text_buffers(texts)
     first = 0
     while first < len(texts):
