@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import contamination
 from tidemark.llm.exact_dedup import without_duplicates
@@ -15,8 +14,7 @@ from tidemark.llm.toxicity import fit_toxicity, toxicity_scores
 
 def _keep(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose doc_id is in ``ids``."""
-    kept = ids.select(F.col("doc_id").alias("kept_id"))
-    return documents.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    return documents.join(ids.select("doc_id"), "doc_id", "left_semi").select(*documents.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +41,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of the mix, with the number of words to take of each (repeats counted)."""
-    taken = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), "taken")
-    return docs.join(taken, F.col("doc_id") == F.col("mixed_id")).drop("mixed_id")
+    taken = mix_sources(docs).where("taken > 0").select("doc_id", "taken")
+    return docs.drop("taken").join(taken, "doc_id")
 
 
 STAGES = [
