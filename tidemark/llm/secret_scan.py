@@ -9,6 +9,8 @@ prose repeat what is around them; random secrets do not compress.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -60,9 +62,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) in characters, by start, then in the order of the kinds; "novel" is last."""
     spans = [(m.start(), k, kind, m.end()) for k, (kind, pattern) in enumerate(PATTERNS.items())
              for m in pattern.finditer(text) if kind != "assign" or len(m[2]) >= ASSIGNED]
+    spans.sort()
+    starts, reach = [s[0] for s in spans], [0, *accumulate((s[3] for s in spans), max)]
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if (m[0].isalpha() or any(s[0] < end and start < s[3] for s in spans)
+        if (m[0].isalpha() or reach[bisect_left(starts, end)] > start
                 or not SENSITIVE.search(text, max(0, start - NEAR), start)):
             continue
         around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
