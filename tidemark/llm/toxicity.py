@@ -150,7 +150,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> FactorizationMachin
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
 
     sample = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(drawn), "doc_id")
-    fitted = (sample.select("text", "toxic", F.xxhash64(F.lit(1), "doc_id").alias("draw")).coalesce(1)
+    fitted = (sample.select("text", "toxic", F.xxhash64(F.lit(1), "doc_id").alias("draw")).repartition(1)
               .mapInArrow(fit, "model binary").first())
     return pickle.loads(fitted["model"]) if fitted else fit_texts(pa.array([], pa.string()), np.empty(0))
 
