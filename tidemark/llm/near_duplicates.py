@@ -110,8 +110,12 @@ def _neighbours(profiles: DataFrame, percent: int) -> DataFrame:
 
 
 def _chunks(members: DataFrame) -> DataFrame:
-    """Deal each neighbourhood's documents to chunks, anchors to all of them."""
-    sizes = members.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1")
+    """Deal each neighbourhood's documents to chunks, anchors to all of them.
+
+    The sizes are stored, so that the join can split a large neighbourhood over tasks.
+    """
+    members = stored(members, "members")
+    sizes = stored(members.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1"), "neighbourhood-sizes")
     draw = F.xxhash64("doc_id", "hub")
     return (members.join(sizes, "hub")
             .withColumn("n_chunks", F.ceil(F.col("n") / CHUNK))
@@ -186,6 +190,7 @@ def _links_between_chunks(cut: DataFrame, groups: DataFrame, sets: DataFrame, pe
     placed = (cut.join(groups.toDF("doc_id", "component"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     counts = placed.groupBy("hub", "component").agg(F.count("*").alias("rows"))
-    largest = counts.groupBy("hub").agg(F.max_by("component", F.struct("rows", "component")).alias("largest"))
+    largest = stored(counts.groupBy("hub").agg(F.max_by("component", F.struct("rows", "component")).alias("largest")),
+                     "largest-components")
     placed = stored(placed.join(largest, "hub"), "placed")
     return _links(_in_chunks(placed, F.col("component") != F.col("largest")), sets, percent)
