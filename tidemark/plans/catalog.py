@@ -20,7 +20,7 @@ from tidemark import schema as S
 from tidemark.functions.buckets import with_buckets
 from tidemark.operators import calls as calls_ops
 from tidemark.operators import closes as closes_ops
-from tidemark.operators import comparisons, lookups, monitoring, reports, watchlist
+from tidemark.operators import comparisons, history, lookups, monitoring, reports, watchlist
 from tidemark.plans import maintenance, overview, status
 from tidemark.plans.ingest import IngestTargets, ingest_run
 from tidemark.session import scratch_path
@@ -35,6 +35,9 @@ SLICE_END = datetime(2026, 1, 28, 15, 0, 0, tzinfo=timezone.utc)
 #: Instant of the example report dated in the past.
 PAST_INSTANT = datetime(2026, 1, 1, tzinfo=timezone.utc)
 POLL_INTERVAL = timedelta(hours=1)
+#: Lending markets of the example history.
+MARKETS = (history.Market("GLDN", "aGLDN", "dGLDN"), history.Market("MOSS", "aMOSS", "dMOSS"),
+           history.Market("KRILL", "aKRILL", None))
 
 
 def table_path(root: str, name: str) -> str:
@@ -210,6 +213,32 @@ def run_token_totals_latest(spark, root):
     return comparisons.token_totals(balances(spark, root), DEFAULT_AS_OF, latest_only=True)
 
 
+# Whole history ------------------------------------------------------------
+
+def run_balance_changes(spark, root):
+    return history.balance_changes(balances(spark, root))
+
+
+def run_net_positions(spark, root):
+    return history.net_positions(balances(spark, root), MARKETS)
+
+
+def run_watchlist_coverage(spark, root):
+    return history.watchlist_coverage(
+        balances(spark, root), _wallets(spark, root), _tokens(spark, root), DEFAULT_AS_OF)
+
+
+def run_audit_snapshots(spark, root):
+    """Problems of the table as stored, so addresses are not brought to lower case first."""
+    return history.audit_snapshots(tables.read_table(spark, S.SNAPSHOTS, table_path(root, "token_balances")))
+
+
+def run_downsample_history(spark, root):
+    path = scratch_path(spark, "downsampled")
+    maintenance.downsample_history_table(balances(spark, root), DEFAULT_AS_OF, path)
+    return tables.read_table(spark, S.SNAPSHOTS, path)
+
+
 # Monitoring ---------------------------------------------------------------
 
 def run_last_run(spark, root):

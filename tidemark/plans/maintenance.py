@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.amounts import exact_decimal, scale_raw
 from tidemark.functions.buckets import with_buckets
 from tidemark.operators._args import time_range, utc
+from tidemark.operators.history import downsample_history
 from tidemark.schema import BALANCE, SNAPSHOT_COLUMNS
 from tidemark.sources.writers import write_new
 
@@ -77,3 +78,8 @@ def retention_purge(df: DataFrame, as_of, days: int = 30) -> DataFrame:
 def retention_purge_table(df: DataFrame, as_of, out_path: str, days: int = 30) -> None:
     """Write the retained rows to a new location, partitioned by day."""
     write_new(retention_purge(df, as_of, days), out_path, partition_by=["day_bucket"])
+
+
+def downsample_history_table(df: DataFrame, as_of, out_path: str, days: int = 30) -> None:
+    """Write :func:`downsample_history` to a new location, partitioned by day."""
+    write_new(downsample_history(df, as_of, days), out_path, partition_by=["day_bucket"])
