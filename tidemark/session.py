@@ -41,7 +41,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
     if not configured:
         master = sc.master or ""
-        if not master.startswith("local"):
+        if master != "local" and not master.startswith("local["):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by "
                 "all executors"
