@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -95,3 +96,10 @@ def plan_text(df) -> str:
     """The physical plan as ``explain()`` prints it."""
     jvm = df.sparkSession._jvm
     return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Make a stopped stream look as if it had crashed after the writes of its last batch."""
+    last = max(int(name) for name in os.listdir(f"{checkpoint}/commits") if name.isdigit())
+    os.remove(f"{checkpoint}/commits/{last}")
+    os.remove(f"{checkpoint}/commits/.{last}.crc")

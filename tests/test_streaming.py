@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from tidemark.streaming.views import (
     stream_latest,
 )
 
-from tests.helpers import TOKEN_A, WALLET_1, WALLET_2, snapshots, ts
+from tests.helpers import TOKEN_A, WALLET_1, WALLET_2, forget_last_commit, snapshots, ts
 
 
 def _files_stream(spark, folder, declared):
@@ -108,9 +107,7 @@ def test_stream_ingest_restart_and_replay(spark, data_dir, scratch):
     for rid in run_ids[half:]:
         _write_part(calls.filter(F.col("run_id") == rid), src, f"run{rid}")
     run()
-    # Forget that the last batch committed: the restart replays it.
-    commits = sorted(os.listdir(f"{cp}/commits"), key=lambda n: (len(n), n))
-    os.remove(f"{cp}/commits/{commits[-1]}")
+    forget_last_commit(cp)
     run()
 
     added = ingested_rows(spark, targets)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +13,18 @@ from pyspark.sql import functions as F
 from tidemark.operators.calls import decode_call_results, pair_outcomes, record_run
 from tidemark.operators.watchlist import validate_watchlist
 from tidemark.schema import SNAPSHOT_COLUMNS, SNAPSHOTS
-from tidemark.sources.writers import append_balances, max_id
+from tidemark.sources.ids import reserve_ids
+from tidemark.sources.tables import read_or_empty
+from tidemark.sources.writers import append_rows, numbered_snapshots
 
 
 @dataclass(frozen=True)
 class IngestTargets:
     """Where one ingest writes.
 
-    ``snapshots`` is the appendable part of the snapshot table (partitioned
-    by ``day_bucket``); ``runs`` the run log; the two ``rejected_*``
+    Batch and stream ingest may share them. ``snapshots`` is the appendable
+    part of the snapshot table (partitioned by ``day_bucket``), beside which the
+    ids reserved by each write are listed; ``runs`` the run log; the two ``rejected_*``
     locations keep what was refused, with reasons.
     """
 
@@ -38,13 +44,48 @@ class IngestTargets:
         )
 
 
-def _append_if_any(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    if df.isEmpty():
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def _not_stored(rows: DataFrame, path: str, keys: tuple[str, ...]) -> DataFrame:
+    """The rows whose ``keys`` the table at ``path`` lacks.
+
+    Of the table, only the range of the first key is read.
+    """
+    low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+    near = F.col(keys[0]).isNull()
+    if low is not None:
+        near |= F.col(keys[0]).between(low, high)
+    stored = read_or_empty(rows.sparkSession, rows.schema, path).where(near).select(
+        *[F.col(k).alias(f"stored_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in keys])
+    return rows.join(stored, same, "left_anti")
+
+
+def store_outcomes(outcomes: DataFrame, existing: DataFrame | int, targets: IngestTargets,
+                   write_id: str | None = None) -> DataFrame:
+    """Append assembled pairs to the snapshots, the rejected pairs and the run log.
+
+    ``outcomes`` must have fixed partitions (a checkpoint). A write that may be
+    repeated after a crash names its ``write_id`` and passes its rows in the same
+    order again: they get the same ids, and those already stored are left out.
+    Returns the snapshot rows of the write.
+    """
+    good = outcomes.filter("ok").select(*[c for c in SNAPSHOT_COLUMNS if c not in (
+        "id", "day_bucket", "week_bucket")])
+    floor, repeated = reserve_ids(outcomes.sparkSession, targets.snapshots, good.count(), existing,
+                                  write_id or uuid.uuid4().hex)
+    added = numbered_snapshots(good, floor, stable=True)
+    failed = outcomes.filter(~F.col("ok")).select(
+        "run_id", "queried_at", "wallet", "token_address", "raw_balance",
+        F.col("call_decimals").cast("string").alias("decimals_value"), "symbol",
+        "fallback_decimals", "reason")
+
+    def missing(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+        return _not_stored(rows, path, keys) if repeated else rows
+
+    append_rows(missing(added, targets.snapshots, "id"), targets.snapshots, "day_bucket")
+    append_rows(missing(failed, targets.rejected_pairs, "run_id", "queried_at", "wallet", "token_address"),
+                targets.rejected_pairs)
+    append_rows(missing(record_run(outcomes), targets.runs, "run_id"), targets.runs)
+    return added
 
 
 def ingest_run(calls: DataFrame, wallets: DataFrame, tokens: DataFrame,
@@ -54,9 +95,8 @@ def ingest_run(calls: DataFrame, wallets: DataFrame, tokens: DataFrame,
     * rejected watch-list entries are appended to ``rejected_watchlist``;
     * each pair (run, wallet, token) is assembled once, repeats counting once;
     * good pairs are appended to the snapshot table with new ids above every
-      id of ``existing`` (the stored table, including earlier appends, or
-      its greatest id when the caller keeps that high-water mark: on a very
-      large table this avoids scanning its id column);
+      id reserved there; the first write into ``targets`` takes them from
+      ``existing`` (the stored table or its greatest id);
     * failed pairs are appended to ``rejected_pairs`` with their raw values
       and a reason;
     * one run record per ``run_id`` is appended to ``runs``.
@@ -66,26 +106,9 @@ def ingest_run(calls: DataFrame, wallets: DataFrame, tokens: DataFrame,
     if calls.isEmpty():
         return calls.sparkSession.createDataFrame([], SNAPSHOTS)
     checked = validate_watchlist(wallets, tokens)
-    _append_if_any(checked.filter(~F.col("valid")), targets.rejected_watchlist)
+    append_rows(checked.filter(~F.col("valid")), targets.rejected_watchlist)
 
-    # Reused three times below: cut the lineage once so the calls are decoded
-    # and grouped a single time and every later step sees the same pairs.
+    # Reused below: cut the lineage once so the calls are decoded and grouped
+    # a single time and every later step sees the same pairs.
     outcomes = pair_outcomes(decode_call_results(calls), tokens).checkpoint(eager=True)
-    counts = {r["ok"]: r["count"] for r in outcomes.groupBy("ok").count().collect()}
-
-    batch = outcomes.filter("ok").select(*[c for c in SNAPSHOT_COLUMNS if c not in (
-        "id", "day_bucket", "week_bucket")])
-    if counts.get(True):
-        floor = existing if isinstance(existing, int) else max_id(existing)
-        added = append_balances(batch, targets.snapshots, floor, stable=True)
-    else:
-        added = calls.sparkSession.createDataFrame([], SNAPSHOTS)
-
-    if counts.get(False):
-        outcomes.filter(~F.col("ok")).select(
-            "run_id", "queried_at", "wallet", "token_address", "raw_balance",
-            F.col("call_decimals").cast("string").alias("decimals_value"), "symbol",
-            "fallback_decimals", "reason",
-        ).write.mode("append").parquet(targets.rejected_pairs)
-    record_run(outcomes).write.mode("append").parquet(targets.runs)
-    return added
+    return store_outcomes(outcomes, existing, targets)

@@ -58,6 +58,16 @@ def read_table(
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def read_or_empty(spark: SparkSession, declared: StructType | str, path: str) -> DataFrame:
+    """A table that a job of this package writes; without rows while it does not exist."""
+    try:
+        return spark.read.schema(declared).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], declared)
+
+
 def read_balances(spark: SparkSession, *paths: str, fmt: str = "parquet",
                   lower_wallets: bool = False) -> DataFrame:
     """The snapshot table, with wallet and token address in lower case.

@@ -91,26 +91,37 @@ def canonical_snapshots(batch: DataFrame) -> DataFrame:
     return with_buckets(out)
 
 
-def append_balances(batch: DataFrame, path: str, id_floor: int,
-                    stable: bool = False) -> DataFrame:
-    """Append assembled snapshots to the snapshot table at ``path``.
+def numbered_snapshots(batch: DataFrame, id_floor: int, stable: bool = False) -> DataFrame:
+    """Stored form of assembled snapshots, with new ids above ``id_floor``.
 
-    Wallets and token addresses are brought to canonical lower case, both
-    buckets are set from ``queried_at``, and each row gets a new id above
-    ``id_floor`` (the table's current greatest id).  Rows are written in
-    append mode, partitioned by ``day_bucket``; nothing is deduplicated, so
-    appending a batch twice stores it twice.  An empty batch writes nothing.
-    Returns the appended rows.
+    Wallets and token addresses are brought to canonical lower case, and both
+    buckets are set from ``queried_at``.
     """
     rows = canonical_snapshots(batch).select(
         *[c for c in SNAPSHOT_COLUMNS if c != "id"]
     )
-    rows = assign_ids(rows, id_floor, stable=stable).select(
+    return assign_ids(rows, id_floor, stable=stable).select(
         *[F.col(f.name).cast(f.dataType) for f in SNAPSHOTS.fields]
     )
-    if rows.isEmpty():
-        return rows
-    clustered(rows, ["day_bucket"]).write.mode("append").partitionBy("day_bucket").parquet(path)
+
+
+def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Append ``rows`` to the table at ``path``; no rows write nothing."""
+    if not rows.isEmpty():
+        clustered(rows, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def append_balances(batch: DataFrame, path: str, id_floor: int,
+                    stable: bool = False) -> DataFrame:
+    """Append assembled snapshots to the snapshot table at ``path``.
+
+    Rows are stored as :func:`numbered_snapshots` gives them, where ``id_floor``
+    is the table's current greatest id.  They are written in append mode,
+    partitioned by ``day_bucket``; nothing is deduplicated, so appending a batch
+    twice stores it twice.  An empty batch writes nothing. Returns the appended rows.
+    """
+    rows = numbered_snapshots(batch, id_floor, stable=stable)
+    append_rows(rows, path, "day_bucket")
     return rows
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,21 @@ EVENT_DDL = ("wallet string, symbol string, status string, last_seen timestamp,
 _STATE_DDL = "last_seen timestamp, degraded boolean"
 
 
+def joined_spans(spans: np.ndarray, silence: np.timedelta64) -> np.ndarray:
+    """Rows (begin, end) in time order, joined where at most ``silence`` lies between them."""
+    if not len(spans):
+        return spans
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    reach = np.maximum.accumulate(spans[:, 1])
+    first = np.append(True, spans[1:, 0] - reach[:-1] > silence)
+    return np.stack([spans[first, 0], reach[np.append(first[1:], True)]], 1)
+
+
 def _tracker(silence: timedelta, session_zone: str):
     """The per-series state machine run by ``applyInPandasWithState``.
 
-    State is one timestamp and a flag per series.  Rows are walked in time
-    order: a gap longer than ``silence`` between consecutive samples emits a
+    State is one timestamp and a flag per series.  Of the rows, only the spans
+    without silence are held, however many rows a micro-batch has: a gap longer than ``silence`` between consecutive samples emits a
     ``degraded`` event (at the last sample plus ``silence``) and an ``ok``
     event at the sample that ends it, so the events do not depend on how
     rows were cut into micro-batches.  A series that is still silent is
@@ -47,33 +58,28 @@ def _tracker(silence: timedelta, session_zone: str):
             yield pd.DataFrame([event(wallet, symbol, "degraded", last_seen,
                                       last_seen + silence_td)])
             return
-        frames = [pdf["queried_at"] for pdf in batches]
-        if not frames:
-            return
-        times = pd.to_datetime(pd.concat(frames, ignore_index=True))
-        times = times.dt.tz_localize(session_zone) if times.dt.tz is None else times
-        times = times.dt.tz_convert("UTC").drop_duplicates().sort_values().reset_index(drop=True)
-        if times.empty:
+        cursor, degraded = (as_utc(state.get[0]), bool(state.get[1])) if state.exists else (None, False)
+        spans = np.empty((0, 2), "datetime64[us]")
+        for pdf in batches:
+            times = pd.to_datetime(pdf["queried_at"]).dropna()
+            times = times.dt.tz_localize(session_zone) if times.dt.tz is None else times
+            times = times.dt.tz_convert("UTC")
+            if cursor is not None:
+                times = times[times > cursor]  # never move last_seen back
+            times = times.dt.tz_localize(None).to_numpy("datetime64[us]")
+            spans = joined_spans(np.concatenate([spans, np.stack([times, times], 1)]), silence_td.to_timedelta64())
+        if not len(spans):
             return
-        cursor, degraded = None, False
-        if state.exists:
-            cursor, degraded = as_utc(state.get[0]), bool(state.get[1])
-            times = times[times > cursor].reset_index(drop=True)  # never move last_seen back
-            if times.empty:
-                return
-            times = pd.concat([pd.Series([cursor]), times], ignore_index=True)
-        # Vectorised: only the gaps longer than the silence become events.
-        gaps = times.diff()
+        begins, ends = (pd.to_datetime(spans[:, side]).tz_localize("UTC") for side in (0, 1))
         out = []
-        if degraded and cursor is not None:
-            first_new = times.iloc[1]
-            out.append(event(wallet, symbol, "ok", first_new, first_new))
-            gaps.iloc[1] = pd.Timedelta(0)
-        for i in gaps.index[gaps > silence_td]:
-            before, after = times.iloc[i - 1], times.iloc[i]
-            out.append(event(wallet, symbol, "degraded", before, before + silence_td))
-            out.append(event(wallet, symbol, "ok", after, after))
-        newest = times.iloc[-1]
+        if degraded:
+            out.append(event(wallet, symbol, "ok", begins[0], begins[0]))
+        lasts = [cursor if not degraded else None, *ends[:-1]]
+        for before, after in zip(lasts, begins):
+            if before is not None and after - before > silence_td:
+                out.append(event(wallet, symbol, "degraded", before, before + silence_td))
+                out.append(event(wallet, symbol, "ok", after, after))
+        newest = ends[-1]
         state.update((newest.to_pydatetime(), False))
         state.setTimeoutTimestamp(int((newest + silence_td).timestamp() * 1000))
         if out:

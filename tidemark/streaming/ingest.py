@@ -1,96 +1,48 @@
 """Streaming ingest: call results in, snapshots and run records out.
 
-Each micro-batch runs the batch ingest steps.  Its rows are written under
-``ingest_batch=N`` with dynamic partition overwrite, so a replayed batch
-replaces exactly its own output; the checkpoint makes a restart resume after
-the last committed batch.  Together: every pair lands exactly once.
+Each micro-batch runs the steps of the batch ingest and appends to the same
+tables. Its pairs are put in a fixed order and its ids reserved before anything
+is written, so a batch replayed after a crash gives each row the same id again
+and adds only the rows that the first attempt did not store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from tidemark.operators.calls import decode_call_results, pair_outcomes, record_run
-from tidemark.schema import SNAPSHOTS
-from tidemark.sources.writers import assign_ids, canonical_snapshots, clustered, max_id
-from tidemark.plans.ingest import IngestTargets
+from tidemark.operators.calls import decode_call_results, pair_outcomes
+from tidemark.plans.ingest import IngestTargets, store_outcomes
+from tidemark.schema import SNAPSHOT_COLUMNS, SNAPSHOTS
+from tidemark.sources.tables import read_or_empty
 
 
-def _overwrite_batch(df: DataFrame, path: str, *partitions: str) -> None:
-    (clustered(df, ["ingest_batch", *partitions]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_batch", *partitions).parquet(path))
-
-
-def id_marks_path(targets: IngestTargets) -> str:
-    """One row per committed batch: the greatest id it assigned."""
-    return targets.snapshots.rstrip("/") + "_id_marks"
-
-
-def _floor(spark: SparkSession, targets: IngestTargets, base_floor: int, batch_id: int) -> int:
-    """Greatest id before this batch: the base table's, or an earlier batch's.
-
-    Reads only the small per-batch marks, never the snapshot rows, so the
-    cost does not grow with the table.  Marks of this or later batches (left
-    by a replay) are ignored, which keeps replayed ids identical.
-    """
-    try:
-        marks = spark.read.parquet(id_marks_path(targets))
-    except AnalysisException:
-        return base_floor
-    best = marks.filter(F.col("ingest_batch") < batch_id).agg(F.max("max_id")).first()[0]
-    return max(base_floor, int(best)) if best is not None else base_floor
-
-
-def ingest_batch_writer(tokens: DataFrame, base_floor: int, targets: IngestTargets):
+def ingest_batch_writer(tokens: DataFrame, existing: DataFrame | int, targets: IngestTargets, stream_id: str):
     """The ``foreachBatch`` function of :func:`stream_ingest`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        outcomes = pair_outcomes(decode_call_results(batch), tokens).checkpoint(eager=True)
-        if outcomes.isEmpty():
-            return
-        floor = _floor(spark, targets, base_floor, batch_id)
-        good = canonical_snapshots(outcomes.filter("ok").select(
-            "queried_at", "wallet", "token_address", "symbol", "decimals",
-            "raw_balance", "balance"))
-        rows = assign_ids(good, floor, stable=True).select(
-            *[F.col(f.name).cast(f.dataType) for f in SNAPSHOTS.fields]
-        ).withColumn("ingest_batch", F.lit(batch_id))
-        _overwrite_batch(rows, targets.snapshots, "day_bucket")
-        top = rows.agg(F.max("id")).first()[0]
-        _overwrite_batch(
-            spark.createDataFrame([(batch_id, top if top is not None else floor)],
-                                  "ingest_batch int, max_id long"),
-            id_marks_path(targets))
-        _overwrite_batch(record_run(outcomes).withColumn("ingest_batch", F.lit(batch_id)),
-                         targets.runs)
-        _overwrite_batch(
-            outcomes.filter(~F.col("ok")).select(
-                "run_id", "queried_at", "wallet", "token_address", "raw_balance",
-                F.col("call_decimals").cast("string").alias("decimals_value"), "symbol",
-                "fallback_decimals", "reason").withColumn("ingest_batch", F.lit(batch_id)),
-            targets.rejected_pairs)
+        outcomes = pair_outcomes(decode_call_results(batch), tokens)
+        outcomes = outcomes.orderBy(*outcomes.columns).checkpoint(eager=True)
+        if not outcomes.isEmpty():
+            store_outcomes(outcomes, existing, targets, f"{stream_id}#{batch_id}")
 
     return write
 
 
-def stream_ingest(calls: DataFrame, tokens: DataFrame, base: DataFrame | int,
+def stream_ingest(calls: DataFrame, tokens: DataFrame, existing: DataFrame | int,
                   targets: IngestTargets, checkpoint: str,
                   interval: str | None = None) -> StreamingQuery:
     """Continuously ingest a stream of call results.
 
     ``calls`` is a streaming DataFrame whose files each hold whole runs;
-    ``base`` is the stored snapshot table (or its greatest id), whose ids new
-    rows never reuse; it is read once, when the stream starts.  No interval
-    means process what is there and stop.
+    ``existing`` is the stored snapshot table (or its greatest id), whose ids new
+    rows never reuse; it is read once at most, for the first write into ``targets``.
+    The stream is known by its ``checkpoint``. No interval means process what is
+    there and stop.
     """
-    base_floor = base if isinstance(base, int) else max_id(base.select("id"))
     writer = (
         calls.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(ingest_batch_writer(tokens, base_floor, targets))
+        .foreachBatch(ingest_batch_writer(tokens, existing, targets, checkpoint))
         .queryName("ingest")
     )
     writer = (writer.trigger(availableNow=True) if interval is None
@@ -99,9 +51,5 @@ def stream_ingest(calls: DataFrame, tokens: DataFrame, base: DataFrame | int,
 
 
 def ingested_rows(spark: SparkSession, targets: IngestTargets) -> DataFrame:
-    """Snapshot rows the stream has added so far, in the stored schema."""
-    try:
-        added = spark.read.parquet(targets.snapshots)
-    except AnalysisException:
-        return spark.createDataFrame([], SNAPSHOTS)
-    return added.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOTS.fields])
+    """Snapshot rows added to ``targets`` so far (none before the first write)."""
+    return read_or_empty(spark, SNAPSHOTS, targets.snapshots).select(*SNAPSHOT_COLUMNS)

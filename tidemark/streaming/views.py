@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.buckets import utc_day
 from tidemark.operators.closes import newest_per_key
-from tidemark.streaming.changelog import changelog_writer, current_view, read_changelog
+from tidemark.streaming.changelog import changelog_writer, current_view, fold_changelog, read_changelog
 
 LATEST_DDL = ("wallet string, symbol string, token_address string, "
               "balance decimal(37,18), queried_at timestamp, id bigint")
@@ -18,6 +19,10 @@ CLOSE_DDL = ("wallet string, symbol string, bucket date, token_address string, "
              "decimals smallint, balance decimal(37,18), queried_at timestamp, id bigint")
 VOLUME_DDL = "date date, wallet string, records bigint"
 
+LATEST_KEYS = ["wallet", "symbol"]
+CLOSE_KEYS = ["wallet", "symbol", "bucket"]
+VOLUME_KEYS = ["date", "wallet"]
+
 
 def _lower(stream: DataFrame) -> DataFrame:
     return stream.withColumn("wallet", F.lower("wallet")).withColumn(
@@ -26,11 +31,14 @@ def _lower(stream: DataFrame) -> DataFrame:
 
 
 def _start(updates: DataFrame, out_path: str, checkpoint: str, name: str,
-           interval: str | None) -> StreamingQuery:
+           interval: str | None, schema_ddl: str, newest: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    def fold(spark: SparkSession, before: int) -> None:
+        fold_changelog(spark, out_path, schema_ddl, newest, before)
+
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(out_path))
+        .foreachBatch(changelog_writer(out_path, fold))
         .queryName(name)
     )
     if interval is None:
@@ -54,7 +62,8 @@ def stream_latest(stream: DataFrame, out_path: str, checkpoint: str,
         F.col("b.balance").alias("balance"), F.col("b.queried_at").alias("queried_at"),
         F.col("b.id").alias("id"),
     )
-    return _start(updates, out_path, checkpoint, "latest_balances", interval)
+    return _start(updates, out_path, checkpoint, "latest_balances", interval, LATEST_DDL,
+                  lambda changes: newest_change(changes, LATEST_KEYS))
 
 
 def newest_change(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -72,7 +81,7 @@ def newest_change(changes: DataFrame, keys: list[str]) -> DataFrame:
 def latest_view(spark: SparkSession, out_path: str) -> DataFrame:
     """Current state of :func:`stream_latest`."""
     changes = read_changelog(spark, out_path, LATEST_DDL)
-    return newest_change(changes, ["wallet", "symbol"]).select(
+    return newest_change(changes, LATEST_KEYS).select(
         "wallet", "symbol", "token_address", "balance", "queried_at")
 
 
@@ -106,13 +115,14 @@ def stream_closes(stream: DataFrame, out_path: str, checkpoint: str, grain: str
             F.col("b.queried_at").alias("queried_at"), F.col("b.id").alias("id"),
         )
     )
-    return _start(updates, out_path, checkpoint, f"{grain}_closes", interval)
+    return _start(updates, out_path, checkpoint, f"{grain}_closes", interval, CLOSE_DDL,
+                  lambda changes: newest_change(changes, CLOSE_KEYS))
 
 
 def closes_view(spark: SparkSession, out_path: str, grain: str = "day") -> DataFrame:
     """Current closes of :func:`stream_closes`, named like the batch views."""
     changes = read_changelog(spark, out_path, CLOSE_DDL)
-    return newest_change(changes, ["wallet", "symbol", "bucket"]).select(
+    return newest_change(changes, CLOSE_KEYS).select(
         F.col("bucket").alias(grain), "wallet", "token_address", "symbol", "decimals",
         "balance", "queried_at")
 
@@ -129,12 +139,13 @@ def stream_daily_volume(stream: DataFrame, out_path: str, checkpoint: str,
         _lower(stream).groupBy(utc_day(F.col("queried_at")).alias("date"), "wallet")
         .agg(F.count(F.lit(1)).alias("records"))
     )
-    return _start(updates, out_path, checkpoint, "daily_volume", interval)
+    return _start(updates, out_path, checkpoint, "daily_volume", interval, VOLUME_DDL,
+                  lambda changes: current_view(changes, VOLUME_KEYS))
 
 
 def daily_volume_view(spark: SparkSession, out_path: str) -> DataFrame:
     changes = read_changelog(spark, out_path, VOLUME_DDL)
-    return current_view(changes, ["date", "wallet"]).groupBy("date").agg(
+    return current_view(changes, VOLUME_KEYS).groupBy("date").agg(
         F.sum("records").cast("long").alias("records"),
         F.count(F.lit(1)).alias("unique_wallets"),
     )
