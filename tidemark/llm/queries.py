@@ -12,6 +12,7 @@ from tidemark.llm.decontamination import contamination
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.secret_scan import PATTERNS, secret_spans
+from tidemark.llm.site_quality import document_quality
 from tidemark.llm.source_mix import mix_sources
 from tidemark.llm.token_counts import token_counts
 from tidemark.llm.toxicity import fit_toxicity, toxicity_scores
@@ -93,6 +94,16 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of each document, by the labels of four fifths; the url of a page ends in its document's number."""
+    number = F.regexp_extract("url", r"/([0-9]{1,18})(?:/|\.html)?(?:[?#].*)?$", 1)
+    addresses = _table(spark, root, "pages").select(F.nullif(number, F.lit("")).cast("long").alias("doc_id"), "url")
+    labels = _table(spark, root, "labels").where(~held_out(F.col("doc_id")))
+    return document_quality(_table(spark, root, "documents"), addresses, labels).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "site_share", "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations for training and describe what the result says."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
