@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -28,6 +29,8 @@ PATTERNS = {
 ASSIGNED = 6
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Least length of a string that is judged by novelty.
+JUDGED = 16
 SENSITIVE = re.compile(r"key|auth|bearer|credential|private|passphrase|pwd|signature|cookie|session|secret|token|"
                        r"password", re.IGNORECASE | re.ASCII)
 #: Characters before a candidate in which a sensitive word counts.
@@ -58,19 +61,36 @@ def added_bytes(candidate: str, around: str) -> int:
     return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int, int]]:
+    """(name, start, end) of strings to judge; ``name`` is where the name before an equals sign begins, or ``start``.
+
+    Equals signs at the end are padding, others part names from values.
+    """
+    for m in CANDIDATE.finditer(text):
+        name, end = m.start(), m.start() + len(m[0].rstrip("="))
+        if (sign := text.find("=", name, end)) < 0:
+            yield name, name, m.end()
+        while sign >= 0:
+            start = sign + 1
+            sign = text.find("=", start, end)
+            stop = m.end() if sign < 0 else sign
+            if stop - start >= JUDGED:
+                yield name, start, stop
+            name = start
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) in characters, by start, then in the order of the kinds; "novel" is last."""
     spans = [(m.start(), k, kind, m.end()) for k, (kind, pattern) in enumerate(PATTERNS.items())
              for m in pattern.finditer(text) if kind != "assign" or len(m[2]) >= ASSIGNED]
     spans.sort()
     starts, reach = [s[0] for s in spans], [0, *accumulate((s[3] for s in spans), max)]
-    for m in CANDIDATE.finditer(text):
-        start, end = m.span()
-        if (m[0].isalpha() or reach[bisect_left(starts, end)] > start
-                or not SENSITIVE.search(text, max(0, start - NEAR), start)):
+    for name, start, end in _candidates(text):
+        if (name == start and text[start:end].isalpha() or reach[bisect_left(starts, end)] > start
+                or not SENSITIVE.search(text, max(0, min(name, start - NEAR)), start)):
             continue
         around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
-        if added_bytes(m[0], around) >= NOVELTY * len(m[0]):
+        if added_bytes(text[start:end], around) >= NOVELTY * (end - start):
             spans.append((start, len(PATTERNS), "novel", end))
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
 
@@ -87,6 +107,6 @@ def secret_spans(documents: DataFrame) -> DataFrame:
 
     Spans are characters from ``start`` up to ``end``: an assignment of a value to
     a sensitive name, an access key id, a long hexadecimal number, or a "novel"
-    string after a sensitive word. Spans of different patterns may overlap.
+    string after a sensitive word or name. Spans of different patterns may overlap.
     """
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scan, _DDL)
