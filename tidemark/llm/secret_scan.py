@@ -61,6 +61,14 @@ def added_bytes(candidate: str, around: str) -> int:
     return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
 
 
+def _around(text: str, start: int, end: int) -> str:
+    """The text on both sides of a string, with the string itself blanked wherever it stands again."""
+    string, reach = text[start:end].rstrip("="), AROUND + end - start  # so far that no copy is cut at the edge
+    before, after = (part.replace(string, " " * len(string)) if string else part
+                     for part in (text[max(0, start - reach):start], text[end:end + reach]))
+    return before[-AROUND:] + after[:AROUND]
+
+
 def _candidates(text: str) -> Iterator[tuple[int, int, int]]:
     """(name, start, end) of strings to judge; ``name`` is where the name before an equals sign begins, or ``start``.
 
@@ -89,7 +97,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         if (name == start and text[start:end].isalpha() or reach[bisect_left(starts, end)] > start
                 or not SENSITIVE.search(text, max(0, min(name, start - NEAR)), start)):
             continue
-        around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
+        around = _around(text, start, end)
         if added_bytes(text[start:end], around) >= NOVELTY * (end - start):
             spans.append((start, len(PATTERNS), "novel", end))
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
