@@ -11,7 +11,10 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
+from random import Random
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import zstandard
@@ -37,8 +40,14 @@ SENSITIVE = re.compile(r"key|auth|bearer|credential|private|passphrase|pwd|signa
 NEAR = 40
 #: Characters on each side that prime the compressor.
 AROUND = 2_000
-#: Bytes that a reported string adds per character, at least.
+#: Share of the bytes of a random string that a reported one adds, at least.
 NOVELTY = 0.8
+#: Alphabets of keys; a string is compared with random ones of the first that has all its characters.
+ALPHABETS = tuple(map(frozenset, (
+    digits, digits + "abcdef", digits + "ABCDEF", digits + ascii_lowercase, digits + ascii_uppercase,
+    digits + ascii_letters, digits + ascii_letters + "+/", digits + ascii_letters + "+/_-")))
+#: Characters up to which random strings are measured; longer ones add in proportion.
+MEASURED = 4_096
 
 #: Usual identifiers and words of code and settings.
 IDENTIFIERS = (
@@ -61,6 +70,22 @@ def added_bytes(candidate: str, around: str) -> int:
     return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
 
 
+@lru_cache(maxsize=None)
+def _measured(alphabet: int, length: int) -> int:
+    drawn = Random(length).choices(sorted(ALPHABETS[alphabet]), k=length)
+    return added_bytes("".join(drawn), "")
+
+
+def random_bytes(string: str) -> float:
+    """Bytes that a random string of the same alphabet and length adds.
+
+    Long strings are coded by character: base64 then takes six bits each, hexadecimal four.
+    """
+    used = set(string.rstrip("="))
+    alphabet = next(k for k, letters in enumerate(ALPHABETS) if used <= letters)
+    return _measured(alphabet, min(len(string), MEASURED)) * max(1.0, len(string) / MEASURED)
+
+
 def _around(text: str, start: int, end: int) -> str:
     """The text on both sides of a string, with the string itself blanked wherever it stands again."""
     string, reach = text[start:end].rstrip("="), AROUND + end - start  # so far that no copy is cut at the edge
@@ -98,7 +123,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
                 or not SENSITIVE.search(text, max(0, min(name, start - NEAR)), start)):
             continue
         around = _around(text, start, end)
-        if added_bytes(text[start:end], around) >= NOVELTY * (end - start):
+        added = added_bytes(text[start:end], around)
+        if added >= NOVELTY * (end - start) or added >= NOVELTY * random_bytes(text[start:end]):
             spans.append((start, len(PATTERNS), "novel", end))
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
 
