@@ -16,7 +16,7 @@ The join is exact and needs no pair of documents outside a common neighbourhood:
    anchors. Each chunk is a T-occurrence search (:mod:`overlap_search`) that
    returns the links of a spanning forest, not all pairs.
 4. In neighbourhoods of several chunks, texts outside the component that most
-   belong to are searched for in all chunks.
+   belong to are searched for in all chunks, one pair of chunks at a time.
 """
 
 from __future__ import annotations
@@ -174,6 +174,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, length: int =
     links = links.union(equal_to.where("doc_id != component"))
     cut = dealt.where("n_chunks > 1")
     if not cut.isEmpty():
+        cut = cut.join(profiles.select("doc_id", "n_shingles"), "doc_id")
         links = stored(components(links), "known-groups")
         links = links.union(_links_between_chunks(cut, links, sets, percent))
     return (profiles.select("doc_id", "n_shingles")
@@ -185,12 +186,50 @@ def _links_between_chunks(cut: DataFrame, groups: DataFrame, sets: DataFrame, pe
     """Links of documents that lie in different chunks and aren't connected yet.
 
     Of two such documents, one at least is outside the neighbourhood's largest
-    component; those go to all chunks. ``groups`` are the components so far.
+    component. ``groups`` are the components so far.
     """
     placed = (cut.join(groups.toDF("doc_id", "component"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     counts = placed.groupBy("hub", "component").agg(F.count("*").alias("rows"))
     largest = stored(counts.groupBy("hub").agg(F.max_by("component", F.struct("rows", "component")).alias("largest")),
                      "largest-components")
-    placed = stored(placed.join(largest, "hub"), "placed")
-    return _links(_in_chunks(placed, F.col("component") != F.col("largest")), sets, percent)
+    placed = placed.join(largest, "hub").withColumn("outside", F.col("component") != F.col("largest"))
+    return (_chunk_pairs(placed, percent).join(sets, "doc_id").groupBy("hub", "first", "outside", "second")
+            .applyInPandas(_search_pair(percent), "a long, b long"))
+
+
+def _chunk_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """(hub, first, outside, second, side, doc_id, component): the documents of each pair of chunks to search.
+
+    Documents outside the largest component, and those in it, are cut into
+    chunks by size. Each chunk of the former meets itself, those after it and all
+    of the latter, but for chunks whose sizes are too far apart for a link.
+    """
+    by_size = Window.partitionBy("hub", "outside").orderBy("n_shingles", "doc_id")
+    parts = stored(placed.select("hub", "outside", "doc_id", "component", "n_shingles",
+                                 F.floor((F.row_number().over(by_size) - 1) / CHUNK).alias("part")), "parts")
+    sizes = stored(parts.groupBy("hub", "outside", "part")
+                   .agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high")), "part-sizes")
+    firsts = sizes.where("outside").select("hub", F.col("part").alias("first"), F.col("low").alias("from"),
+                                           F.col("high").alias("to"))
+    pairs = (firsts.join(sizes.withColumnRenamed("part", "second"), "hub")
+             .where(~F.col("outside") | (F.col("second") >= F.col("first")))
+             .where((F.col("to") * 100 >= F.col("low") * percent) & (F.col("high") * 100 >= F.col("from") * percent))
+             .select("hub", "first", "outside", "second"))
+    columns = ["hub", "first", "outside", "second", "side", "doc_id", "component"]
+    left = (parts.where("outside").drop("outside").withColumnRenamed("part", "first")
+            .join(pairs, ["hub", "first"]).withColumn("side", F.lit(0)))
+    right = (parts.withColumnRenamed("part", "second")
+             .join(pairs.where(~F.col("outside") | (F.col("first") != F.col("second"))), ["hub", "outside", "second"])
+             .withColumn("side", F.lit(1)))
+    return left.select(columns).union(right.select(columns))
+
+
+def _search_pair(percent: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("side", kind="stable")
+        ids, split = rows["doc_id"].tolist(), int((rows["side"] == 0).sum())
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        found = spanning_links(sets, rows["component"].tolist(), percent, split if split < len(ids) else None)
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
+    return run

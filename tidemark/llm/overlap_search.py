@@ -74,13 +74,15 @@ def divide_skip(lists: list[np.ndarray], least: int, wanted: Callable[[np.ndarra
     return ids[reach], counts[reach]
 
 
-def spanning_links(sets: list[np.ndarray], labels: list[int], percent: int) -> list[tuple[int, int]]:
+def spanning_links(sets: list[np.ndarray], labels: list[int], percent: int, split: int | None = None
+                   ) -> list[tuple[int, int]]:
     """Links that connect the sets as all links would, as pairs of positions.
 
     Two sets (of distinct members) are linked when the shared members are
     ``percent`` of all their members or more. ``labels`` are known components:
     sets of one label count as connected already. Each set is searched among
-    those before it; sets that it is connected to meanwhile are passed over.
+    those before it; sets that it is connected to meanwhile are passed over. With
+    ``split``, the sets from there on are searched among those before it only.
     """
     first: dict[int, int] = {}
     parent = [first.setdefault(label, k) for k, label in enumerate(labels)]
@@ -104,8 +106,12 @@ def spanning_links(sets: list[np.ndarray], labels: list[int], percent: int) -> l
     place[order] = np.arange(len(members))
     begin = begins[np.searchsorted(begins, place, "right") - 1]
 
+    if split is not None:
+        early = np.concatenate([[0], np.cumsum(owners < split)])
+        place = begin + early[place] - early[begin]
+
     links = []
-    for k in range(1, len(sets)):
+    for k in range(split or 1, len(sets)):
         own = slice(ends[k] - sizes[k], ends[k])
         from_, to = begin[own], place[own]  # the part of each list before this set
         filled = np.flatnonzero(to > from_)
