@@ -21,15 +21,21 @@ from tidemark.llm.word_hashes import word_hashes
 TRAINING_ROWS = 20_000
 #: Training documents that hold a term at least, for the term to count.
 TERM_DOCUMENTS = 3
-#: Likelihood ratio by which a term's share of toxic documents differs from all, at least
+#: Likelihood ratio by which a term's share of toxic documents differs from all, for it to be fitted first
 #: (chance passes 10.8 once in a thousand terms).
 TELLING = 10.8
+#: Error up to which a text teaches the other terms nothing.
+SETTLED = 0.1
+#: Start of their squared slopes: a text has hundreds of them, which all move at once.
+GENTLE = (1.0, 1e-2)
 #: Bytes of a word's beginning that are a term of their own.
 STEM = 4
 #: Length of the vectors, steps of the fit, rows of a step, step size.
 FACTORS, STEPS, BATCH, RATE = 4, 4_000, 128, 0.5
 #: Pull of the weights, and of the vectors, towards zero in each step.
 SPARSE, SMALL = 1e-5, 1e-3
+#: Length of a vector up to which a term without weight is left out.
+NEGLIGIBLE = 1e-3
 
 #: Words are letters, digits and all characters beyond ASCII.
 SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -55,6 +61,10 @@ def _terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray
     return rows[new], terms[new]
 
 
+def _chance(logits: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+
+
 class FactorizationMachine:
     """Terms (sorted hashes) with weights and vectors, and a bias."""
 
@@ -63,30 +73,44 @@ class FactorizationMachine:
         self.weights = np.zeros(len(terms))
         self.vectors = np.random.default_rng(5).normal(0, 0.01, (len(terms), FACTORS))
 
-    def _sums(self, rows: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    def _scores(self, rows: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
         vectors = self.vectors[at]
         sums = np.stack([np.bincount(rows, vectors[:, f], n) for f in range(FACTORS)], 1)
         alone = np.bincount(rows, (vectors ** 2).sum(1), n)
         logits = self.bias + np.bincount(rows, self.weights[at], n) + ((sums ** 2).sum(1) - alone) / 2
-        return 1 / (1 + np.exp(-np.clip(logits, -30, 30))), sums
+        return _chance(logits)
+
+    def fit(self, rows: np.ndarray, at: np.ndarray, labels: np.ndarray, settled: float,
+            start: tuple[float, float]) -> None:
+        """AdaGrad on the log loss; ``rows`` ascend, ``at`` are positions in ``terms``.
 
-    def fit(self, rows: np.ndarray, at: np.ndarray, labels: np.ndarray) -> None:
-        """AdaGrad on the log loss; ``rows`` ascend, ``at`` are positions in ``terms``."""
+        Texts whose score is off by ``settled`` or less change nothing. The larger
+        ``start``, for weights and vectors, the smaller are the first steps.
+        """
         size = len(self.terms)
-        seen_w, seen_v, seen_b = np.full(size, 1e-6), np.full((size, FACTORS), 1e-6), 1e-6
+        seen_w, seen_v, seen_b = np.full(size, start[0]), np.full((size, FACTORS), start[1]), start[0]
         begins = np.searchsorted(rows, np.arange(0, len(labels) + BATCH, BATCH))
-        random = np.random.default_rng(7)
+        random, place = np.random.default_rng(7), np.zeros(size, np.int64)
         for _ in range(-(-STEPS // max(1, len(begins) - 1))):
             for b in random.permutation(len(begins) - 1):
                 own, part = at[begins[b]:begins[b + 1]], rows[begins[b]:begins[b + 1]] - b * BATCH
                 truth = labels[b * BATCH:(b + 1) * BATCH]
-                scores, sums = self._sums(part, own, len(truth))
-                error = (scores - truth) / len(truth)
-                used, place = np.unique(own, return_inverse=True)
-                slope = np.bincount(place, error[part], len(used))
-                turn = error[part, None] * (sums[part] - self.vectors[own])
-                turn = np.stack([np.bincount(place, turn[:, f], len(used)) for f in range(FACTORS)], 1)
-                turn += SMALL * self.vectors[used]
+                place[own] = 1
+                used = np.flatnonzero(place)
+                place[used] = np.arange(len(used))
+                holds = np.zeros((len(truth), len(used)), np.float32)  # which text has which term
+                holds[part, place[own]] = 1
+                place[used] = 0
+                vectors = self.vectors[used]
+                sums = holds @ np.column_stack([vectors, self.weights[used] - (vectors ** 2).sum(1) / 2]).astype(np.float32)
+                sums, alone = sums[:, :FACTORS].astype(float), sums[:, FACTORS]
+                error = (_chance(self.bias + alone + (sums ** 2).sum(1) / 2) - truth) / len(truth)
+                error[np.abs(error) * len(truth) <= settled] = 0
+                if not error.any():
+                    continue
+                slopes = (np.column_stack([error, error[:, None] * sums]).astype(np.float32).T @ holds).T.astype(float)
+                slope = slopes[:, 0]
+                turn = slopes[:, 1:] - slope[:, None] * vectors + SMALL * vectors
                 seen_w[used] += slope ** 2
                 seen_v[used] += turn ** 2
                 seen_b += error.sum() ** 2
@@ -96,9 +120,15 @@ class FactorizationMachine:
                 self.vectors[used] -= RATE / 10 * turn / np.sqrt(seen_v[used])
                 self.bias -= RATE * error.sum() / np.sqrt(seen_b)
 
+    def extended(self, terms: np.ndarray) -> FactorizationMachine:
+        """The same model over more ``terms``, all of its own included."""
+        large, own = FactorizationMachine(terms), np.searchsorted(terms, self.terms)
+        large.bias, large.weights[own], large.vectors[own] = self.bias, self.weights, self.vectors
+        return large
+
     def pruned(self) -> FactorizationMachine:
-        """Without the terms whose weight is zero."""
-        keep = self.weights != 0
+        """Without the terms whose weight is zero and whose vector is next to zero."""
+        keep = (self.weights != 0) | ((self.vectors ** 2).sum(1) > NEGLIGIBLE ** 2)
         small = FactorizationMachine(self.terms[keep])
         small.bias, small.weights, small.vectors = self.bias, self.weights[keep], self.vectors[keep]
         return small
@@ -107,7 +137,7 @@ class FactorizationMachine:
         if not len(self.terms):
             return np.full(len(texts), 1 / (1 + np.exp(-self.bias)))
         rows, terms = _terms(texts, self.terms)
-        return self._sums(rows, np.searchsorted(self.terms, terms), len(texts))[0]
+        return self._scores(rows, np.searchsorted(self.terms, terms), len(texts))
 
 
 def _telling(toxic: np.ndarray, counts: np.ndarray, share: float) -> np.ndarray:
@@ -123,11 +153,14 @@ def fit_texts(texts: pa.Array, labels: np.ndarray) -> FactorizationMachine:
     rows, terms = _terms(texts)
     share = float(np.clip(labels.mean(), 1e-3, 1 - 1e-3)) if len(labels) else 1e-3
     known, at, counts = np.unique(terms, return_inverse=True, return_counts=True)
-    telling = _telling(np.bincount(at, labels[rows], len(known)), counts, share)
-    keep = telling[at]
-    model = FactorizationMachine(known[telling])
+    model = FactorizationMachine(known[:0])
     model.bias = float(np.log(share / (1 - share)))
-    model.fit(rows[keep], (np.cumsum(telling) - 1)[at[keep]], labels.astype(float))
+    # Terms that tell alone come first, so that the others only learn what those leave open.
+    telling = _telling(np.bincount(at, labels[rows], len(known)), counts, share)
+    for chosen, settled, start in ((telling, 0.0, (1e-6, 1e-6)), (counts >= TERM_DOCUMENTS, SETTLED, GENTLE)):
+        keep = chosen[at]
+        model = model.extended(known[chosen])
+        model.fit(rows[keep], (np.cumsum(chosen) - 1)[at[keep]], labels.astype(float), settled, start)
     return model.pruned()
 
 
