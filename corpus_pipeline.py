@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import contamination
 from tidemark.llm.exact_dedup import without_duplicates
 from tidemark.llm.near_duplicates import near_duplicate_groups
-from tidemark.llm.source_mix import mix_sources
+from tidemark.llm.source_mix import mix_sources, mixed_text
 from tidemark.llm.store import stored
 from tidemark.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -40,9 +41,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of the mix, with the number of words to take of each (repeats counted)."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "taken")
-    return docs.drop("taken").join(taken, "doc_id")
+    """Documents of the mix with the text that it takes of each, repeats included, and its number of words."""
+    chosen = mix_sources(docs).where("taken > 0").select("doc_id", "taken", "times", "ranges")
+    text = mixed_text("text", "times", "ranges.begin", "ranges.end")
+    mixed = docs.drop("taken", "times", "ranges").join(chosen, "doc_id").withColumn("text", text)
+    if "n_chars" in docs.columns:
+        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed.drop("times", "ranges")
 
 
 STAGES = [

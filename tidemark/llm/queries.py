@@ -44,7 +44,7 @@ def duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes of each document."""
-    return mix_sources(_table(spark, root, "documents")).drop("source")
+    return mix_sources(_table(spark, root, "documents")).drop("source", "times", "ranges")
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

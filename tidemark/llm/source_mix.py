@@ -8,8 +8,11 @@ shard's quota says.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidemark.llm.store import stored
 
@@ -17,6 +20,8 @@ from tidemark.llm.store import stored
 BLOCK = 32
 #: Words that a shard of a source holds, about.
 SHARD = 1 << 20
+#: A word and the white space after it.
+WORD = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 #: A prime: steps of this many blocks visit every block of a shard once.
 STRIDE = 2_654_435_761
 
@@ -87,11 +92,13 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
                 most: int = 2, seed: int = 17) -> DataFrame:
-    """(doc_id, source, size, source_size, target, taken) for every document.
+    """(doc_id, source, size, source_size, target, taken, times, ranges) for every document.
 
     ``size`` counts the words of the text (0 for null), ``taken`` those that the
     mix takes, repeats counted: at most ``most`` times ``size``. ``target`` is the
-    source's (:func:`source_targets`). The same rows and seed give the same mix.
+    source's (:func:`source_targets`). The mix holds the whole text ``times`` times
+    and the words of ``ranges`` (from ``begin`` up to ``end``) once more;
+    :func:`mixed_text` writes them. The same rows and seed give the same mix.
     """
     sizes = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source",
                                     word_count(F.col("text")).alias("size")), "sizes")
@@ -116,23 +123,32 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     placed = dealt.join(quotas, F.col("of").eqNullSafe(F.col("_of")) & (F.col("shard") == F.col("_shard")))
     line = Window.partitionBy("of", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     placed = placed.withColumn("end", F.sum("size").over(line)).withColumn("begin", F.col("end") - F.col("size"))
-    return placed.select("doc_id", "source", "size", "source_size", "target", _taken(seed).alias("taken"))
+    chosen = placed.withColumn("times", F.when(F.col("size") > 0, F.floor(F.col("quota") / F.col("n_blocks")))
+                               .otherwise(0).cast("long")).withColumn("ranges", _ranges(seed))
+    taken = F.aggregate("ranges", F.col("times") * F.col("size"), lambda total, r: total + r["end"] - r["begin"])
+    return chosen.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "times", "ranges")
 
 
-def _taken(seed: int) -> Column:
-    """Words of a document in the blocks that its shard's quota picks.
+def _ranges(seed: int) -> Column:
+    """Words of a document in the blocks that are taken once more than all others.
 
     The quota takes all blocks as often as it can, and the rest along the walk.
     """
     first = F.pmod(F.xxhash64(F.lit(seed), "of", "shard"), "n_blocks")
     rest = F.col("quota") % F.col("n_blocks")
-
-    def in_block(total: Column, block: Column) -> Column:
-        words = F.least("end", (block + 1) * BLOCK) - F.greatest("begin", block * BLOCK)
-        picked = (block * STRIDE % F.col("n_blocks") + first) % F.col("n_blocks") < rest
-        return total + F.when(picked, words).otherwise(F.lit(0).cast("long"))
-
     blocks = F.sequence(F.floor(F.col("begin") / BLOCK), F.floor((F.col("end") - 1) / BLOCK))
-    once = F.aggregate(blocks, F.lit(0).cast("long"), in_block)
-    return F.when(F.col("size") > 0, F.floor(F.col("quota") / F.col("n_blocks")) * F.col("size") + once).otherwise(
-        F.lit(0)).cast("long")
+    picked = F.filter(blocks, lambda b: (b * STRIDE % F.col("n_blocks") + first) % F.col("n_blocks") < rest)
+    words = F.transform(picked, lambda b: F.struct(
+        (F.greatest("begin", b * BLOCK) - F.col("begin")).alias("begin"),
+        (F.least("end", (b + 1) * BLOCK) - F.col("begin")).alias("end")))
+    return F.when(F.col("size") > 0, words).otherwise(F.array().cast("array<struct<begin:bigint,end:bigint>>"))
+
+
+@F.udf(StringType())
+def mixed_text(text: str | None, times: int, begins: list[int], ends: list[int]) -> str:
+    """``text`` repeated ``times`` times, then its words in the ranges, with the white space after them."""
+    copies = [text or ""] * times
+    if begins:
+        words = WORD.findall(text or "")
+        copies.append("".join("".join(words[a:b]) for a, b in zip(begins, ends)))
+    return "\n".join(copies)
