@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from tidemark.llm.chat_format import conversation_digests, format_turns
 from tidemark.llm.decontamination import contamination
 from tidemark.llm.exact_dedup import exact_duplicates
+from tidemark.llm.exact_search import exact_top_k
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.secret_scan import PATTERNS, secret_spans
 from tidemark.llm.site_quality import document_quality
 from tidemark.llm.source_mix import mix_sources
+from tidemark.llm.token_alignment import token_links
 from tidemark.llm.token_counts import token_counts
 from tidemark.llm.toxicity import fit_toxicity, toxicity_scores
 from tidemark.llm.url_filter import Rule, judge_urls
+from tidemark.llm.whitening import whiten
 
 #: What a crawl of these sites takes: English pages only from the listed mirrors.
 URL_RULES = (
@@ -108,3 +111,20 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations for training and describe what the result says."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return conversation_digests(format_turns(conversations, ranks), ranks)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every twentieth embedding."""
+    return exact_top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding along the four directions of greatest variance, scaled to variance 1."""
+    return whiten(_table(spark, root, "embeddings"))
+
+
+def linked_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of word pieces line up in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_links(_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                       os.path.join(folder, "piece_bpe_32k.model"))
