@@ -29,8 +29,8 @@ from tidemark.llm.store import stored
 
 #: Tokens after which a long text is entered again, about.
 LANE = 2_048
-#: Texts that are merged together, and bytes after which a smaller batch is merged.
-TEXTS, BYTES = 4_096, 16 << 20
+#: Characters of the texts that are merged together, about; some 200 bytes of memory each.
+MERGED = 1 << 20
 #: Pairs of linked ids that are broadcast (some 20 bytes each); more are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
 
@@ -274,7 +274,7 @@ def _parts(texts: list[str]) -> Iterator[tuple[int, int]]:
     """Ranges of texts to merge together."""
     begin = size = 0
     for k, text in enumerate(texts):
-        if k > begin and (k - begin == TEXTS or size + len(text) > BYTES):
+        if k > begin and size + len(text) > MERGED:
             yield begin, k
             begin, size = k, 0
         size += len(text)
