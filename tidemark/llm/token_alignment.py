@@ -20,6 +20,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +30,13 @@ from tidemark.llm.store import stored
 
 #: Tokens after which a long text is entered again, about.
 LANE = 2_048
-#: Characters of the texts that are merged together, about; some 200 bytes of memory each.
+#: Bytes of the texts that are merged together, about; each takes some 200 bytes of memory.
 MERGED = 1 << 20
 #: Pairs of linked ids that are broadcast (some 20 bytes each); more are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
 
 #: Characters of parts whose tokens a Python worker remembers.
-REMEMBERED = 10_000_000
+REMEMBERED = 5_000_000
 #: A space after another character that isn't white space.
 _SPACE = re.compile(r" (?<=\S )")
 #: Ids are below 2^20.
@@ -270,16 +271,15 @@ def _encoder(specification: str, model: bytes) -> PairEncoder:
     return PairEncoder(Vocabulary.byte_level(specification), Vocabulary.pieces(model))
 
 
-def _parts(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts to merge together."""
-    begin = size = 0
-    for k, text in enumerate(texts):
-        if k > begin and size + len(text) > MERGED:
-            yield begin, k
-            begin, size = k, 0
-        size += len(text)
-    if texts:
-        yield begin, len(texts)
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows whose texts are merged together."""
+    reached = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+    begin = 0
+    while begin < len(batch):
+        before = reached[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(reached, before + MERGED, "right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
 
 
 def aligned_tokens(documents: DataFrame, byte_level_file: str, pieces_file: str) -> DataFrame:
@@ -298,11 +298,10 @@ def aligned_tokens(documents: DataFrame, byte_level_file: str, pieces_file: str)
     def run(batches):
         encoder = _encoder(*files.value)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for begin, end in _parts(texts):
-                columns = align(texts[begin:end], encoder)
+            for part in _parts(batch):
+                columns = align([t or "" for t in part.column("text").to_pylist()], encoder)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[begin:end], *(pa.array(columns[f.name], f.type) if f.name != "links" else
+                    [part.column("doc_id"), *(pa.array(columns[f.name], f.type) if f.name != "links" else
                                                           columns["links"] for f in list(_ALIGNED)[1:])], schema=_ALIGNED)
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, _ALIGNED_DDL)
