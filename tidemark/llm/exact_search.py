@@ -32,6 +32,8 @@ SLICES = 2
 BLOCK = 1 << 16
 #: Scores that a task holds at once, about.
 HELD = 1 << 22
+#: Scores beyond this, which the type long holds, stop there.
+LONG = (1 << 63) - 1
 
 _GATHERED = pa.schema([("query_id", pa.int64()), ("scores", pa.list_(pa.int64()))])
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
@@ -71,7 +73,7 @@ def _gather(k: int, width: int):
                 scores = sum(np.take_along_axis(part, places, 1) for part in lists)
                 scores[:, 1:][places[:, 1:] == places[:, :-1]] = -np.inf  # on several lists
                 best = -np.sort(-scores, axis=1)[:, :k]
-                gathered += [[int(s) for s in row if s > -np.inf] for row in best.tolist()]
+                gathered += [[min(int(s), LONG) for s in row if s >= -LONG] for row in best.tolist()]
         return pa.Table.from_arrays([pa.array(ids[:len(gathered)]), pa.array(gathered, _GATHERED.types[1])],
                                     schema=_GATHERED)
     return run
@@ -94,7 +96,7 @@ def _resolve(k: int, width: int):
             row, place, scores = row[order], place[order], scores[order]
             rank = np.arange(len(row)) - np.searchsorted(row, row)
             row, place, scores = (part[rank < k] for part in (row, place, scores))
-            found.append((ids[some][row], given[place], np.array([int(s) for s in scores.tolist()], np.int64)))
+            found.append((ids[some][row], given[place], np.array([max(-LONG, min(int(s), LONG)) for s in scores.tolist()], np.int64)))
         return pa.Table.from_arrays([pa.array(np.concatenate(part)) for part in zip(*found)], schema=_FOUND)
     return run
 
