@@ -53,7 +53,9 @@ def scale_raw(raw_balance: Column, decimals: Column) -> Column:
     """
     digits_only = raw_balance.rlike(r"^[0-9]+\z")
     shifted = F.concat(raw_balance, F.lit("E-"), decimals.cast("string"))
-    return F.when(digits_only & decimals.isNotNull(), exact_decimal(shifted))
+    # With so few decimals nothing can be rounded, and the cast alone refuses what is too large.
+    plain = F.when(decimals.between(0, FRAC_DIGITS), shifted.try_cast(BALANCE))
+    return F.when(digits_only & decimals.isNotNull(), plain.otherwise(exact_decimal(shifted)))
 
 
 def plain_decimal_text(col: Column) -> Column:

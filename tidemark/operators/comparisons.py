@@ -55,12 +55,12 @@ def _exceeds(moved, amount, factor: Decimal):
     _, digits, exponent = factor.as_tuple()
     times = int("".join(map(str, digits))) * 10 ** max(0, exponent)
     of = 10 ** max(0, -exponent)
-    x_int, x_frac = _scaled_parts(moved, F.lit(Decimal(of)), f"decimal({len(str(of))},0)")
-    y_int, y_frac = _scaled_parts(amount, F.lit(Decimal(times)), f"decimal({len(str(times))},0)")
+    x_int, x_frac = scaled_parts(moved, F.lit(Decimal(of)), f"decimal({len(str(of))},0)")
+    y_int, y_frac = scaled_parts(amount, F.lit(Decimal(times)), f"decimal({len(str(times))},0)")
     return (x_int > y_int) | ((x_int == y_int) & (x_frac > y_frac))
 
 
-def _scaled_parts(amount, factor, factor_type: str):
+def scaled_parts(amount, factor, factor_type: str):
     """``amount * factor`` (amount >= 0, factor a whole number) as exact parts.
 
     Returns (integer part, fraction in [0, 1)) without ever forming the full
@@ -107,8 +107,8 @@ def _rounded_percent(current, base):
     whole, left = _whole_ratio(change, size)
     cents = (left / size * F.lit(10000)).cast(DecimalType(30, 6))
     on_half = (cents - F.floor(cents)) == F.lit(Decimal("0.5"))
-    x_int, x_frac = _scaled_parts(left, F.lit(100000), "decimal(6,0)")
-    y_int, y_frac = _scaled_parts(size, cents * F.lit(10), "decimal(19,0)")
+    x_int, x_frac = scaled_parts(left, F.lit(100000), "decimal(6,0)")
+    y_int, y_frac = scaled_parts(size, cents * F.lit(10), "decimal(19,0)")
     round_up = (x_int > y_int) | ((x_int == y_int) & (x_frac >= y_frac))
     settled = F.when(on_half, F.floor(cents) + F.when(round_up, 1).otherwise(0)).otherwise(F.round(cents, 0))
     percent = (whole.try_cast("decimal(34,0)") * F.lit(100)
@@ -116,14 +116,15 @@ def _rounded_percent(current, base):
     return F.when((current < base) != (base < 0), F.lit(0) - percent).otherwise(percent).cast(DecimalType(38, 2))
 
 
-def significant_moves(df: DataFrame, as_of, threshold=Decimal("0.1")) -> DataFrame:
+def significant_moves(df: DataFrame, as_of, threshold=Decimal("0.1"), ordered: bool = True) -> DataFrame:
     """Pairs whose balance moved more than ``threshold`` in about a day.
 
     Current is the newest row in ``[as_of - 2h, as_of]``, previous the newest
     in ``[as_of - 26h, as_of - 23h]``.  Pairs need both and a non-zero
     previous balance; the test ``|current - previous| > threshold * previous``
     is done in decimal, so 0.70 -> 0.77 does not pass at 10 %.  The percent is
-    rounded half away from zero to two places, exactly.  Largest first.
+    rounded half away from zero to two places, exactly.  Largest first, unless
+    ``ordered`` is false.
     """
     t = Decimal(str(threshold))
     end = utc(as_of)
@@ -142,14 +143,15 @@ def significant_moves(df: DataFrame, as_of, threshold=Decimal("0.1")) -> DataFra
     prev_magnitude = F.when(prev >= 0, prev).otherwise(F.lit(0) - prev)
     kept = agg.filter(_exceeds(moved, prev_magnitude, t))
     percent = _rounded_percent(cur, prev)
-    return kept.select(
+    moves = kept.select(
         "wallet",
         "token_address",
         F.col("cur.symbol").alias("symbol"),
         cur.cast(BALANCE).alias("current_balance"),
         prev.cast(BALANCE).alias("previous_balance"),
         percent.alias("change_percent"),
-    ).orderBy(F.desc("change_percent"), "wallet", "token_address")
+    )
+    return moves.orderBy(F.desc("change_percent"), "wallet", "token_address") if ordered else moves
 
 
 def token_totals(df: DataFrame, as_of, lookback: timedelta = timedelta(hours=1),

@@ -113,13 +113,12 @@ def audit_snapshots(df: DataFrame) -> DataFrame:
         F.when(F.col("day_bucket") != day, "bad_day"),
         F.when(F.col("week_bucket") != utc_week(day), "bad_week")))).alias("problem"))
 
-    sample = [*SERIES, "queried_at"]
+    # A sample has few rows, so windows over one stay small whatever the size of a wallet: one shuffle.
+    sample = Window.partitionBy("wallet", "token_address", "queried_at")
     rows = df.select("id", F.lower("wallet").alias("wallet"), F.lower("token_address").alias("token_address"),
                      "queried_at", "balance")
-    suspects = (rows.groupBy(*sample).agg(F.count("*").alias("n"), (F.min("balance") != F.max("balance")).alias("differ"))
-                .where("n > 1").drop("n"))
-    found = rows.join(suspects, sample)
-    first = found.groupBy(*sample, "balance").agg(F.min("id").alias("first"))
-    among = found.join(first, [*sample, "balance"]).select("id", F.explode(F.array_compact(F.array(
-        F.when(F.col("id") > F.col("first"), "repeat"), F.when(F.col("differ"), "conflict")))).alias("problem"))
+    first = F.min("id").over(Window.partitionBy("wallet", "token_address", "queried_at", "balance"))
+    among = (rows.withColumn("differ", F.min("balance").over(sample) != F.max("balance").over(sample))
+             .withColumn("first", first).select("id", F.explode(F.array_compact(F.array(
+                 F.when(F.col("id") > F.col("first"), "repeat"), F.when(F.col("differ"), "conflict")))).alias("problem")))
     return alone.unionByName(among)

@@ -86,9 +86,10 @@ def latest_by_token(df: DataFrame, wallet: str | None = None, as_of=None) -> Dat
         "wallet", "token_address", "symbol", "balance", "queried_at")
 
 
-def list_wallets(df: DataFrame) -> DataFrame:
-    """Distinct stored wallets, sorted."""
-    return df.select("wallet").distinct().orderBy("wallet")
+def list_wallets(df: DataFrame, ordered: bool = True) -> DataFrame:
+    """Distinct stored wallets, sorted unless ``ordered`` is false."""
+    wallets = df.select("wallet").distinct()
+    return wallets.orderBy("wallet") if ordered else wallets
 
 
 def wallet_activity(df: DataFrame) -> DataFrame:

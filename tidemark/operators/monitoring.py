@@ -35,19 +35,21 @@ def last_run(runs: DataFrame | None, df: DataFrame, as_of) -> DataFrame:
     neither, the answer is null and false.  One row.
     """
     end = F.lit(utc(as_of))
+    if runs is not None:
+        recorded = runs.filter(F.col("last_run_at") <= end)
+        if not recorded.isEmpty():  # the snapshots are then not read at all
+            best = recorded.agg(F.max(_run_key(1, F.col("last_run_at"), F.col("run_id"), ~F.col("succeeded"))).alias("k"))
+            return _outcome(best)
     snap = (
         df.filter(F.col("queried_at") <= end)
         .agg(F.max("queried_at").alias("t"))
         .filter(F.col("t").isNotNull())
         .select(_run_key(0, F.col("t"), F.lit(None), F.lit(False)).alias("k"))
     )
-    candidates = snap
-    if runs is not None:
-        recorded = runs.filter(F.col("last_run_at") <= end).select(
-            _run_key(1, F.col("last_run_at"), F.col("run_id"), ~F.col("succeeded")).alias("k")
-        )
-        candidates = recorded.unionByName(snap)
-    best = candidates.agg(F.max("k").alias("k"))
+    return _outcome(snap.agg(F.max("k").alias("k")))
+
+
+def _outcome(best: DataFrame) -> DataFrame:
     return best.select(
         F.col("k.at").alias("last_run_at"),
         F.coalesce(~F.col("k.failed"), F.lit(False)).alias("last_run_ok"),

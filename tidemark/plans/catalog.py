@@ -20,8 +20,12 @@ from tidemark import schema as S
 from tidemark.functions.buckets import with_buckets
 from tidemark.operators import calls as calls_ops
 from tidemark.operators import closes as closes_ops
-from tidemark.operators import comparisons, history, lookups, monitoring, reports, watchlist
-from tidemark.plans import maintenance, overview, status
+from tidemark.operators import active_wallets as active
+from tidemark.operators import (
+    comparisons, history, instants, interest, lookups, monitoring, reports, watchlist,
+)
+from tidemark.plans import maintenance, overview, repair, status, stored_closes
+from tidemark.plans.history_table import build_history
 from tidemark.plans.ingest import IngestTargets, ingest_run
 from tidemark.session import scratch_path
 from tidemark.sources import tables
@@ -180,7 +184,7 @@ def run_latest_by_token(spark, root):
 
 
 def run_list_wallets(spark, root):
-    return lookups.list_wallets(balances(spark, root))
+    return lookups.list_wallets(balances(spark, root), ordered=False)
 
 
 def run_wallet_activity(spark, root):
@@ -202,7 +206,7 @@ def run_compare_as_of(spark, root):
 
 
 def run_significant_moves(spark, root):
-    return comparisons.significant_moves(balances(spark, root), DEFAULT_AS_OF, Decimal("0.1"))
+    return comparisons.significant_moves(balances(spark, root), DEFAULT_AS_OF, Decimal("0.1"), ordered=False)
 
 
 def run_token_totals(spark, root):
@@ -233,6 +237,49 @@ def run_audit_snapshots(spark, root):
     return history.audit_snapshots(tables.read_table(spark, S.SNAPSHOTS, table_path(root, "token_balances")))
 
 
+def run_rolling_day_change(spark, root):
+    return instants.rolling_change(balances(spark, root))
+
+
+def run_interest_report(spark, root):
+    return interest.interest_report(balances(spark, root))
+
+
+def run_active_wallets(spark, root):
+    """Counts from daily summaries, which are stored first."""
+    path = scratch_path(spark, "wallet-sketches")
+    active.wallet_sketches(balances(spark, root)).write.parquet(path)
+    return active.active_wallets(spark.read.parquet(path))
+
+
+def run_refresh_closes(spark, root):
+    """Stored closes after all snapshots arrived in three batches, by id."""
+    path, df = scratch_path(spark, "stored-closes"), balances(spark, root)
+    low, high = df.agg(F.min("id"), F.max("id")).first()
+    third = 1 if low is None else (high - low) // 3 + 1
+    for k in range(3):
+        begin = (low or 0) + k * third
+        stored_closes.refresh_closes(df.where(F.col("id").between(begin, begin + third - 1)), path)
+    day, week = (stored_closes.read_closes(spark, path, g).withColumn("grain", F.lit(g)) for g in ("day", "week"))
+    return day.unionByName(week).select(
+        "grain", "bucket", "wallet", "symbol", "token_address", "decimals", "balance", "queried_at")
+
+
+def run_build_history(spark, root):
+    base = scratch_path(spark, "history")
+    targets = IngestTargets.under(base)
+    build_history(balances(spark, root), _legacy(spark, root), _calls(spark, root), _wallets(spark, root),
+                  _tokens(spark, root), targets, f"{base}/rejected_legacy")
+    return tables.read_balances(spark, targets.snapshots, lower_wallets=True)
+
+
+def run_repair_snapshots(spark, root):
+    base = scratch_path(spark, "repair")
+    repair.repair_snapshots(tables.read_table(spark, S.SNAPSHOTS, table_path(root, "token_balances")),
+                            f"{base}/token_balances", f"{base}/quarantine", f"{base}/dropped")
+    return tables.read_table(spark, S.SNAPSHOTS, f"{base}/token_balances")
+
+
 def run_downsample_history(spark, root):
     path = scratch_path(spark, "downsampled")
     maintenance.downsample_history_table(balances(spark, root), DEFAULT_AS_OF, path)

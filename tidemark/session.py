@@ -17,6 +17,21 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
 }
 
+#: For streams that keep more keys than executors have memory for: state on local
+#: disk (RocksDB), of which each micro-batch saves only the changes.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def apply_large_state_conf(spark: SparkSession) -> SparkSession:
+    """Set :data:`LARGE_STATE_CONF`, before the first start of a stream; restarts keep the store they began with."""
+    for key, value in LARGE_STATE_CONF.items():
+        spark.conf.set(key, value)
+    return spark
+
 
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     """Set :data:`RECOMMENDED_CONF` on a running session."""

@@ -3,11 +3,12 @@
 Each reader checks the file schema against the declared one before scanning,
 so a file with other columns or types fails loudly instead of being read as
 nulls.  The check costs no extra listing: the checked DataFrame is the one
-that is scanned.
+that is scanned.  Of Parquet tables the footer of every file is looked at.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +38,42 @@ def _check(found: StructType, declared: StructType, path: str) -> None:
         raise SchemaMismatch(f"{path}: unexpected columns {extra}")
 
 
+#: Parquet footers that are read at a time.
+FOOTERS = 32
+
+
+def _check_files(spark: SparkSession, found: DataFrame, declared: StructType) -> None:
+    """Check the columns and types of every Parquet file of a table by its footer."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    parquet = jvm.org.apache.parquet.hadoop
+
+    def layout(uri: str) -> tuple[str, str]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, conf))
+        try:
+            return reader.getFileMetaData().getSchema().toString(), path.toString()
+        finally:
+            reader.close()
+
+    files = found.inputFiles()
+    if len(files) < 2:
+        return  # its schema is the one found
+    with ThreadPoolExecutor(FOOTERS) as pool:
+        layouts = dict(pool.map(layout, files))
+    for file in layouts.values():  # one file for each layout
+        in_path = {part.split("=")[0] for part in file.split("/") if "=" in part}
+        _check(spark.read.parquet(file).schema, StructType([f for f in declared if f.name not in in_path]), file)
+
+
 def read_table(
-    spark: SparkSession, declared: StructType, *paths: str, fmt: str = "parquet"
+    spark: SparkSession, declared: StructType, *paths: str, fmt: str = "parquet", every_file: bool = True
 ) -> DataFrame:
-    """Scan one or more locations of a table with its declared schema."""
+    """Scan one or more locations of a table with its declared schema.
+
+    Raises :class:`SchemaMismatch` if a column is missing, of another type or not
+    declared in any file. ``every_file=False`` looks at one file only, which starts
+    sooner on tables of very many files.
+    """
     if not paths:
         raise ValueError("no table location given")
     frames = []
@@ -54,6 +87,8 @@ def read_table(
                 raise
             found = spark.createDataFrame([], declared)  # a folder that no row was written to
         _check(found.schema, declared, path)
+        if fmt == "parquet" and every_file:
+            _check_files(spark, found, declared)
         frames.append(found.select(*declared.fieldNames()))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -69,7 +104,7 @@ def read_or_empty(spark: SparkSession, declared: StructType | str, path: str) ->
 
 
 def read_balances(spark: SparkSession, *paths: str, fmt: str = "parquet",
-                  lower_wallets: bool = False) -> DataFrame:
+                  lower_wallets: bool = False, every_file: bool = True) -> DataFrame:
     """The snapshot table, with wallet and token address in lower case.
 
     Nothing is dropped, merged or deduplicated.  Every balance query starts
@@ -80,8 +115,9 @@ def read_balances(spark: SparkSession, *paths: str, fmt: str = "parquet",
     ``lower_wallets`` says that the table stores wallets in lower case, as the
     writers of this package do. Filters on one wallet then compare the stored
     column and reach the scan, where file statistics skip other wallets.
+    ``every_file`` is as in :func:`read_table`.
     """
-    df = read_table(spark, S.SNAPSHOTS, *paths, fmt=fmt)
+    df = read_table(spark, S.SNAPSHOTS, *paths, fmt=fmt, every_file=every_file)
     if not lower_wallets:
         df = df.withColumn("wallet", F.lower("wallet"))
     return df.withColumn("token_address", F.lower("token_address"))

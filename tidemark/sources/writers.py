@@ -105,10 +105,18 @@ def numbered_snapshots(batch: DataFrame, id_floor: int, stable: bool = False) ->
     )
 
 
+#: Parquet Bloom filters, for lookups of one wallet or token whose value lies within a file's range.
+#: The numbers are distinct values of a row group; more make a filter weaker, never wrong.
+LOOKUP_FILTERS = {
+    "parquet.bloom.filter.enabled#wallet": "true", "parquet.bloom.filter.expected.ndv#wallet": "10000",
+    "parquet.bloom.filter.enabled#token_address": "true", "parquet.bloom.filter.expected.ndv#token_address": "1000",
+}
+
+
 def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Append ``rows`` to the table at ``path``; no rows write nothing."""
     if not rows.isEmpty():
-        clustered(rows, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+        clustered(rows, partition_by).write.mode("append").options(**LOOKUP_FILTERS).partitionBy(*partition_by).parquet(path)
 
 
 def append_balances(batch: DataFrame, path: str, id_floor: int,
@@ -128,7 +136,7 @@ def append_balances(batch: DataFrame, path: str, id_floor: int,
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None,
               fmt: str = "parquet") -> None:
     """Write a result to a location that must not exist yet (never in place)."""
-    writer = clustered(df, partition_by or []).write.mode("errorifexists").format(fmt)
+    writer = clustered(df, partition_by or []).write.mode("errorifexists").options(**LOOKUP_FILTERS).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
