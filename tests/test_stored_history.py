@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import timedelta
+from decimal import localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,7 +149,9 @@ def test_interest_is_kept_apart(spark):
 def test_interest_balances_over_the_tables(spark, data_dir):
     df = catalog.balances(spark, f"{data_dir}/sf0.01")
     report = interest_report(df)
-    assert report.where("opening_balance + interest + deposits - withdrawals != closing_balance or interest < 0").count() == 0
+    with localcontext(prec=60):  # more digits than Spark's sums keep
+        assert all(r.opening_balance + r.interest + r.deposits - r.withdrawals == r.closing_balance and r.interest >= 0
+                   for r in report.collect())
     assert report.count() == df.select("wallet", "token_address", "week_bucket").distinct().count()
 
 
