@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tidemark.llm import url_filter
-from tidemark.llm.chat_format import CONTROLS, conversation_digests, escape, format_turns, unescape
+from tidemark.llm.chat_format import CONTROLS, ChatCodec, conversation_digests, escape, format_turns, unescape
 from tidemark.llm.url_filter import Rule, RuleIndex, index_bytes, judge, judge_urls, split_url
 
 
@@ -33,6 +33,15 @@ def test_conversations_read_back(spark):
     assert conversation_digests(format_turns(df.limit(0), ranks), ranks).count() == 0
 
 
+@pytest.mark.parametrize("letter", [" ", "\n", "a", "\\"])
+def test_millions_of_equal_letters_read_back(letter):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        codec = ChatCodec(file.read())
+    text = letter * 5_000_000
+    role, said = codec.decode(codec.encode("user", text, True)[0])
+    assert (role, unescape(said)) == ("user", text)
+
+
 RULES = [Rule("com", "/", "allow"), Rule("ads.com", "/", "block"), Rule("b.org", "/x/", "block")]
 
 

@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,9 @@ TURN, SAYS, END = CONTROLS = ("<turn>", "<says>", "</turn>")
 #: How the vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Characters that are encoded at a time; the splitting of much longer runs of white space fails.
+SLICE = 100_000
+
 _GUARDED = re.compile(rf"(?<!\\)(\\*+)({'|'.join(CONTROLS)}|\Z)")
 _DDL = "conv_id long, turn long, role string, text string, ids array<int>, learned array<boolean>"
 _DIGESTS = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
@@ -49,10 +52,14 @@ class ChatCodec:
         self.encoding = tiktoken.Encoding("chat", pat_str=SPLIT, mergeable_ranks=pairs, special_tokens={})
         self.turn, self.says, self.end = range(len(pairs), len(pairs) + len(CONTROLS))
 
+    def ids(self, text: str) -> list[int]:
+        """Ids that spell ``text``."""
+        slices = (text[k:k + SLICE] for k in range(0, len(text), SLICE))
+        return list(chain.from_iterable(map(self.encoding.encode_ordinary, slices)))
+
     def encode(self, role: str, text: str, learned: bool) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a turn, and which of them are learned: the text's, if ``learned``."""
-        parts = [[self.turn], self.encoding.encode_ordinary(escape(role)), [self.says],
-                 self.encoding.encode_ordinary(escape(text)), [self.end]]
+        parts = [[self.turn], self.ids(escape(role)), [self.says], self.ids(escape(text)), [self.end]]
         bounds = np.cumsum([0] + [len(p) for p in parts])
         change = np.zeros(bounds[-1] + 1, np.int8)
         np.add.at(change, bounds[3:5], [learned, -int(learned)])

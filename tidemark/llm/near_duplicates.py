@@ -89,15 +89,15 @@ def _shingle_sets(length: int):
 
 def _neighbours(profiles: DataFrame, percent: int) -> DataFrame:
     """(hub, doc_id): the documents of each neighbourhood, its hub included."""
-    posted = profiles.select("doc_id", "n_shingles", F.explode("posted").alias("shingle"))
+    posted = profiles.select("doc_id", F.explode("posted").alias("shingle"))
     shared = posted.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     on_lists = stored(posted.join(shared, "shingle"), "lists")
     # The smallest partner has ``percent`` of the size and counts by its own prefix.
     partner = F.ceil(F.col("n_shingles") * percent / 100)
     needed = partner - F.ceil(partner * percent / 100) + 1
     is_long = F.col("n") > LONG_LIST
-    able = (on_lists.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n_lists"), F.count_if(is_long).alias("n_long"))
-            .where(F.col("n_lists") >= needed)
+    able = (on_lists.groupBy("doc_id").agg(F.count("*").alias("n_lists"), F.count_if(is_long).alias("n_long"))
+            .join(profiles.select("doc_id", "n_shingles"), "doc_id").where(F.col("n_lists") >= needed)
             .select("doc_id", (F.col("n_long") >= needed).alias("common"),
                     F.greatest(F.lit(0), F.floor((needed - 1 - F.col("n_long")) / 2)).alias("spare")))
     used = stored(on_lists.join(able, "doc_id").where(~is_long | F.col("common")).select("shingle", "doc_id", "spare"),

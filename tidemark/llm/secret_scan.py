@@ -1,18 +1,21 @@
 """Find passwords, keys and tokens in texts.
 
 Known forms are found by pattern. Other strings next to a sensitive word are
-judged by novelty: a zstandard compressor primed with usual identifiers and
-with the text around the string shows how many bytes the string adds. Names and
-prose repeat what is around them; random secrets do not compress.
+judged by novelty. A zstandard dictionary trained on identifiers primes the
+compressor, which packs the text around a string with it and without it: the bytes
+that it adds are its own. Names and prose repeat what is around them and what
+identifiers are made of; random secrets do not compress.
 """
 
 from __future__ import annotations
 
+import importlib
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, batched
+from math import log2
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
@@ -38,60 +41,97 @@ SENSITIVE = re.compile(r"key|auth|bearer|credential|private|passphrase|pwd|signa
                        r"password", re.IGNORECASE | re.ASCII)
 #: Characters before a candidate in which a sensitive word counts.
 NEAR = 40
-#: Characters on each side that prime the compressor.
-AROUND = 2_000
-#: Share of the bytes of a random string that a reported one adds, at least.
-NOVELTY = 0.8
+#: Characters on each side that are packed along with a string.
+AROUND = 750
+#: Bytes that a string adds, against those that a random one of its alphabet takes by theory: least share
+#: of a reported one. Short strings cost more than theory says, as the compressor expects usual letters.
+NOVELTY, LONG_NOVELTY = 1.04, 0.95
+#: Length from which the second share counts.
+LONG = 64
 #: Alphabets of keys; a string is compared with random ones of the first that has all its characters.
 ALPHABETS = tuple(map(frozenset, (
     digits, digits + "abcdef", digits + "ABCDEF", digits + ascii_lowercase, digits + ascii_uppercase,
     digits + ascii_letters, digits + ascii_letters + "+/", digits + ascii_letters + "+/_-")))
-#: Characters up to which random strings are measured; longer ones add in proportion.
-MEASURED = 4_096
-
-#: Usual identifiers and words of code and settings.
-IDENTIFIERS = (
-    "access_token refresh_token client_secret client_id api_key private_key public_key secret_key session_id "
-    "authorization bearer credentials username password passphrase signature certificate configuration environment "
-    "production development application/json content-type https://www. http://localhost getElementById "
-    "addEventListener constructor prototype undefined function return import export default interface implements "
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZ abcdefghijklmnopqrstuvwxyz 0123456789 example placeholder changeme your_token_here"
-).encode()
+#: Dates, times and numbers in groups.
+GROUPED_DIGITS = re.compile(r"[0-9]+(?:[/_+-]+[0-9]+)+", re.ASCII)
+
+#: Modules whose names teach the compressor what identifiers look like.
+NAMING_MODULES = (
+    "argparse ast asyncio base64 calendar codecs collections configparser contextlib csv ctypes datetime decimal "
+    "email.message ftplib hashlib hmac html.parser http.client http.cookiejar http.server imaplib inspect io ipaddress "
+    "json locale logging.handlers mailbox multiprocessing os pathlib pickle platform queue random secrets selectors "
+    "shutil signal smtplib socket socketserver sqlite3 ssl statistics string subprocess tarfile tempfile threading time "
+    "tokenize traceback types unittest.mock urllib.request uuid warnings xml.dom.minidom xmlrpc.client zipfile").split()
+#: Words of settings and accounts.
+SETTINGS = (
+    "access refresh client secret id api key private public session authorization bearer credentials user name password "
+    "passphrase signature certificate configuration environment production development content type https www com "
+    "token cookie header request response example placeholder changeme your here default value file path url").split()
+#: Bytes of the trained dictionary.
+DICTIONARY = 1 << 15
+
+
+def identifiers() -> list[str]:
+    """Names as code and settings write them: those of known modules, and their words joined anew."""
+    names = set()
+    for module in map(importlib.import_module, NAMING_MODULES):
+        for name, value in vars(module).items():
+            names |= {name, *(vars(value) if isinstance(value, type) else ())}
+    names = sorted(name.strip("_") for name in names if len(name) > 3)
+    words = [w.lower() for n in names for w in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+", n) if len(w) > 1] + SETTINGS * 20
+    draw, joined = Random(0), []
+    for _ in names:
+        some, mark = draw.sample(words, draw.randint(2, 5)), draw.choice(("_", "-", ""))
+        written = mark.join(some) if mark else some[0] + "".join(map(str.title, some[1:]))
+        joined += [written, written.upper()] if mark == "_" else [written]
+    mixed = names + joined
+    draw.shuffle(mixed)
+    return mixed
+
+
+def trained_dictionary() -> bytes:
+    """A zstandard dictionary of identifiers. Train it once and send it to all tasks, so that they agree."""
+    samples = [" ".join(some).encode() for some in batched(identifiers(), 3)]
+    return zstandard.train_dictionary(DICTIONARY, samples, level=3).as_bytes()
+
 
 _COLUMNS = pa.schema([("doc_id", pa.int64()), ("spans", pa.list_(pa.struct(
     [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))])
 _DDL = "doc_id long, spans array<struct<kind:string,start:long,end:long>>"
 
 
-def added_bytes(candidate: str, around: str) -> int:
-    """Compressed bytes that ``candidate`` adds to what identifiers and the text around it explain."""
-    primed = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False)
-    return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
+class Novelty:
+    """Tells random strings from names and prose."""
 
+    def __init__(self, dictionary: bytes):
+        self.compressor = zstandard.ZstdCompressor(
+            level=3, dict_data=zstandard.ZstdCompressionDict(dictionary), write_content_size=False, write_dict_id=False)
 
-@lru_cache(maxsize=None)
-def _measured(alphabet: int, length: int) -> int:
-    drawn = Random(length).choices(sorted(ALPHABETS[alphabet]), k=length)
-    return added_bytes("".join(drawn), "")
+    def added_bytes(self, string: str, before: str, after: str) -> int:
+        """Compressed bytes that ``string`` adds to the text around it."""
+        with_it, without = (self.compressor.compress(t.encode()) for t in (before + string + after, before + after))
+        return len(with_it) - len(without)
 
+    def __call__(self, string: str, before: str, after: str) -> bool:
+        used = set(string.rstrip("="))
+        if not used or GROUPED_DIGITS.fullmatch(string):
+            return False
+        letters = next(a for a in ALPHABETS if used <= a)
+        share = 8 * self.added_bytes(string, before, after) / (len(string) * log2(len(letters)))
+        return share >= (NOVELTY if len(string) < LONG else LONG_NOVELTY)
 
-def random_bytes(string: str) -> float:
-    """Bytes that a random string of the same alphabet and length adds.
 
-    Long strings are coded by character: base64 then takes six bits each, hexadecimal four.
-    """
-    used = set(string.rstrip("="))
-    alphabet = next(k for k, letters in enumerate(ALPHABETS) if used <= letters)
-    return _measured(alphabet, min(len(string), MEASURED)) * max(1.0, len(string) / MEASURED)
+@lru_cache(maxsize=1)
+def _novelty(dictionary: bytes) -> Novelty:
+    return Novelty(dictionary)
 
 
-def _around(text: str, start: int, end: int) -> str:
-    """The text on both sides of a string, with the string itself blanked wherever it stands again."""
+def _around(text: str, start: int, end: int) -> tuple[str, str]:
+    """The text on either side of a string, with the string itself blanked wherever it stands again."""
     string, reach = text[start:end].rstrip("="), AROUND + end - start  # so far that no copy is cut at the edge
     before, after = (part.replace(string, " " * len(string)) if string else part
                      for part in (text[max(0, start - reach):start], text[end:end + reach]))
-    return before[-AROUND:] + after[:AROUND]
+    return before[-AROUND:], after[:AROUND]
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int, int]]:
@@ -112,30 +152,19 @@ def _candidates(text: str) -> Iterator[tuple[int, int, int]]:
             name = start
 
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
+def find_secrets(text: str, is_novel: Callable[[str, str, str], bool]) -> list[tuple[str, int, int]]:
     """(kind, start, end) in characters, by start, then in the order of the kinds; "novel" is last."""
     spans = [(m.start(), k, kind, m.end()) for k, (kind, pattern) in enumerate(PATTERNS.items())
              for m in pattern.finditer(text) if kind != "assign" or len(m[2]) >= ASSIGNED]
     spans.sort()
     starts, reach = [s[0] for s in spans], [0, *accumulate((s[3] for s in spans), max)]
     for name, start, end in _candidates(text):
-        if (name == start and text[start:end].isalpha() or reach[bisect_left(starts, end)] > start
-                or not SENSITIVE.search(text, max(0, min(name, start - NEAR)), start)):
-            continue
-        around = _around(text, start, end)
-        added = added_bytes(text[start:end], around)
-        if added >= NOVELTY * (end - start) or added >= NOVELTY * random_bytes(text[start:end]):
+        if (reach[bisect_left(starts, end)] <= start and SENSITIVE.search(text, max(0, min(name, start - NEAR)), start)
+                and is_novel(text[start:end], *_around(text, start, end))):
             spans.append((start, len(PATTERNS), "novel", end))
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
 
 
-def _scan(batches):
-    for batch in batches:
-        found = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t or "")]
-                 for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, _COLUMNS.types[1])], schema=_COLUMNS)
-
-
 def secret_spans(documents: DataFrame) -> DataFrame:
     """(doc_id, spans) for every document; a null text has no spans.
 
@@ -143,4 +172,13 @@ def secret_spans(documents: DataFrame) -> DataFrame:
     a sensitive name, an access key id, a long hexadecimal number, or a "novel"
     string after a sensitive word or name. Spans of different patterns may overlap.
     """
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scan, _DDL)
+    dictionary = documents.sparkSession.sparkContext.broadcast(trained_dictionary())
+
+    def scan(batches):
+        is_novel = _novelty(dictionary.value)
+        for batch in batches:
+            found = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t or "", is_novel)]
+                     for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, _COLUMNS.types[1])], schema=_COLUMNS)
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(scan, _DDL)

@@ -2,17 +2,14 @@
 
 Targets become whole blocks by Sainte-Laguë apportionment, first per source,
 then per shard of a source. In each shard the documents are laid end to end in
-a seeded order and cut into blocks; a seeded walk picks as many blocks as the
-shard's quota says.
+a seeded order and cut into blocks; the shard's quota takes a run of blocks that
+begins at a seeded place.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tidemark.llm.store import stored
 
@@ -20,10 +17,6 @@ from tidemark.llm.store import stored
 BLOCK = 32
 #: Words that a shard of a source holds, about.
 SHARD = 1 << 20
-#: A word and the white space after it.
-WORD = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
-#: A prime: steps of this many blocks visit every block of a shard once.
-STRIDE = 2_654_435_761
 
 
 def word_count(text: Column) -> Column:
@@ -98,7 +91,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     mix takes, repeats counted: at most ``most`` times ``size``. ``target`` is the
     source's (:func:`source_targets`). The mix holds the whole text ``times`` times
     and the words of ``ranges`` (from ``begin`` up to ``end``) once more;
-    :func:`mixed_text` writes them. The same rows and seed give the same mix.
+    :func:`mixed_documents` writes them. The same rows and seed give the same mix.
     """
     sizes = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source",
                                     word_count(F.col("text")).alias("size")), "sizes")
@@ -130,25 +123,39 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
 
 
 def _ranges(seed: int) -> Column:
-    """Words of a document in the blocks that are taken once more than all others.
+    """Words of a document that are taken once more than all others of its shard.
+
+    The quota takes all blocks as often as it can, and the rest as one run of blocks,
+    which may go on at the shard's begin. So only the documents at its two ends are cut.
+    """
+    whole = F.col("n_blocks") * BLOCK
+    first = F.pmod(F.xxhash64(F.lit(seed), "of", "shard"), "n_blocks") * BLOCK
+    last = first + F.col("quota") % F.col("n_blocks") * BLOCK
+
+    def within(begin: Column, end: Column) -> Column:
+        return F.struct((F.greatest("begin", begin) - F.col("begin")).alias("begin"),
+                        (F.least("end", end) - F.col("begin")).alias("end"))
+
+    runs = F.array(within(F.lit(0).cast("long"), last - whole), within(first, F.least(last, whole)))
+    return F.filter(runs, lambda r: r["end"] > r["begin"])
+
+
+def mixed_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
+    """The documents that ``mix`` (of :func:`mix_sources`) takes, with a row for each copy.
 
-    The quota takes all blocks as often as it can, and the rest along the walk.
+    Copies are numbered from 1 in ``mix_copy``, which replaces a column of that name. All
+    are whole but the last, whose ``text`` is cut to the words of ``ranges``, with the white
+    space after them; if these are its two ends, a line feed stands between. Rows that
+    share a ``doc_id``, or have none, are taken alike.
     """
-    first = F.pmod(F.xxhash64(F.lit(seed), "of", "shard"), "n_blocks")
-    rest = F.col("quota") % F.col("n_blocks")
-    blocks = F.sequence(F.floor(F.col("begin") / BLOCK), F.floor((F.col("end") - 1) / BLOCK))
-    picked = F.filter(blocks, lambda b: (b * STRIDE % F.col("n_blocks") + first) % F.col("n_blocks") < rest)
-    words = F.transform(picked, lambda b: F.struct(
-        (F.greatest("begin", b * BLOCK) - F.col("begin")).alias("begin"),
-        (F.least("end", (b + 1) * BLOCK) - F.col("begin")).alias("end")))
-    return F.when(F.col("size") > 0, words).otherwise(F.array().cast("array<struct<begin:bigint,end:bigint>>"))
-
-
-@F.udf(StringType())
-def mixed_text(text: str | None, times: int, begins: list[int], ends: list[int]) -> str:
-    """``text`` repeated ``times`` times, then its words in the ranges, with the white space after them."""
-    copies = [text or ""] * times
-    if begins:
-        words = WORD.findall(text or "")
-        copies.append("".join("".join(words[a:b]) for a, b in zip(begins, ends)))
-    return "\n".join(copies)
+    chosen = mix.groupBy(F.col("doc_id").alias("_of")).agg(F.max(F.struct("times", "ranges")).alias("_taken"))
+    words = F.split(F.regexp_replace("text", r"\A[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    parts = F.transform("_taken.ranges", lambda r: F.array_join(
+        F.slice(words, (r["begin"] + 1).cast("int"), (r["end"] - r["begin"]).cast("int")), ""))
+    whole = F.exists("_taken.ranges", lambda r: (r["begin"] == 0) & (r["end"] >= word_count(F.col("text"))))
+    copies = F.col("_taken.times") + (F.size("_taken.ranges") > 0).cast("long")
+    cut = (F.col("mix_copy") > F.col("_taken.times")) & ~whole
+    return (documents.join(chosen, F.col("doc_id").cast("long").eqNullSafe(F.col("_of")))
+            .where(copies > 0).withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+            .withColumn("text", F.when(cut, F.array_join(parts, "\n")).otherwise(F.col("text")))
+            .select(*[c for c in documents.columns if c != "mix_copy"], "mix_copy"))
