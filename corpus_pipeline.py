@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tidemark.llm.decontamination import contamination
 from tidemark.llm.exact_dedup import without_duplicates
 from tidemark.llm.near_duplicates import near_duplicate_groups
-from tidemark.llm.source_mix import mix_sources, mixed_text
+from tidemark.llm.source_mix import mix_sources, mixed_documents
 from tidemark.llm.store import stored
 from tidemark.llm.toxicity import fit_toxicity, toxicity_scores
 
 
 def _keep(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose doc_id is in ``ids``."""
-    return documents.join(ids.select("doc_id"), "doc_id", "left_semi").select(*documents.columns)
+    """The rows of ``documents`` whose doc_id is in ``ids``; rows without one count as one document."""
+    kept = ids.select(F.col("doc_id").alias("_kept"))
+    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,13 +42,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of the mix with the text that it takes of each, repeats included, and its number of words."""
-    chosen = mix_sources(docs).where("taken > 0").select("doc_id", "taken", "times", "ranges")
-    text = mixed_text("text", "times", "ranges.begin", "ranges.end")
-    mixed = docs.drop("taken", "times", "ranges").join(chosen, "doc_id").withColumn("text", text)
+    """The mix: a row for each copy of a document that it takes, numbered in ``mix_copy``."""
+    mixed = mixed_documents(docs, mix_sources(docs))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.drop("times", "ranges")
+    return mixed
 
 
 STAGES = [
