@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from tidemark.llm.store import stored
 
 #: Tokens after which a long text is entered again, about.
-LANE = 2_048
+LANE = 256
 #: Bytes of the texts that are merged together, about; each takes some 200 bytes of memory.
 MERGED = 1 << 20
 #: Pairs of linked ids that are broadcast (some 20 bytes each); more are joined by a shuffle.
@@ -37,6 +37,8 @@ BROADCAST_PAIRS = 1_000_000
 
 #: Characters of parts whose tokens a Python worker remembers.
 REMEMBERED = 5_000_000
+#: Tokens of one side up to which all groups of a batch are paired token by token.
+SMALL_GROUP = 64
 #: A space after another character that isn't white space.
 _SPACE = re.compile(r" (?<=\S )")
 #: Ids are below 2^20.
@@ -77,7 +79,7 @@ class Vocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         entries = [tokenizer.id_to_token(k) or "" for k in range(tokenizer.get_vocab_size())]
-        return cls(lambda parts: [e.ids for e in tokenizer.encode_batch([" " + p for p in parts], add_special_tokens=False)],
+        return cls(lambda parts: [e.ids for e in tokenizer.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)],
                    [bytes(letters.get(c, 0) for c in e) for e in entries])
 
     @classmethod
@@ -118,20 +120,31 @@ class PairEncoder:
 
     def __init__(self, a: Vocabulary, b: Vocabulary):
         self.sides = (a, b)
-        self._forget()
-
-    def _forget(self) -> None:
         self.known = _Numbered()
         self.letters = 0
         self.exact = np.zeros(0, bool)
+        self.used = np.zeros(0, np.int64)
         self.tokens = [np.zeros(0, np.int64), np.zeros(0, np.int64)]
         self.sizes = [np.zeros(0, np.int64), np.zeros(0, np.int64)]
 
+    def _forget(self) -> None:
+        """Forget the parts that were used once, or all if that doesn't free half of the memory."""
+        keep = self.used > 1
+        parts = [part for part, kept in zip(self.known, keep.tolist()) if kept]
+        self.letters = sum(map(len, parts))
+        if 2 * self.letters > REMEMBERED:
+            keep[:], parts, self.letters = False, [], 0
+        self.known = _Numbered(zip(parts, range(len(parts))))
+        self.tokens = [tokens[np.repeat(keep, sizes)] for tokens, sizes in zip(self.tokens, self.sizes)]
+        self.sizes = [sizes[keep] for sizes in self.sizes]
+        self.exact, self.used = self.exact[keep], np.zeros(len(parts), np.int64)
+
     def _learn(self, parts: list[str]) -> None:
         encoded = [side.encode(parts) for side in self.sides]
         exact = [all(side.spell(ids) == (" " + part).encode() for side, ids in zip(self.sides, both))
                  for part, *both in zip(parts, *encoded)]
-        self.exact = np.append(self.exact, exact)
+        self.exact = np.append(self.exact, np.array(exact, bool))
+        self.used = np.append(self.used, np.zeros(len(parts), np.int64))
         for k, ids in enumerate(encoded):
             self.tokens[k] = np.append(self.tokens[k], np.fromiter(chain.from_iterable(ids), np.int64))
             self.sizes[k] = np.append(self.sizes[k], [len(i) for i in ids])
@@ -149,6 +162,7 @@ class PairEncoder:
         rows = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, sizes.sum())
         if len(self.known) > len(self.exact):
             self._learn(list(islice(self.known, len(self.exact), None)))
+        self.used += np.bincount(rows, minlength=len(self.used))
         text = np.repeat(np.arange(len(texts)), sizes)
         exact = np.bincount(text, ~self.exact[rows], len(texts)) == 0
         rows, text = rows[exact[text]], text[exact[text]]
@@ -206,7 +220,10 @@ def common_ends(ends_a: list[np.ndarray], ends_b: list[np.ndarray], lane: int =
 
 
 def _counted(group: np.ndarray, ids: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct ids of each group, their numbers in it, and how many distinct ids each group has."""
+    """Ids of each group, their numbers in it, and how many ids each group has; distinct ones if groups are large."""
+    sizes = np.bincount(group, minlength=n_groups)
+    if sizes.max(initial=0) <= SMALL_GROUP:
+        return ids, np.ones(len(ids), np.int64), sizes
     keys, counts = np.unique(group << 20 | ids, return_counts=True)
     return keys & _ID, counts, np.bincount(keys >> 20, minlength=n_groups)
 
@@ -215,8 +232,8 @@ def linked_ids(text: np.ndarray, group_a: np.ndarray, ids_a: np.ndarray, group_b
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, a, b, n): how many links of a text join the ids a and b.
 
-    ``text`` holds the text of each group. Ids are counted before they are paired, so
-    a group of very many equal tokens stays small.
+    ``text`` holds the text of each group. Ids of large groups are counted before they
+    are paired, so that very many equal tokens stay few pairs.
     """
     a, n_a, size_a = _counted(group_a, ids_a, len(text))
     b, n_b, size_b = _counted(group_b, ids_b, len(text))
