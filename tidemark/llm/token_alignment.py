@@ -13,7 +13,7 @@ that are finished leave the vectors. Long texts are entered at several places.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain, islice
@@ -37,6 +37,8 @@ BROADCAST_PAIRS = 1_000_000
 
 #: Characters of parts whose tokens a Python worker remembers.
 REMEMBERED = 5_000_000
+#: New parts that are encoded together.
+RUN = 500
 #: Tokens of one side up to which all groups of a batch are paired token by token.
 SMALL_GROUP = 64
 #: A space after another character that isn't white space.
@@ -103,6 +105,12 @@ def _within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+def _picked(values: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The values of ``rows`` in turn, where row after row has so many of ``values`` as ``sizes`` says."""
+    begins, n = np.cumsum(sizes) - sizes, sizes[rows]
+    return values[np.repeat(begins[rows], n) + _within(n)]
+
+
 class _Numbered(dict):
     """Numbers its keys in the order in which they are first asked for."""
 
@@ -139,15 +147,45 @@ class PairEncoder:
         self.sizes = [sizes[keep] for sizes in self.sizes]
         self.exact, self.used = self.exact[keep], np.zeros(len(parts), np.int64)
 
+    def _spelled(self, parts: list[str], runs: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, list[np.ndarray], bool]]:
+        """(run, ids of A and B, whether both spell it) for parts joined as in a text; a run holds their places."""
+        texts = [" ".join([parts[k] for k in run]) for run in runs]
+        for run, text, *both in zip(runs, texts, *(side.encode(texts) for side in self.sides)):
+            exact = all(side.spell(ids) == (" " + text).encode() for side, ids in zip(self.sides, both))
+            yield run, [np.array(ids, np.int64) for ids in both], exact
+
     def _learn(self, parts: list[str]) -> None:
-        encoded = [side.encode(parts) for side in self.sides]
-        exact = [all(side.spell(ids) == (" " + part).encode() for side, ids in zip(self.sides, both))
-                 for part, *both in zip(parts, *encoded)]
-        self.exact = np.append(self.exact, np.array(exact, bool))
+        """Encode parts in runs; those of a run that isn't spelled exactly, one by one.
+
+        So is a part that ends in white space, as tokens could reach from it into the next.
+        """
+        joins = np.array([part[-1:].strip() != "" for part in parts], bool)
+        places, alone = np.flatnonzero(joins), [np.flatnonzero(~joins)]
+        in_bytes = pc.binary_length(pa.array(parts, pa.string())).to_numpy() + 1  # with the space before
+        order, exact, tokens, sizes = [], [], ([], []), ([], [])
+        for run, both, spelled in self._spelled(parts, [places[k:k + RUN] for k in range(0, len(places), RUN)]):
+            if not spelled:
+                alone.append(run)
+                continue
+            order.append(run)
+            exact.append(np.ones(len(run), bool))
+            for k, ids in enumerate(both):
+                stops = np.searchsorted(np.cumsum(self.sides[k].lengths[ids]), np.cumsum(in_bytes[run])) + 1
+                tokens[k].append(ids)
+                sizes[k].append(np.diff(stops, prepend=0))
+        for run, both, spelled in self._spelled(parts, np.concatenate(alone)[:, None]):
+            order.append(run)
+            exact.append([spelled])
+            for k, ids in enumerate(both):
+                tokens[k].append(ids)
+                sizes[k].append([len(ids)])
+        order = np.argsort(np.concatenate(order))
+        self.exact = np.append(self.exact, np.concatenate(exact)[order])
         self.used = np.append(self.used, np.zeros(len(parts), np.int64))
-        for k, ids in enumerate(encoded):
-            self.tokens[k] = np.append(self.tokens[k], np.fromiter(chain.from_iterable(ids), np.int64))
-            self.sizes[k] = np.append(self.sizes[k], [len(i) for i in ids])
+        for k in range(2):
+            n = np.concatenate(sizes[k])
+            self.tokens[k] = np.append(self.tokens[k], _picked(np.concatenate(tokens[k]), n, order))
+            self.sizes[k] = np.append(self.sizes[k], n[order])
         self.letters += sum(map(len, parts))
 
     def __call__(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -168,10 +206,7 @@ class PairEncoder:
         rows, text = rows[exact[text]], text[exact[text]]
         found = []
         for tokens, lengths in zip(self.tokens, self.sizes):
-            n = lengths[rows]
-            begins = np.cumsum(lengths) - lengths
-            found.append((tokens[np.repeat(begins[rows], n) + _within(n)],
-                          np.bincount(text, n, len(texts)).astype(np.int64)))
+            found.append((_picked(tokens, lengths, rows), np.bincount(text, lengths[rows], len(texts)).astype(np.int64)))
         return found
 
 
