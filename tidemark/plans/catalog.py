@@ -26,10 +26,10 @@ from tidemark.operators import (
 )
 from tidemark.plans import maintenance, overview, repair, status, stored_closes
 from tidemark.plans.history_table import build_history
-from tidemark.plans.ingest import IngestTargets, ingest_run
+from tidemark.plans.ingest import IngestTargets, concurrent_ingest, ingest_run
 from tidemark.session import scratch_path
 from tidemark.sources import tables
-from tidemark.sources.writers import append_balances, export_json, max_id
+from tidemark.sources.writers import append_balances, export_json, max_id, write_new
 
 #: Reporting instant of the packaged example history (2026-03-01 12:00 UTC).
 DEFAULT_AS_OF = datetime(2026, 3, 1, 12, 0, 0, tzinfo=timezone.utc)
@@ -363,6 +363,16 @@ def run_ingest(spark, root, targets: IngestTargets | None = None) -> DataFrame:
                       balances(spark, root), targets)
 
 
+def run_concurrent_ingest(spark, root):
+    """Two jobs ingest into a copy of the snapshot table at once; returns the rows that they added."""
+    targets = IngestTargets.under(scratch_path(spark, "concurrent"))
+    stored = balances(spark, root)
+    write_new(stored, targets.snapshots, ["day_bucket"])
+    greatest = max_id(stored)
+    concurrent_ingest(_calls(spark, root), _wallets(spark, root), _tokens(spark, root), greatest, targets)
+    return tables.read_balances(spark, targets.snapshots, lower_wallets=True).where(F.col("id") > greatest)
+
+
 def run_ingest_then_daily_report(spark, root):
     targets = IngestTargets.under(scratch_path(spark, "ingest"))
     added = run_ingest(spark, root, targets)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -112,3 +113,18 @@ def ingest_run(calls: DataFrame, wallets: DataFrame, tokens: DataFrame,
     # a single time and every later step sees the same pairs.
     outcomes = pair_outcomes(decode_call_results(calls), tokens).checkpoint(eager=True)
     return store_outcomes(outcomes, existing, targets)
+
+
+def concurrent_ingest(calls: DataFrame, wallets: DataFrame, tokens: DataFrame,
+                      existing: DataFrame | int, targets: IngestTargets, jobs: int = 2) -> None:
+    """Ingest pending runs by several jobs that append to the same ``targets`` at the same time.
+
+    Each run goes to one job. Together they store what :func:`ingest_run` stores for
+    all of ``calls``, under unique ids; each job lists the rejected watch-list entries.
+    Jobs of other sessions may ingest into the same ``targets`` meanwhile.
+    """
+    def ingest(job: int) -> None:
+        ingest_run(calls.where(F.pmod(F.xxhash64("run_id"), F.lit(jobs)) == job), wallets, tokens, existing, targets)
+
+    with ThreadPoolExecutor(jobs) as pool:
+        list(pool.map(ingest, range(jobs)))

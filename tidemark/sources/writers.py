@@ -10,6 +10,7 @@ from tidemark.functions.amounts import plain_decimal_text
 from tidemark.functions.buckets import with_buckets
 from tidemark.functions.metrics import rfc3339_utc
 from tidemark.schema import SNAPSHOT_COLUMNS, SNAPSHOTS
+from tidemark.sources.files import move_into, written_beside
 
 
 def max_id(*tables: DataFrame) -> int:
@@ -114,9 +115,15 @@ LOOKUP_FILTERS = {
 
 
 def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Append ``rows`` to the table at ``path``; no rows write nothing."""
+    """Append ``rows`` to the table at ``path``; no rows write nothing.
+
+    Several jobs may append to one table at the same time. Spark's own appends to a path
+    share a temporary folder, which the first one to end deletes. So files are written
+    beside the table, and moved into it when all are complete.
+    """
     if not rows.isEmpty():
-        clustered(rows, partition_by).write.mode("append").options(**LOOKUP_FILTERS).partitionBy(*partition_by).parquet(path)
+        with written_beside(clustered(rows, partition_by), path, *partition_by, **LOOKUP_FILTERS) as folder:
+            move_into(rows.sparkSession, folder, path)
 
 
 def append_balances(batch: DataFrame, path: str, id_floor: int,
