@@ -15,8 +15,10 @@ The join is exact and needs no pair of documents outside a common neighbourhood:
    neighbourhood. Large neighbourhoods are cut into chunks that share a few
    anchors. Each chunk is a T-occurrence search (:mod:`overlap_search`) that
    returns the links of a spanning forest, not all pairs.
-4. In neighbourhoods of several chunks, texts outside the component that most
-   belong to are searched for in all chunks, one pair of chunks at a time.
+4. In neighbourhoods of several chunks, most texts are connected by then. Only a
+   text on ``e`` lists with texts of other components can still gain a link.
+   Such texts, but for the component that most of them belong to, are searched
+   for among all of them, one pair of chunks at a time.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -87,14 +89,25 @@ def _shingle_sets(length: int):
     return run
 
 
-def _neighbours(profiles: DataFrame, percent: int) -> DataFrame:
-    """(hub, doc_id): the documents of each neighbourhood, its hub included."""
+def _needed(percent: int) -> Column:
+    """So many posted shingles a text of ``n_shingles`` shares with any partner at least.
+
+    The smallest partner has ``percent`` of the size and counts by its own prefix.
+    """
+    partner = F.ceil(F.col("n_shingles") * percent / 100)
+    return partner - F.ceil(partner * percent / 100) + 1
+
+
+def _lists(profiles: DataFrame) -> DataFrame:
+    """(shingle, doc_id, n): the inverted lists of ``n`` documents, two at least."""
     posted = profiles.select("doc_id", F.explode("posted").alias("shingle"))
     shared = posted.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    on_lists = stored(posted.join(shared, "shingle"), "lists")
-    # The smallest partner has ``percent`` of the size and counts by its own prefix.
-    partner = F.ceil(F.col("n_shingles") * percent / 100)
-    needed = partner - F.ceil(partner * percent / 100) + 1
+    return stored(posted.join(shared, "shingle"), "lists")
+
+
+def _neighbours(on_lists: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """(hub, doc_id): the documents of each neighbourhood, its hub included."""
+    needed = _needed(percent)
     is_long = F.col("n") > LONG_LIST
     able = (on_lists.groupBy("doc_id").agg(F.count("*").alias("n_lists"), F.count_if(is_long).alias("n_long"))
             .join(profiles.select("doc_id", "n_shingles"), "doc_id").where(F.col("n_lists") >= needed)
@@ -148,6 +161,27 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .applyInPandas(_search(percent), "a long, b long"))
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """``ids``, to be broadcast if they are few enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def _equal_sets(profiles: DataFrame) -> DataFrame:
+    """(doc_id, component) of the documents that share their whole set with others.
+
+    The keys are stored, so that the join can split one set of very many documents over tasks.
+    """
+    keys = (profiles.where("n_shingles > 0").groupBy("set_key")
+            .agg(F.min("doc_id").alias("component"), F.count("*").alias("n")).where("n > 1"))
+    return stored(profiles.join(stored(keys.drop("n"), "equal-keys"), "set_key").select("doc_id", "component"),
+                  "equal-sets")
+
+
+def _with_component(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``component``: the one in ``known``, or the document itself."""
+    return rows.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, length: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -161,40 +195,51 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, length: int =
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(texts.mapInArrow(_profiles(length, percent), _PROFILE_DDL), "shingle-profiles")
-    equal = profiles.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("component"))
-    dealt = stored(_chunks(_neighbours(profiles.where("size(posted) > 0"), percent)), "neighbourhoods")
+    equal_to = _equal_sets(profiles)
+    posting = profiles.where("size(posted) > 0")
+    on_lists = _lists(posting)
+    dealt = stored(_chunks(_neighbours(on_lists, posting, percent)), "neighbourhoods")
 
-    wanted = dealt.select("doc_id").distinct()
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    sets = stored(texts.join(wanted, "doc_id", "left_semi")
+    sets = stored(texts.join(_sent(dealt.select("doc_id").distinct()), "doc_id", "left_semi")
                   .mapInArrow(_shingle_sets(length), "doc_id long, shingles binary"), "shingle-sets")
 
-    equal_to = profiles.join(equal, "set_key").select("doc_id", "component")
-    links = stored(_links(_in_chunks(dealt, F.col("anchor")).join(equal_to, "doc_id"), sets, percent), "near-links")
-    links = links.union(equal_to.where("doc_id != component"))
+    members = _with_component(_in_chunks(dealt, F.col("anchor")), equal_to)
+    links = stored(_links(members, sets, percent), "near-links").union(equal_to.where("doc_id != component"))
     cut = dealt.where("n_chunks > 1")
     if not cut.isEmpty():
         cut = cut.join(profiles.select("doc_id", "n_shingles"), "doc_id")
         links = stored(components(links), "known-groups")
-        links = links.union(_links_between_chunks(cut, links, sets, percent))
+        placed = _with_component(cut, links.toDF("doc_id", "component"))
+        links = links.union(_links_between_chunks(_unsettled(placed, on_lists, percent), sets, percent))
     return (profiles.select("doc_id", "n_shingles")
             .join(components(links).toDF("doc_id", "component_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _links_between_chunks(cut: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _unsettled(placed: DataFrame, on_lists: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``placed`` whose document may have a link to another component."""
+    here = stored(placed.select("doc_id", "n_shingles", "component").distinct(), "placed")
+    lists = stored(on_lists.drop("n").join(_sent(here), "doc_id"), "placed-lists")
+    mixed = stored(lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low != high").select("shingle"), "mixed-lists")
+    able = (lists.join(mixed, "shingle").groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n_mixed"))
+            .where(F.col("n_mixed") >= _needed(percent)))
+    return stored(placed.join(able.select("doc_id"), "doc_id", "left_semi"), "unsettled")
+
+
+def _links_between_chunks(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of documents that lie in different chunks and aren't connected yet.
 
-    Of two such documents, one at least is outside the neighbourhood's largest
-    component. ``groups`` are the components so far.
+    Of two such documents, one at least is outside the component that most
+    documents of the neighbourhood in ``placed`` belong to.
     """
-    placed = (cut.join(groups.toDF("doc_id", "component"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
     counts = placed.groupBy("hub", "component").agg(F.count("*").alias("rows"))
     largest = stored(counts.groupBy("hub").agg(F.max_by("component", F.struct("rows", "component")).alias("largest")),
                      "largest-components")
     placed = placed.join(largest, "hub").withColumn("outside", F.col("component") != F.col("largest"))
-    return (_chunk_pairs(placed, percent).join(sets, "doc_id").groupBy("hub", "first", "outside", "second")
+    pairs = stored(_chunk_pairs(placed, percent), "chunk-pairs")
+    sets = sets.join(_sent(pairs.select("doc_id").distinct()), "doc_id", "left_semi")
+    return (pairs.join(sets, "doc_id").groupBy("hub", "first", "outside", "second")
             .applyInPandas(_search_pair(percent), "a long, b long"))
 
 
