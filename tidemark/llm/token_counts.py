@@ -1,9 +1,10 @@
 """Count tokens of whole texts, very long ones included.
 
 A long text is encoded in overlapping chunks with character offsets. Two
-neighbouring chunks are spliced in their overlap at a white space that no token
-of either covers: words do not join across it, so both encodings are final
-there. Where the overlap has no such place, it is widened.
+neighbouring chunks are spliced in their overlap where both begin a new word (a
+run of letters or of signs, say): tokens do not join across words, and words are
+found from left to right, so both encodings are final there. Chinese and Japanese
+texts hence need no white space. Where the overlap has no such place, it is widened.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from tokenizers import Tokenizer
 CHUNK = 1 << 16
 #: Characters that neighbouring chunks share at first.
 OVERLAP = 256
-#: Words whose token counts a Python worker remembers.
-KNOWN_WORDS = 1_000_000
+#: A Python worker remembers the token counts of words of so many characters together.
+KNOWN_CHARACTERS = 16_000_000
 #: New words are encoded together, so many at a time.
 WORDS_A_CALL = 256
 
@@ -38,42 +39,44 @@ def _words(text: str) -> list[str]:
     return text.split(" ")
 
 
-def _splice(text: str, left: np.ndarray, right: np.ndarray, begin: int, end: int) -> int:
-    """The last white space in ``text[begin:end]`` that no token covers, or -1.
-
-    ``left`` and ``right`` hold (start, end) of the tokens on either side's encoding.
-    """
-    for at in range(end - 1, begin, -1):
-        if text[at] in " \t\n\v\f\r":
-            if not any(((t[:, 0] <= at) & (t[:, 1] > at)).any() for t in (left, right)):
-                return at
-    return -1
+def _stable(tokens: np.ndarray) -> np.ndarray:
+    """Where words begin that no earlier token reaches into."""
+    new = np.diff(tokens[:, 2], prepend=-1) != 0
+    reached = np.maximum.accumulate(np.append(0, tokens[:, 1]))[:-1]
+    return np.unique(tokens[new & (tokens[:, 0] >= reached), 0])
 
 
-def count_spliced(text: str, encode: Encode, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
+def count_spliced(text: str, encode: Encode, chunk: int = CHUNK, overlap: int = OVERLAP, edge: int = 0) -> int:
     """Number of tokens of ``text``, never encoding much more than ``chunk`` characters at once.
 
-    ``encode`` gives the (start, end) offsets of a text's tokens. Only a stretch
-    without white space can make a piece longer.
+    ``encode`` gives (start, end, word) of a text's tokens. Only a single word,
+    or white space alone, can make a piece longer. Within ``edge`` characters of
+    its end a piece may be split otherwise than the whole text.
     """
+    def tokens(begin: int, end: int) -> np.ndarray:
+        return encode(text[begin:end]) + np.array([begin, begin, 0])
+
     total, cut, end = 0, 0, min(chunk, len(text))
-    left = encode(text[:end])
+    left = tokens(cut, end)
     while end < len(text):
-        shared, at = overlap, -1
-        while at < 0:
-            begin = max(cut, end - shared)
-            until = min(len(text), end + chunk)
-            right = encode(text[begin:until]) + begin
-            at = _splice(text, left, right, begin, end)
-            if begin == cut:
+        until = min(len(text), end + chunk)
+        stable = _stable(left)
+        stable = stable[stable < end - edge]
+        shared, common = overlap, stable[:0]
+        while len(stable) > 1 and not len(common):
+            begin = int(stable[max(0, np.searchsorted(stable[:-1], end - shared, "right") - 1)])
+            right = tokens(begin, until)
+            common = np.intersect1d(stable[stable > begin], _stable(right))
+            if begin == stable[0]:
                 break
             shared *= 2
-        if at < 0:  # no white space since the last cut: take a piece twice as long
-            end = min(len(text), cut + 2 * (end - cut))
-            left = encode(text[cut:end]) + cut
-            continue
-        total += int((left[:, 0] < at).sum())
-        left, cut, end = right[right[:, 0] >= at], at, until
+        if len(common):
+            at = int(common[-1])
+            total += int((left[:, 0] < at).sum())
+            left, cut, end = right[right[:, 0] >= at], at, until
+        else:  # one word since the last cut: take a piece four times as long
+            end = min(len(text), cut + 4 * (end - cut))
+            left = tokens(cut, end)
     return total + len(left)
 
 
@@ -83,9 +86,15 @@ class TokenCounter:
     def __init__(self, specification: str):
         self.tokenizer = Tokenizer.from_str(specification)
         self.known: dict[str, int] = {}
+        self.n_characters = 0
+        special = self.tokenizer.get_added_tokens_decoder().values()
+        self.edge = max((len(token.content) for token in special), default=0)  # one may be cut off there
 
-    def offsets(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).offsets, np.int64).reshape(-1, 2)
+    def tokens(self, text: str) -> np.ndarray:
+        """(start, end, word) of each token."""
+        encoding = self.tokenizer.encode(text, add_special_tokens=False)
+        spans = np.array(encoding.offsets, np.int64).reshape(-1, 2)
+        return np.column_stack([spans, np.array(encoding.word_ids, np.int64)])
 
     def _learn(self, words: list[str]) -> None:
         groups = [words[k:k + WORDS_A_CALL] for k in range(0, len(words), WORDS_A_CALL)]
@@ -104,11 +113,13 @@ class TokenCounter:
         """:meth:`count` of each text; new words of all of them are encoded together."""
         words = [[] if len(t) > CHUNK else _words(t) for t in texts]
         if new := set().union(*words) - self.known.keys():
-            if len(self.known) + len(new) > KNOWN_WORDS:
+            if self.n_characters > KNOWN_CHARACTERS:
                 self.known.clear()
+                self.n_characters = 0
                 new = set().union(*words)
+            self.n_characters += sum(map(len, new))
             self._learn(list(new))
-        return [count_spliced(t, self.offsets) if len(t) > CHUNK else sum(map(self.known.__getitem__, w))
+        return [count_spliced(t, self.tokens, edge=self.edge) if len(t) > CHUNK else sum(map(self.known.__getitem__, w))
                 for t, w in zip(texts, words)]
 
 
