@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -50,15 +51,20 @@ RULES = [Rule("com", "/", "allow"), Rule("ads.com", "/", "block"), Rule("b.org",
     ("http://b.org/x", (None, None)), ("http://b.org/x/#y", ("b.org/x/", "block")), ("http://ads.com", (None, None)),
     (None, (None, None)), ("ads.com/", (None, None))])
 def test_longest_rule_decides(url, want):
-    import numpy as np
-
     index = RuleIndex(np.frombuffer(index_bytes(RULES), np.uint8))
     assert judge(index, [split_url(url)]) == [want]
 
 
-def test_colliding_digests_decide_nothing(monkeypatch):
-    import numpy as np
+def test_hosts_of_very_many_labels_ask_for_few_rules(monkeypatch):
+    index = RuleIndex(np.frombuffer(index_bytes([Rule("b.com", "/", "block"), Rule("com", "/", "allow")]), np.uint8))
+    asked = []
+    find = index.find
+    monkeypatch.setattr(index, "find", lambda rules: asked.extend(rules) or find(rules))
+    assert judge(index, [("a." * 30_000 + "b.com", "/x"), ("..", "/")]) == [("b.com/", "block"), (None, None)]
+    assert asked == ["b.com/", "com/", "./"]
 
+
+def test_colliding_digests_decide_nothing(monkeypatch):
     monkeypatch.setattr(url_filter.xxhash, "xxh64_intdigest", lambda text: 7)
     index = RuleIndex(np.frombuffer(index_bytes(RULES), np.uint8))
     assert index.find(["com/", "ads.com/", "c.net/"]) == ["allow", "block", None]

@@ -35,13 +35,12 @@ class RuleIndex:
     """Sorted digests of rules over a buffer that :func:`index_bytes` made."""
 
     def __init__(self, buffer: np.ndarray):
-        head = buffer[:16].view(np.int64)
-        n, n_lengths = int(head[0]), int(head[1])
-        numbers = buffer[16:16 + 8 * (2 * n + 1 + n_lengths)].view(np.int64)
+        n, n_lengths, self.most_labels = buffer[:24].view(np.int64).tolist()
+        numbers = buffer[24:24 + 8 * (2 * n + 1 + n_lengths)].view(np.int64)
         self.keys = numbers[:n].view(np.uint64)
         self.ends = numbers[n:2 * n + 1]
         self.path_lengths = numbers[2 * n + 1:].tolist()
-        self.strings = buffer[16 + numbers.nbytes:]
+        self.strings = buffer[24 + numbers.nbytes:]
 
     def find(self, rules: list[str]) -> list[str | None]:
         """The verdict stored for each ``host`` + path string, None where there is no such rule."""
@@ -68,7 +67,8 @@ def index_bytes(rules: Iterable[Rule]) -> bytes:
     rows = sorted((xxhash.xxh64_intdigest(name), f"{r.verdict} {name}".encode()) for name, r in last.items())
     lengths = sorted({len(r.path) for r in last.values()})
     ends = np.cumsum([0] + [len(s) for _, s in rows])
-    return b"".join([np.array([len(rows), len(lengths)], np.int64).tobytes(),
+    most_labels = max((r.host.count(".") + 1 for r in last.values()), default=0)
+    return b"".join([np.array([len(rows), len(lengths), most_labels], np.int64).tobytes(),
                      np.array([k for k, _ in rows], np.uint64).tobytes(), ends.astype(np.int64).tobytes(),
                      np.array(lengths, np.int64).tobytes(), *[s for _, s in rows]])
 
@@ -99,6 +99,8 @@ def judge(index: RuleIndex, places: list[tuple[str, str]]) -> list[tuple[str | N
     """The longest fitting rule and its verdict for each (host, path), else None twice."""
     asked, owners = [], []
     for k, (host, path) in enumerate(places):
+        if host.count(".") >= index.most_labels:  # no rule has so many labels
+            host = ".".join(host.rsplit(".", index.most_labels)[1:])
         while host:
             for length in index.path_lengths:
                 if length <= len(path):
