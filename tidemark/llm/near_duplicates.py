@@ -16,8 +16,10 @@ The join is exact and needs no pair of documents outside a common neighbourhood:
    anchors. Each chunk is a T-occurrence search (:mod:`overlap_search`) that
    returns the links of a spanning forest, not all pairs.
 4. In neighbourhoods of several chunks, most texts are connected by then. Only a
-   text on ``e`` lists with texts of other components can still gain a link.
-   Such texts, but for the component that most of them belong to, are searched
+   text on ``e`` lists with texts of other components can still gain a link, and
+   only if enough of its whole set is in texts of one size there. This settles
+   many near copies that are too different to be linked without comparing them.
+   The texts left, but for the component that most of them belong to, are searched
    for among all of them, one pair of chunks at a time.
 """
 
@@ -43,6 +45,8 @@ LONG_LIST = 64
 CHUNK = 512
 #: About so many documents of a neighbourhood are in all of its chunks.
 ANCHORS = 16
+#: Texts count as of one size when the logarithms of their sizes, times this, have the same whole part.
+SIZE_STEPS = 16
 #: Ids are broadcast up to this number (8 bytes each), and joined by a shuffle beyond.
 BROADCAST_IDS = 1_000_000
 
@@ -210,21 +214,62 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, length: int =
         cut = cut.join(profiles.select("doc_id", "n_shingles"), "doc_id")
         links = stored(components(links), "known-groups")
         placed = _with_component(cut, links.toDF("doc_id", "component"))
-        links = links.union(_links_between_chunks(_unsettled(placed, on_lists, percent), sets, percent))
+        unsettled = _unsettled(placed, posting, sets, percent)
+        links = links.union(_links_between_chunks(unsettled, sets, percent))
     return (profiles.select("doc_id", "n_shingles")
             .join(components(links).toDF("doc_id", "component_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _unsettled(placed: DataFrame, on_lists: DataFrame, percent: int) -> DataFrame:
+def _unsettled(placed: DataFrame, posting: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``placed`` whose document may have a link to another component."""
-    here = stored(placed.select("doc_id", "n_shingles", "component").distinct(), "placed")
-    lists = stored(on_lists.drop("n").join(_sent(here), "doc_id"), "placed-lists")
+    here = stored(placed.select("doc_id", "component").distinct(), "placed")
+    lists = stored(posting.join(_sent(here), "doc_id")
+                   .select("doc_id", "n_shingles", "component", F.explode("posted").alias("shingle")), "placed-lists")
     mixed = stored(lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low != high").select("shingle"), "mixed-lists")
-    able = (lists.join(mixed, "shingle").groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n_mixed"))
-            .where(F.col("n_mixed") >= _needed(percent)))
-    return stored(placed.join(able.select("doc_id"), "doc_id", "left_semi"), "unsettled")
+    able = (lists.join(mixed, "shingle").groupBy("doc_id", "n_shingles", "component")
+            .agg(F.count("*").alias("n_mixed")).where(F.col("n_mixed") >= _needed(percent)).drop("n_mixed"))
+    able = _within_reach(stored(able, "able"), sets, percent)
+    return stored(placed.join(able, "doc_id", "left_semi"), "unsettled")
+
+
+def _set_members(batches):
+    for batch in batches:
+        members = [np.frombuffer(s, np.int64) for s in batch.column("shingles").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], pa.array(members, pa.list_(pa.int64()))],
+            names=["doc_id", "n_shingles", "component", "members"])
+
+
+def _within_reach(able: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(doc_id): the documents of ``able`` with enough shingles in other components for a link.
+
+    The shingles are counted by the size of the texts that they are also in, as a
+    link needs more of them the larger the partner is. A document that drops out is
+    no partner for the others either, so this repeats while it drops many.
+    """
+    members = stored(able.join(sets, "doc_id").select("doc_id", "n_shingles", "component", "shingles")
+                     .mapInArrow(_set_members, "doc_id long, n_shingles long, component long, members array<long>")
+                     .select("doc_id", "n_shingles", "component", F.explode("members").alias("shingle")), "members-left")
+    before = able.count()
+    while True:
+        size = F.floor(F.log("n_shingles") * SIZE_STEPS).alias("size")
+        others = stored(members.groupBy("shingle", size)
+                        .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                             F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")), "lists-by-size")
+        left = stored(members.join(others, "shingle")
+                      .where("low != component or high != component")
+                      .where((F.col("most") * 100 >= F.col("n_shingles") * percent)
+                             & (F.col("n_shingles") * 100 >= F.col("least") * percent))
+                      .groupBy("doc_id", "n_shingles", "size")
+                      .agg(F.count("*").alias("shared"), F.min("least").alias("least"))
+                      .where(F.col("shared") * (100 + percent) >= (F.col("n_shingles") + F.col("least")) * percent)
+                      .select("doc_id").distinct(), "left")
+        now = left.count()
+        if now == 0 or now > 0.9 * before:
+            return left
+        members, before = stored(members.join(_sent(left), "doc_id", "left_semi"), "members-left"), now
 
 
 def _links_between_chunks(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
