@@ -247,13 +247,15 @@ def _within_reach(able: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     The shingles are counted by the size of the texts that they are also in, as a
     link needs more of them the larger the partner is. A document that drops out is
-    no partner for the others either, so this repeats while it drops many.
+    no partner for the others either, so this repeats while it drops many. Documents
+    are dropped with their whole sets, before these are taken apart.
     """
-    members = stored(able.join(sets, "doc_id").select("doc_id", "n_shingles", "component", "shingles")
-                     .mapInArrow(_set_members, "doc_id long, n_shingles long, component long, members array<long>")
-                     .select("doc_id", "n_shingles", "component", F.explode("members").alias("shingle")), "members-left")
+    whole = stored(able.join(sets, "doc_id").select("doc_id", "n_shingles", "component", "shingles")
+                   .mapInArrow(_set_members, "doc_id long, n_shingles long, component long, members array<long>"),
+                   "sets-left")
     before = able.count()
     while True:
+        members = whole.select("doc_id", "n_shingles", "component", F.explode("members").alias("shingle"))
         size = F.floor(F.log("n_shingles") * SIZE_STEPS).alias("size")
         others = stored(members.groupBy("shingle", size)
                         .agg(F.min("component").alias("low"), F.max("component").alias("high"),
@@ -269,7 +271,7 @@ def _within_reach(able: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         now = left.count()
         if now == 0 or now > 0.9 * before:
             return left
-        members, before = stored(members.join(_sent(left), "doc_id", "left_semi"), "members-left"), now
+        whole, before = stored(whole.join(_sent(left), "doc_id", "left_semi"), "sets-left"), now
 
 
 def _links_between_chunks(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
